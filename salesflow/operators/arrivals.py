@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
+from salesflow.operators import reference_sql as _sql
 
 
 
@@ -40,3 +41,14 @@ def late_arrivals_by_file(typed: DataFrame, late_after_hours: int = DEFAULT.late
         "source_file", "landed_at", F.col("rows").cast("bigint"), F.col("dated_rows").cast("bigint"),
         F.col("late_rows").cast("bigint"),
         _floor_div(F.col("max_lag"), _HOUR_MICROS).cast("bigint").alias("max_lag_hours"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+LATE_ARRIVALS_BY_FILE_SQL = f"""WITH {_sql.RAW_CTE}, {_sql.TYPED_CTE},
+lagged AS (
+  SELECT source_file, ingest_ts, invoice_date,
+         epoch_us(ingest_ts) - epoch_us(invoice_date) AS lag FROM typed)
+SELECT source_file, min(ingest_ts) AS landed_at, count(*) AS rows, count(invoice_date) AS dated_rows,
+       count_if(lag > CAST(48 AS BIGINT) * 3600 * 1000000) AS late_rows,
+       CAST(floor(max(lag) / 3600000000) AS BIGINT) AS max_lag_hours
+FROM lagged GROUP BY source_file"""

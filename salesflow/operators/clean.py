@@ -29,6 +29,7 @@ from salesflow.functions import (
     starts_with,
     strip_whitespace,
 )
+from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import DELIVERY_COLUMNS, FEED_COLUMNS, PRICE
 
 TEXT_WITH_NA = ("invoice_no", "stock_code", "description", "invoice_date", "country")
@@ -198,3 +199,57 @@ def recleaned_route_counts(clean: DataFrame, rules: Sequence[RejectRule] = REJEC
     """Route counts of cleaning the clean sales again; correct cleaning gives raw = clean."""
     lines = clean.select(*FEED_COLUMNS)
     return route_counts(lines, route(lines, rules))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+
+READ_RAW_FEED_SQL = f"WITH {_sql.RAW_CTE} SELECT * FROM raw"
+
+TYPED_FEED_SQL = f"WITH {_sql.RAW_CTE}, {_sql.TYPED_CTE} SELECT * FROM typed"
+
+DUPLICATE_GROUPS_SQL = f"""WITH {_sql.RAW_CTE}, {_sql.TYPED_CTE}
+SELECT {_sql.LINES}, count(*) AS copies, count(DISTINCT source_file) AS files
+FROM typed GROUP BY ALL HAVING count(*) > 1"""
+
+ROUTE_COUNTS_SQL = f"""{_sql.FEED_CTES}
+SELECT 'raw' AS route, (SELECT count(*) FROM retail_lines) AS rows
+UNION ALL SELECT 'duplicate', CAST(sum(copies) - count(*) AS BIGINT) FROM routed
+UNION ALL SELECT 'cancellation', count_if(route = 'cancellation') FROM routed
+UNION ALL SELECT 'rejected', count_if(route = 'rejected') FROM routed
+UNION ALL SELECT 'clean', count_if(route = 'clean') FROM routed"""
+
+CLEAN_SALES_ROWS_SQL = f"{_sql.WITH_CLEAN} SELECT * FROM clean"
+
+CANCELLATION_LINES_SQL = f"{_sql.WITH_CLEAN} SELECT * FROM cancels"
+
+REJECTED_LINES_SQL = f"""{_sql.FEED_CTES}
+SELECT {_sql.LINES}, has_customer, reject_reason FROM routed WHERE route = 'rejected'"""
+
+REJECT_REASON_COUNTS_SQL = f"""{_sql.FEED_CTES}
+SELECT reject_reason, count(*) AS rows FROM routed WHERE route = 'rejected'
+GROUP BY reject_reason ORDER BY rows DESC, reject_reason"""
+
+POST_CLEAN_AUDIT_SQL = f"""{_sql.FEED_CTES}
+SELECT 'clean_negative_quantity' AS metric, CAST(NULL AS VARCHAR) AS reject_reason,
+       count_if(quantity < 0) AS rows FROM routed WHERE route = 'clean'
+UNION ALL SELECT 'clean_price_zero_or_negative', NULL, count_if(unit_price <= 0) FROM routed WHERE route = 'clean'
+UNION ALL SELECT 'rejected_negative_quantity', NULL, count_if(quantity < 0) FROM routed WHERE route = 'rejected'
+UNION ALL SELECT 'rejected_negative_quantity', reject_reason, count(*) FROM routed
+  WHERE route = 'rejected' AND quantity < 0 GROUP BY reject_reason"""
+
+RECLEAN_IDEMPOTENCE_SQL = f"""{_sql.WITH_CLEAN},
+again AS (SELECT {_sql.LINES}, count(*) AS copies FROM clean GROUP BY ALL),
+tagged AS (
+  SELECT copies,
+    CASE WHEN coalesce(starts_with(invoice_no, 'C'), false) THEN 'cancellation'
+         WHEN description IS NULL OR description = ''
+           OR NOT coalesce(regexp_full_match(invoice_no, '[0-9]{{8}}'), false)
+           OR coalesce(unit_price <= 0, false) OR coalesce(quantity < 0, false) THEN 'rejected'
+         ELSE 'clean' END AS route
+  FROM again)
+SELECT 'raw' AS route, (SELECT count(*) FROM clean) AS rows
+UNION ALL SELECT 'duplicate', CAST(coalesce(sum(copies), 0) - count(*) AS BIGINT) FROM tagged
+UNION ALL SELECT 'cancellation', count_if(route = 'cancellation') FROM tagged
+UNION ALL SELECT 'rejected', count_if(route = 'rejected') FROM tagged
+UNION ALL SELECT 'clean', count_if(route = 'clean') FROM tagged"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
 from salesflow.functions import seconds_between
+from salesflow.operators import reference_sql as _sql
 from salesflow.operators.model import invoice_summary
 
 PASS, FAIL = "PASS", "FAIL"
@@ -117,3 +118,62 @@ def redelivered_invoices(clean: DataFrame, invoices: DataFrame, items: DataFrame
         F.sum("stored_n").cast("bigint").alias("stored_lines"),
         F.sum("feed_n").cast("bigint").alias("feed_lines"),
         F.max(F.col("stored_n") != F.col("feed_n")).alias("changed"))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+
+INVOICE_CONFLICTS_SQL = f"""{_sql.WITH_CLEAN},
+c AS (SELECT invoice_no, count(DISTINCT coalesce(CAST(customer_id AS VARCHAR), '<null>')) AS customers,
+             count(DISTINCT CASE WHEN country IS NULL THEN '<null>' ELSE 'v' || country END) AS countries
+      FROM clean GROUP BY invoice_no)
+SELECT * FROM c WHERE customers > 1 OR countries > 1"""
+
+INVOICE_TIME_GAPS_SQL = f"""{_sql.WITH_CLEAN},
+g AS (SELECT invoice_no, date_diff('second', min(invoice_date), max(invoice_date)) AS gap
+      FROM clean GROUP BY invoice_no)
+SELECT count_if(gap > 0) AS invoices_with_several_times, CAST(max(gap) AS BIGINT) AS max_gap_seconds,
+       CASE WHEN max(gap) > 3600 THEN 'FAIL' ELSE 'PASS' END AS status FROM g"""
+
+FOREIGN_KEY_CHECK_SQL = """
+SELECT 'invoices.customer_id->customers' AS relation, CAST(customer_id AS VARCHAR) AS missing_key, count(*) AS rows
+FROM wh_invoices WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM wh_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'invoice_items.invoice_no->invoices', invoice_no, count(*) FROM wh_invoice_lines
+WHERE invoice_no IS NOT NULL AND invoice_no NOT IN (SELECT invoice_no FROM wh_invoices WHERE invoice_no IS NOT NULL)
+GROUP BY invoice_no
+UNION ALL
+SELECT 'invoice_items.stock_code->products', stock_code, count(*) FROM wh_invoice_lines
+WHERE stock_code IS NOT NULL AND stock_code NOT IN (SELECT stock_code FROM wh_products WHERE stock_code IS NOT NULL)
+GROUP BY stock_code"""
+
+CONSTRAINT_CHECK_SQL = """
+SELECT 'products.stock_code unique' AS constraint_name,
+       CAST((SELECT count(*) FROM wh_products WHERE stock_code IS NOT NULL)
+            - (SELECT count(DISTINCT stock_code) FROM wh_products) AS BIGINT) AS violations
+UNION ALL SELECT 'customers.customer_id unique',
+       CAST((SELECT count(*) FROM wh_customers WHERE customer_id IS NOT NULL)
+            - (SELECT count(DISTINCT customer_id) FROM wh_customers) AS BIGINT)
+UNION ALL SELECT 'invoices.invoice_no unique',
+       CAST((SELECT count(*) FROM wh_invoices WHERE invoice_no IS NOT NULL)
+            - (SELECT count(DISTINCT invoice_no) FROM wh_invoices) AS BIGINT)
+UNION ALL SELECT 'products.is_product not null', (SELECT count_if(is_product IS NULL) FROM wh_products)
+UNION ALL SELECT 'invoice_items.quantity positive', (SELECT count_if(quantity <= 0) FROM wh_invoice_lines)
+UNION ALL SELECT 'invoice_items.unit_price positive', (SELECT count_if(unit_price <= 0) FROM wh_invoice_lines)"""
+
+PRODUCT_SPLIT_SQL = "SELECT is_product, count(*) AS products FROM wh_products GROUP BY is_product ORDER BY is_product NULLS FIRST"
+
+REDELIVERED_INVOICES_SQL = f"""{_sql.WITH_CLEAN},
+both_ids AS (SELECT DISTINCT invoice_no FROM clean WHERE invoice_no IN (SELECT invoice_no FROM wh_invoices)),
+f AS (SELECT invoice_no, stock_code, quantity, unit_price, line_total, count(*) AS n FROM clean
+      WHERE invoice_no IN (SELECT invoice_no FROM both_ids) GROUP BY ALL),
+s AS (SELECT invoice_no, stock_code, quantity, unit_price, line_total, count(*) AS n FROM wh_invoice_lines
+      WHERE invoice_no IN (SELECT invoice_no FROM both_ids) GROUP BY ALL),
+j AS (SELECT coalesce(f.invoice_no, s.invoice_no) AS invoice_no, coalesce(f.n, 0) AS fn, coalesce(s.n, 0) AS sn
+      FROM f FULL JOIN s ON f.invoice_no IS NOT DISTINCT FROM s.invoice_no
+        AND f.stock_code IS NOT DISTINCT FROM s.stock_code AND f.quantity IS NOT DISTINCT FROM s.quantity
+        AND f.unit_price IS NOT DISTINCT FROM s.unit_price AND f.line_total IS NOT DISTINCT FROM s.line_total)
+SELECT invoice_no, CAST(sum(sn) AS BIGINT) AS stored_lines, CAST(sum(fn) AS BIGINT) AS feed_lines,
+       bool_or(sn <> fn) AS changed FROM j GROUP BY invoice_no"""

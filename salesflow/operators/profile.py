@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import percent, starts_with
+from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS
 
 NUMERIC = ("quantity", "unit_price")
@@ -54,9 +55,16 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
                          percent(F.col("dups"), F.col("rows")).alias("duplicate_percent"))
 
 
+# Scale at which each numeric column is summed for its mean: quantities are whole numbers,
+# prices carry at most four decimals (the precision they are typed with).
+_MEAN_SCALE = {"quantity": 0, "unit_price": 4}
+
+
 def _exact_mean(c: str) -> Column:
-    # Sum in decimal so the mean does not depend on the order partial sums are merged.
-    return (F.sum(F.col(c).cast("decimal(38,10)")) / F.count(c)).cast("double")
+    # Summed as an exact decimal, so the mean does not depend on the order in which
+    # partial sums from different partitions are merged.
+    total = F.sum(F.col(c).cast(f"decimal(38,{_MEAN_SCALE[c]})")).cast("double")
+    return total / F.count(c)
 
 
 def profile_numeric(raw: DataFrame) -> DataFrame:
@@ -156,3 +164,77 @@ def profile_raw_feed(raw: DataFrame, typed: DataFrame) -> DataFrame:
         _metric("earliest", "invoice_date", F.timestamp_diff("SECOND", _epoch(), F.col("earliest"))),
         _metric("latest", "invoice_date", F.timestamp_diff("SECOND", _epoch(), F.col("latest")))))
     return main.unionByName(dups).unionByName(dates)
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+
+_FEED = ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
+         "customer_id", "country")
+
+PROFILE_SHAPE_SQL = f"""WITH {_sql.RAW_CTE}
+SELECT * FROM (VALUES (1, 'invoice_no', 'string'), (2, 'stock_code', 'string'),
+  (3, 'description', 'string'), (4, 'quantity', 'bigint'), (5, 'invoice_date', 'string'),
+  (6, 'unit_price', 'double'), (7, 'customer_id', 'double'), (8, 'country', 'string'))
+  AS c(position, column_name, data_type),
+  (SELECT count(*) AS rows FROM raw) AS n"""
+
+PROFILE_NULLS_SQL = f"""WITH {_sql.RAW_CTE}, n AS (SELECT count(*) AS rows, {", ".join(
+    f"count_if({c} IS NULL) AS {c}" for c in _FEED)} FROM raw)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS null_count, {_sql.pct(c, 'rows')} AS null_percent FROM n"
+    for c in _FEED)
+
+PROFILE_DUPLICATES_SQL = f"""WITH {_sql.RAW_CTE},
+g AS (SELECT count(*) AS n FROM raw GROUP BY {", ".join(_FEED)}),
+t AS (SELECT coalesce(sum(n), 0) AS rows, coalesce(sum(n - 1), 0) AS dups FROM g)
+SELECT CAST(dups AS BIGINT) AS duplicate_rows, {_sql.pct('dups', 'rows')} AS duplicate_percent FROM t"""
+
+PROFILE_NUMERIC_SQL = f"""WITH {_sql.RAW_CTE}
+SELECT 'quantity' AS column_name, CAST(min(quantity) AS DOUBLE) AS min, CAST(max(quantity) AS DOUBLE) AS max,
+  CAST(sum(CAST(quantity AS DECIMAL(38,0))) AS DOUBLE) / count(quantity) AS mean FROM raw
+UNION ALL
+SELECT 'unit_price', min(unit_price), max(unit_price),
+  CAST(sum(CAST(unit_price AS DECIMAL(38,4))) AS DOUBLE) / count(unit_price) FROM raw"""
+
+PROFILE_ANOMALIES_SQL = f"""WITH {_sql.RAW_CTE}
+SELECT 'negative_quantity' AS metric, count_if(quantity < 0) AS rows FROM raw
+UNION ALL SELECT 'price_zero_or_negative', count_if(unit_price <= 0) FROM raw
+UNION ALL SELECT 'cancellation_rows', count_if(starts_with(invoice_no, 'C')) FROM raw"""
+
+PROFILE_DATE_RANGE_SQL = f"""WITH {_sql.RAW_CTE}, {_sql.TYPED_CTE}
+SELECT min(invoice_date) AS earliest, max(invoice_date) AS latest FROM typed"""
+
+PROFILE_CARDINALITY_SQL = f"""WITH {_sql.RAW_CTE}
+SELECT 'customer_id' AS column_name, count(DISTINCT customer_id) AS distinct_values FROM raw
+UNION ALL SELECT 'stock_code', count(DISTINCT stock_code) FROM raw
+UNION ALL SELECT 'country', count(DISTINCT country) FROM raw"""
+
+PROFILE_RAW_FEED_SQL = f"""WITH {_sql.RAW_CTE}, {_sql.TYPED_CTE},
+n AS (SELECT count(*) AS rows FROM raw),
+nulls AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS k FROM raw" for c in _FEED) + """
+),
+g AS (SELECT count(*) AS c FROM raw GROUP BY """ + ", ".join(_FEED) + """),
+d AS (SELECT coalesce(sum(c - 1), 0) AS dups FROM g)
+SELECT 'rows' AS metric, CAST(NULL AS VARCHAR) AS column_name, CAST(rows AS DOUBLE) AS value FROM n
+UNION ALL SELECT 'columns', NULL, 8.0
+UNION ALL SELECT 'null_count', column_name, CAST(k AS DOUBLE) FROM nulls
+UNION ALL SELECT 'null_percent', column_name, """ + _sql.pct("k", "rows") + """ FROM nulls, n
+UNION ALL SELECT 'min', 'quantity', CAST(min(quantity) AS DOUBLE) FROM raw
+UNION ALL SELECT 'max', 'quantity', CAST(max(quantity) AS DOUBLE) FROM raw
+UNION ALL SELECT 'mean', 'quantity', CAST(sum(CAST(quantity AS DECIMAL(38,0))) AS DOUBLE) / count(quantity) FROM raw
+UNION ALL SELECT 'min', 'unit_price', min(unit_price) FROM raw
+UNION ALL SELECT 'max', 'unit_price', max(unit_price) FROM raw
+UNION ALL SELECT 'mean', 'unit_price', CAST(sum(CAST(unit_price AS DECIMAL(38,4))) AS DOUBLE) / count(unit_price) FROM raw
+UNION ALL SELECT 'negative_quantity', NULL, CAST(count_if(quantity < 0) AS DOUBLE) FROM raw
+UNION ALL SELECT 'price_zero_or_negative', NULL, CAST(count_if(unit_price <= 0) AS DOUBLE) FROM raw
+UNION ALL SELECT 'cancellation_rows', NULL, CAST(count_if(starts_with(invoice_no, 'C')) AS DOUBLE) FROM raw
+UNION ALL SELECT 'distinct', 'customer_id', CAST(count(DISTINCT customer_id) AS DOUBLE) FROM raw
+UNION ALL SELECT 'distinct', 'stock_code', CAST(count(DISTINCT stock_code) AS DOUBLE) FROM raw
+UNION ALL SELECT 'distinct', 'country', CAST(count(DISTINCT country) AS DOUBLE) FROM raw
+UNION ALL SELECT 'duplicate_rows', NULL, CAST(dups AS DOUBLE) FROM d
+UNION ALL SELECT 'duplicate_percent', NULL, """ + _sql.pct("dups", "rows") + """ FROM d, n
+UNION ALL SELECT 'earliest', 'invoice_date', CAST(epoch(min(invoice_date)) AS DOUBLE) FROM typed
+UNION ALL SELECT 'latest', 'invoice_date', CAST(epoch(max(invoice_date)) AS DOUBLE) FROM typed"""

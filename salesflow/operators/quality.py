@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT, INVOICE_PATTERN, PRODUCT_CODE_PATTERN, QualitySettings
 from salesflow.functions import full_match, line_total, percent, strip_whitespace
+from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS
 
 ERROR, WARNING = "error", "warning"
@@ -193,3 +194,90 @@ class QualityGateError(RuntimeError):
 
 # Columns that define equal rows for the duplicate rule on sales lines.
 SALES_KEY = (*FEED_COLUMNS, "has_customer", "line_total", "invoice_month")
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+
+# Rule name, dimension, severity and the SQL predicate of a failing row (the duplicate
+# rule has none: it counts surplus copies).
+RULES_SQL = (
+    ("required_columns_not_null", "Completeness", "error",
+     "(invoice_no IS NULL OR stock_code IS NULL OR quantity IS NULL OR unit_price IS NULL "
+     "OR invoice_date IS NULL)"),
+    ("quantity_positive", "Validity", "error", "coalesce(quantity <= 0, false)"),
+    ("unit_price_positive", "Validity", "error", "coalesce(unit_price <= 0, false)"),
+    ("invoice_no_eight_digits", "Validity", "error",
+     "NOT coalesce(regexp_full_match(invoice_no, '[0-9]{8}'), false)"),
+    ("no_duplicate_rows", "Uniqueness", "error", None),
+    ("line_total_consistent", "Consistency", "error",
+     "coalesce(abs(line_total - CAST(round_even(quantity * unit_price, 2) AS DECIMAL(18,2))) > 0.01, false)"),
+    ("invoice_date_in_range", "Plausibility", "error",
+     "coalesce(invoice_date < TIMESTAMP '2023-01-01 00:00:00' OR invoice_date > TIMESTAMP '2024-12-31 23:59:59', false)"),
+    ("country_not_empty", "Completeness", "error", f"(country IS NULL OR {_sql.strip('country')} = '')"),
+    ("quantity_at_most_10000", "Plausibility", "warning", "coalesce(quantity > 10000, false)"),
+    ("unit_price_at_most_1000", "Plausibility", "warning", "coalesce(unit_price > 1000, false)"),
+    ("stock_code_looks_like_product", "Validity", "warning",
+     "NOT coalesce(regexp_full_match(stock_code, '[0-9]{5}[A-Za-z]{0,2}'), false)"),
+    ("customer_id_present", "Completeness", "warning", "customer_id IS NULL"),
+)
+
+
+def _rule_rows_sql(predicate: str | None) -> str:
+    if predicate is not None:
+        return f"{_sql.WITH_CLEAN} SELECT * FROM clean WHERE {predicate}"
+    return (f"{_sql.WITH_CLEAN}, g AS (SELECT *, count(*) OVER (PARTITION BY {_sql.SALES_COLUMNS}) AS n, "
+            f"row_number() OVER (PARTITION BY {_sql.SALES_COLUMNS}) AS k FROM clean) "
+            f"SELECT {_sql.SALES_COLUMNS} FROM g WHERE k > 1")
+
+
+RULE_ROWS_SQL = {name: _rule_rows_sql(pred) for name, _, _, pred in RULES_SQL}
+
+
+def _report_sql(source: str, by: str | None = None) -> str:
+    """Rule report over CTE ``source`` (optionally per column ``by``)."""
+    key = f"{by}, " if by else ""
+    counts = ",\n  ".join(
+        (f"sum(n - 1) AS r{i}" if pred is None else f"sum(CASE WHEN {pred} THEN n ELSE 0 END) AS r{i}")
+        for i, (_, _, _, pred) in enumerate(RULES_SQL))
+    grouped = (f"grouped AS (SELECT {key}{_sql.SALES_COLUMNS}, count(*) AS n FROM {source} GROUP BY ALL), "
+               f"totals AS (SELECT {key}coalesce(sum(n), 0) AS checked,\n  {counts}\n  FROM grouped"
+               f"{' GROUP BY ' + by if by else ''})")
+    rows = "\nUNION ALL\n".join(
+        f"SELECT {key}{i} AS pos, '{name}' AS rule_name, '{dim}' AS dimension, '{sev}' AS severity, "
+        f"CAST(checked AS BIGINT) AS rows_checked, CAST(coalesce(r{i}, 0) AS BIGINT) AS rows_failed FROM totals"
+        for i, (name, dim, sev, _) in enumerate(RULES_SQL))
+    return grouped, rows
+
+
+def _status_sql() -> str:
+    return ("CASE WHEN rows_failed = 0 THEN 'PASS' WHEN severity = 'error' THEN 'FAIL' ELSE 'WARN' END")
+
+
+def quality_report_sql(prefix: str, source: str) -> str:
+    grouped, rows = _report_sql(source)
+    return (f"{prefix}, {grouped}, rules AS ({rows})\n"
+            f"SELECT rule_name, dimension, severity, rows_checked, rows_failed, "
+            f"{_sql.pct('rows_checked - rows_failed', 'rows_checked')} AS pass_rate, {_status_sql()} AS status "
+            f"FROM rules ORDER BY pos")
+
+
+VALIDATE_CLEAN_SALES_SQL = quality_report_sql(_sql.WITH_CLEAN, "clean")
+
+DQ_GATE_SUMMARY_SQL = f"""WITH report AS ({VALIDATE_CLEAN_SALES_SQL})
+SELECT count_if(status = 'PASS') AS passed, count_if(status = 'WARN') AS warned,
+       count_if(status = 'FAIL') AS failed,
+       CASE WHEN count_if(status = 'FAIL') > 0 THEN 'FAIL' ELSE 'PASS' END AS gate FROM report"""
+
+_TYPED_DERIVED = (f"{_sql.FEED_CTES}, typed_derived AS (SELECT *, {_sql.DERIVED} FROM typed)")
+
+DQ_REPORT_RAW_SQL = quality_report_sql(_TYPED_DERIVED, "typed_derived")
+
+
+def _by_file_sql() -> str:
+    grouped, rows = _report_sql("typed_derived", "source_file")
+    return (f"{_TYPED_DERIVED}, {grouped}, rules AS ({rows})\n"
+            f"SELECT source_file, rule_name, rows_checked, rows_failed, {_status_sql()} AS status FROM rules")
+
+
+DQ_REPORT_BY_FILE_SQL = _by_file_sql()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
 from salesflow.functions import month_label, money, percent, round_half_up_div, to_cents
+from salesflow.operators import reference_sql as _sql
 
 
 def _month(col: str = "invoice_date") -> Column:
@@ -222,3 +223,121 @@ def unmatched_cancellation_codes(cancels: DataFrame, products: DataFrame) -> Dat
     missing = per_code.join(products.select("stock_code"), "stock_code", "left_anti")
     return missing.select("stock_code", F.col("lines").cast("bigint"), F.col("units").cast("bigint"),
                           money(F.col("amount")).alias("amount"))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used by the tests. Written line by line
+# (no pre-aggregation), as an independent statement of each report.
+
+_JOINED = """joined AS (
+  SELECT h.invoice_no, h.invoice_date, h.customer_id, h.country, strftime(h.invoice_date, '%Y-%m') AS month,
+         l.stock_code, l.quantity, l.line_total
+  FROM wh_invoices h JOIN wh_invoice_lines l ON l.invoice_no = h.invoice_no)"""
+
+
+def _avg_sql(amount: str, n: str) -> str:
+    c = _sql.cents(amount)
+    return (f"CASE WHEN {n} = 0 THEN NULL ELSE (CASE WHEN {c} < 0 THEN -1 ELSE 1 END) * "
+            f"((2 * abs({c}) + {n}) // (2 * {n})) / 100.0 END")
+
+
+REVENUE_BY_MONTH_SQL = f"""WITH {_JOINED}
+SELECT month, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT invoice_no) AS invoices,
+       {_avg_sql('sum(line_total)', 'count(DISTINCT invoice_no)')} AS avg_order_value
+FROM joined GROUP BY month ORDER BY month NULLS FIRST"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT l.stock_code, p.description, {_sql.money('sum(l.line_total)')} AS revenue,
+       CAST(sum(l.quantity) AS BIGINT) AS units_sold
+FROM wh_invoice_lines l JOIN wh_products p ON p.stock_code = l.stock_code AND p.is_product = 1
+GROUP BY l.stock_code, p.description
+ORDER BY round(sum(l.line_total), 2) DESC NULLS LAST, l.stock_code, p.description NULLS FIRST LIMIT 10"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {_JOINED}
+SELECT customer_id, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT invoice_no) AS orders
+FROM joined WHERE customer_id IS NOT NULL GROUP BY customer_id
+ORDER BY round(sum(line_total), 2) DESC NULLS LAST, customer_id LIMIT 10"""
+
+REVENUE_BY_COUNTRY_SQL = f"""WITH {_JOINED}, total AS (SELECT sum(line_total) AS t FROM wh_invoice_lines)
+SELECT country, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT customer_id) AS customers,
+       {_sql.pct(_sql.cents('sum(line_total)'), _sql.cents('any_value(total.t)'))} AS pct_of_total
+FROM joined, total GROUP BY country
+ORDER BY round(sum(line_total), 2) DESC NULLS LAST, country NULLS FIRST"""
+
+_MONTHS = """months AS (
+  SELECT strftime(invoice_date, '%Y-%m') AS month FROM wh_invoices
+  UNION SELECT strftime(invoice_date, '%Y-%m') FROM wh_cancel_lines)"""
+
+CANCELLATION_RATE_SQL = f"""WITH {_MONTHS},
+n AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS normal FROM wh_invoices GROUP BY 1),
+c AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(DISTINCT invoice_no) AS cancelled
+      FROM wh_cancel_lines GROUP BY 1)
+SELECT m.month, coalesce(n.normal, 0) AS normal_invoices, coalesce(c.cancelled, 0) AS cancelled_invoices,
+       {_sql.pct('coalesce(c.cancelled, 0)', 'coalesce(n.normal, 0) + coalesce(c.cancelled, 0)')}
+         AS cancellation_rate_pct
+FROM months m LEFT JOIN n ON n.month IS NOT DISTINCT FROM m.month
+LEFT JOIN c ON c.month IS NOT DISTINCT FROM m.month ORDER BY m.month NULLS FIRST"""
+
+NET_REVENUE_BY_MONTH_SQL = f"""WITH {_JOINED},
+tagged AS (
+  SELECT month, line_total AS gross, CAST(0 AS DECIMAL(18,2)) AS cancelled FROM joined
+  UNION ALL
+  SELECT strftime(invoice_date, '%Y-%m'), 0, line_total FROM wh_cancel_lines)
+SELECT month, {_sql.money('coalesce(sum(gross), 0)')} AS gross_revenue,
+       {_sql.money('coalesce(sum(cancelled), 0)')} AS cancellations,
+       {_sql.money('coalesce(sum(gross), 0) + coalesce(sum(cancelled), 0)')} AS net_revenue
+FROM tagged GROUP BY month ORDER BY month NULLS FIRST"""
+
+TOP_PRODUCTS_NET_SQL = f"""WITH lines AS (
+  SELECT stock_code, line_total, quantity FROM wh_invoice_lines
+  UNION ALL SELECT stock_code, line_total, quantity FROM wh_cancel_lines)
+SELECT l.stock_code, p.description, {_sql.money('sum(l.line_total)')} AS net_revenue,
+       CAST(sum(l.quantity) AS BIGINT) AS net_units
+FROM lines l JOIN wh_products p ON p.stock_code = l.stock_code AND p.is_product = 1
+GROUP BY l.stock_code, p.description
+ORDER BY round(sum(l.line_total), 2) DESC NULLS LAST, l.stock_code, p.description NULLS FIRST LIMIT 10"""
+
+NON_PRODUCT_CODES_SQL = """SELECT stock_code, description FROM wh_products WHERE is_product = 0
+ORDER BY stock_code COLLATE "binary" """
+
+MONTHLY_KPIS_SQL = f"""WITH {_JOINED}, {_MONTHS},
+s AS (SELECT month, sum(line_total) AS gross, count(DISTINCT invoice_no) AS invoices FROM joined GROUP BY month),
+n AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS normal FROM wh_invoices GROUP BY 1),
+c AS (SELECT strftime(invoice_date, '%Y-%m') AS month, sum(line_total) AS cancelled,
+             count(DISTINCT invoice_no) AS docs FROM wh_cancel_lines GROUP BY 1)
+SELECT m.month, {_sql.money('coalesce(s.gross, 0)')} AS gross_revenue,
+       {_sql.money('coalesce(c.cancelled, 0)')} AS cancellations,
+       {_sql.money('coalesce(s.gross, 0) + coalesce(c.cancelled, 0)')} AS net_revenue,
+       coalesce(s.invoices, 0) AS invoices,
+       CASE WHEN s.invoices IS NULL THEN NULL ELSE {_avg_sql('s.gross', 's.invoices')} END AS avg_order_value,
+       coalesce(n.normal, 0) AS normal_invoices, coalesce(c.docs, 0) AS cancelled_invoices,
+       {_sql.pct('coalesce(c.docs, 0)', 'coalesce(n.normal, 0) + coalesce(c.docs, 0)')} AS cancellation_rate_pct
+FROM months m LEFT JOIN s ON s.month IS NOT DISTINCT FROM m.month
+LEFT JOIN n ON n.month IS NOT DISTINCT FROM m.month
+LEFT JOIN c ON c.month IS NOT DISTINCT FROM m.month ORDER BY m.month NULLS FIRST"""
+
+COUNTRY_MONTH_REVENUE_SQL = f"""WITH {_JOINED}
+SELECT country, month, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT invoice_no) AS invoices,
+       count(DISTINCT customer_id) AS customers
+FROM joined GROUP BY country, month"""
+
+CUSTOMER_VALUE_SUMMARY_SQL = f"""WITH {_JOINED},
+ids AS (SELECT customer_id FROM wh_invoices WHERE customer_id IS NOT NULL
+        UNION SELECT customer_id FROM wh_cancel_lines WHERE customer_id IS NOT NULL),
+g AS (SELECT customer_id, sum(line_total) AS gross, count(DISTINCT invoice_no) AS orders FROM joined GROUP BY 1),
+h AS (SELECT customer_id, min(invoice_date) AS first_order, max(invoice_date) AS last_order FROM wh_invoices GROUP BY 1),
+c AS (SELECT customer_id, sum(line_total) AS cancelled, count(DISTINCT invoice_no) AS docs FROM wh_cancel_lines GROUP BY 1)
+SELECT i.customer_id, {_sql.money('coalesce(g.gross, 0)')} AS gross_revenue,
+       {_sql.money('coalesce(c.cancelled, 0)')} AS cancelled,
+       {_sql.money('coalesce(g.gross, 0) + coalesce(c.cancelled, 0)')} AS net_revenue,
+       coalesce(g.orders, 0) AS orders, coalesce(c.docs, 0) AS cancellation_invoices,
+       h.first_order, h.last_order
+FROM ids i LEFT JOIN g ON g.customer_id = i.customer_id LEFT JOIN h ON h.customer_id = i.customer_id
+LEFT JOIN c ON c.customer_id = i.customer_id"""
+
+UNMATCHED_CANCELLATION_CODES_SQL = f"""
+SELECT stock_code, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       {_sql.money('sum(line_total)')} AS amount
+FROM wh_cancel_lines c
+WHERE NOT EXISTS (SELECT 1 FROM wh_products p WHERE p.stock_code = c.stock_code)
+GROUP BY stock_code"""
