@@ -30,14 +30,18 @@ def build_session(master: str | None = None, app_name: str = "salesflow",
     return builder.getOrCreate()
 
 
+WORK_DIR_CONF = "salesflow.work.dir"
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediates.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local
-    session without one gets a fresh temporary folder; a cluster session must name one,
-    because a machine-local folder is not visible to every executor.
+    Taken from ``salesflow.work.dir`` when set, else ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder). Only a local session without one gets a fresh temporary
+    folder; a cluster session must name one, because a machine-local folder is not visible
+    to every executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()

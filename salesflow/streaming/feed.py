@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from salesflow.config import DEFAULT, Settings
 from salesflow.functions import money
 from salesflow.operators import clean, quality
+from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS, RAW_FEED, REJECTED_LINES, SALES_LINES, TYPED_FEED
 from salesflow.sources.snapshots import SnapshotStore, new_version
 
@@ -223,3 +224,11 @@ def run_feed_stream(spark: SparkSession, source_path: str, root: str, settings:
              .start())
     query.awaitTermination()
     return writer
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests: the streamed monthly
+# revenue equals the batch computation over the clean sales.
+
+STREAM_REVENUE_BY_MONTH_SQL = f"""{_sql.WITH_CLEAN}
+SELECT invoice_month AS month, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT invoice_no) AS invoices
+FROM clean WHERE invoice_month IS NOT NULL GROUP BY invoice_month"""
