@@ -8,18 +8,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
+
+def _iso_shaped(text: Column) -> Column:
+    # 'yyyy-MM-dd HH:mm:ss' by position: no regular expression on the common path.
+    return ((F.length(text) == 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+            & (F.substring(text, 11, 1) == " ") & (F.substring(text, 14, 1) == ":")
+            & (F.substring(text, 17, 1) == ":"))
+
+
 def parse_local_datetime(text: Column, formats: Iterable[tuple[str, str]], what: str) -> Column:
     """Parse text into a TIMESTAMP_NTZ, trying each ``(shape_regex, pattern)`` in order.
 
     The value keeps its wall-clock time; no session time zone is applied. NULL stays NULL.
     Text that matches no shape, or matches a shape but is not a valid date-time, fails the
-    job with an error naming the value, also when ANSI mode is off.
+    job with an error naming the value, also when ANSI mode is off. The ISO layout is
+    recognised by character positions and parsed with a cast, Spark's fastest path.
     """
     parsed = None
     for shape, pattern in formats:
-        branch = F.to_timestamp_ntz(text, F.lit(pattern))
-        parsed = (F.when(text.rlike(shape), branch) if parsed is None
-                  else parsed.when(text.rlike(shape), branch))
+        if pattern == ISO_PATTERN:
+            test, branch = _iso_shaped(text), text.cast("timestamp_ntz")
+        else:
+            test, branch = text.rlike(shape), F.to_timestamp_ntz(text, F.lit(pattern))
+        parsed = F.when(test, branch) if parsed is None else parsed.when(test, branch)
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), text, F.lit("'")))
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNull(), failure).otherwise(parsed)

@@ -143,25 +143,34 @@ def run_validate(spark: SparkSession, store: SnapshotStore, version: str, key: s
 
 def _load_checks(spark: SparkSession, sales: DataFrame, cancels: DataFrame,
                  stored: dict[str, DataFrame]) -> DataFrame:
-    expected = sales.agg(
-        F.count(F.lit(1)).alias("invoice_items rows"),
-        F.count_distinct("customer_id").alias("customers rows"),
-        F.count_distinct("stock_code").alias("products rows"),
-        F.count_distinct("invoice_no").alias("invoices rows"),
-        F.round(F.coalesce(F.sum("line_total"), F.lit(0)), 2).alias("sum of line_total"),
-    ).first().asDict()
-    expected["cancellation_items rows"] = cancels.count()
-    actual = {f"{t} rows": stored[t].count() for t in WAREHOUSE_TABLES}
-    actual["sum of line_total"] = stored["invoice_items"].agg(
-        F.round(F.coalesce(F.sum("line_total"), F.lit(0)), 2)).first()[0]
+    """Stored row counts and control total against their sources, computed in one job."""
+    dec = T.DecimalType(38, 2)
+
+    def tagged(df: DataFrame, side: str, **values) -> DataFrame:
+        return df.agg(*[v.cast(dec).alias(k) for k, v in values.items()]).select(F.inline(F.array(*[
+            F.struct(F.lit(k).alias("check"), F.lit(side).alias("side"), F.col(k).alias("value"))
+            for k in values])))
+
+    total = F.round(F.coalesce(F.sum("line_total"), F.lit(0)), 2)
+    parts = [tagged(stored[t], "actual", **{f"{t} rows": F.count(F.lit(1))}) for t in WAREHOUSE_TABLES]
+    parts.append(tagged(stored["invoice_items"], "actual", **{"sum of line_total": total}))
+    parts.append(tagged(sales, "expected", **{
+        "invoice_items rows": F.count(F.lit(1)),
+        "customers rows": F.count_distinct("customer_id"),
+        "products rows": F.count_distinct("stock_code"),
+        "invoices rows": F.count_distinct("invoice_no"),
+        "sum of line_total": total,
+    }))
+    parts.append(tagged(cancels, "expected", **{"cancellation_items rows": F.count(F.lit(1))}))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    values = {(r["check"], r["side"]): r["value"] for r in stacked.collect()}
     order = ["invoice_items rows", "cancellation_items rows", "customers rows", "products rows",
              "invoices rows", "sum of line_total"]
-    rows = [(c, actual[c], expected[c]) for c in order]
-    df = spark.createDataFrame(
-        [(c, str(a), str(e)) for c, a, e in rows], "check string, actual string, expected string")
-    return df.select("check", F.col("actual").cast("decimal(38,2)").alias("actual"),
-                     F.col("expected").cast("decimal(38,2)").alias("expected")).withColumn(
-        "ok", F.col("actual") == F.col("expected"))
+    rows = [(c, values[(c, "actual")], values[(c, "expected")], values[(c, "actual")] == values[(c, "expected")])
+            for c in order]
+    return spark.createDataFrame(rows, LOAD_CHECKS)
 
 
 def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
@@ -188,8 +197,7 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
     }
     paths = {name: store.write(name, built[name], version) for name in WAREHOUSE_TABLES}
     stored = {name: store.read(name, WAREHOUSE_TABLES[name], paths[name]) for name in WAREHOUSE_TABLES}
-    checks = _load_checks(spark, sales, cancels, stored)
-    check_rows = checks.collect()
+    check_rows = _load_checks(spark, sales, cancels, stored).collect()
     if not all(r["ok"] for r in check_rows):
         raise StageCheckError("stored tables do not match their sources: "
                               + ", ".join(r["check"] for r in check_rows if not r["ok"]))
@@ -228,10 +236,15 @@ def run_reports_stage(spark: SparkSession, store: SnapshotStore, version: str, k
     Returns (report, rows) with the data rows read back from each written file."""
     built = build_reports(tables["invoices"], tables["invoice_items"], tables["cancellation_items"],
                           tables["products"], settings)
-    paths, counts = {}, []
-    for name in REPORTS:
-        paths[name] = store.write(f"reports/{name}.csv", as_report_csv(built[name]), version,
-                                  fmt="csv", **CSV_OPTIONS)
-        counts.append((name, spark.read.options(header="true").csv(paths[name]).count()))
+    paths = {name: store.write(f"reports/{name}.csv", as_report_csv(built[name]), version,
+                               fmt="csv", **CSV_OPTIONS) for name in REPORTS}
+    # Data rows of every written file, read back in one job.
+    counted = [spark.read.options(header="true").csv(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("report"), "rows") for name in REPORTS]
+    stacked = counted[0]
+    for c in counted[1:]:
+        stacked = stacked.unionByName(c)
+    rows = {r["report"]: int(r["rows"]) for r in stacked.collect()}
+    counts = [(name, rows[name]) for name in REPORTS]
     store.commit(version, "report", key, paths, rows=len(counts))
     return spark.createDataFrame(counts, REPORT_ROWS)

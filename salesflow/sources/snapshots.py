@@ -53,6 +53,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[Commit] | None = None  # commits read so far, plus our own
 
     # -- writing
     def table_path(self, table: str, version: str) -> str:
@@ -75,20 +76,31 @@ class SnapshotStore:
         frame = self.spark.createDataFrame(
             [(record.committed_at, version, stage, input_key, rows, record.tables)], COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        if self._log is not None:
+            self._log.append(record)
         return record
 
     # -- reading
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made by other writers."""
+        self._log = None
+
     def commits(self) -> list[Commit]:
-        """All commit records, oldest first. The log holds one small row per stage run."""
+        """All commit records, oldest first. The log holds one small row per stage run; it is
+        read once and then kept in step with this store's own commits."""
+        if self._log is None:
+            self._log = self._read_log()
+        return sorted(self._log, key=lambda c: (c.committed_at, c.version))
+
+    def _read_log(self) -> list[Commit]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
         except AnalysisException as error:
             if not _missing_path(error):
                 raise
             return []
-        found = [Commit(r.committed_at, r.version, r.stage, r.input_key, r.rows, dict(r.tables or {}))
-                 for r in rows]
-        return sorted(found, key=lambda c: (c.committed_at, c.version))
+        return [Commit(r.committed_at, r.version, r.stage, r.input_key, r.rows, dict(r.tables or {}))
+                for r in rows]
 
     def last_commit(self, stage: str, input_key: str | None = None) -> Commit | None:
         matching = [c for c in self.commits()

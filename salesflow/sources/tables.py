@@ -21,6 +21,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, n) for n in names)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A feed delivered as a few large files with one row group each is read by a few tasks, so
+    typing and partial aggregation would run on a few cores. Spreading costs one shuffle of
+    a small input; a large input already has at least as many partitions as slots and is
+    returned unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *df.columns)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line-item feed ``retail_lines`` as delivered (before NA mapping)."""
-    return read_table(spark, data_dir, "retail_lines")
+    return spread(read_table(spark, data_dir, "retail_lines"))
