@@ -85,14 +85,19 @@ class FeedBatchWriter:
     def _committed(self, table: str) -> list[str]:
         return [c.tables[table] for c in self.store.commits() if c.stage == BATCH and table in c.tables]
 
-    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame | None:
+    def _read(self, table: str, schema: T.StructType, extra: list[str] = ()) -> DataFrame | None:
+        """Union of the committed versions of ``table`` (plus ``extra`` paths), read as one
+        table partitioned by version folder."""
+        paths = self._committed(table) + list(extra)
         if not paths:
             return None
-        return self.spark.read.schema(schema).parquet(*paths)
+        with_version = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType())])
+        return (self.spark.read.schema(with_version).option("basePath", f"{self.store.root}/{table}")
+                .parquet(*paths).drop("v"))
 
     def lines(self) -> DataFrame | None:
         """Every stored line (with route and derived columns) of all committed batches."""
-        return self._read(self._committed("lines"), STORED_LINES)
+        return self._read("lines", STORED_LINES)
 
     # -- the handler
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -146,8 +151,8 @@ class FeedBatchWriter:
         months = [r[0] for r in new_clean.select("invoice_month").distinct().collect() if r[0] is not None]
         if not months:
             return {}
-        paths = self._committed("lines") + [tables["lines"]]
-        lines = self._read(paths, STORED_LINES).filter((F.col("route") == clean.CLEAN) & _within("invoice_month", months))
+        lines = self._read("lines", STORED_LINES, [tables["lines"]]).filter(
+            (F.col("route") == clean.CLEAN) & _within("invoice_month", months))
         monthly = lines.groupBy(F.col("invoice_month").alias("month")).agg(
             F.sum("line_total").cast("decimal(28,2)").alias("amount"),
             F.count_distinct("invoice_no").alias("invoices"))
@@ -158,7 +163,7 @@ class FeedBatchWriter:
         rows_path = self.store.write("file_rows", rows, version, partition_by=("source_file",))
         files = [r[0] for r in self.spark.read.schema(FILE_ROWS).parquet(rows_path)
                  .select("source_file").distinct().collect()]
-        all_rows = self._read(self._committed("file_rows") + [rows_path], FILE_ROWS).filter(
+        all_rows = self._read("file_rows", FILE_ROWS, [rows_path]).filter(
             _within("source_file", files)).drop("ingest_ts")
         report = quality.quality_report_by(all_rows, "source_file",
                                            quality.default_rules(self.settings.quality),
@@ -168,7 +173,7 @@ class FeedBatchWriter:
 
     # -- final views
     def route_counts(self) -> DataFrame:
-        counts = self._read(self._committed("counts"), ROUTE_TOTALS)
+        counts = self._read("counts", ROUTE_TOTALS)
         cols = ["raw", "duplicate", clean.CANCELLATION, clean.REJECTED, clean.CLEAN]
         if counts is None:
             totals = self.spark.createDataFrame([tuple([0] * 5)], ", ".join(f"`{c}` long" for c in cols))
@@ -186,7 +191,7 @@ class FeedBatchWriter:
         return picked.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def monthly_revenue(self) -> DataFrame:
-        months = self._read(self._committed("months"), MONTH_STATE)
+        months = self._read("months", MONTH_STATE)
         if months is None:
             return self.spark.createDataFrame([], "month string, revenue double, invoices bigint")
         latest = months.groupBy("month").agg(F.max_by(F.struct("amount", "invoices"), "version").alias("m"))
@@ -194,7 +199,7 @@ class FeedBatchWriter:
                              F.col("m.invoices").cast("bigint").alias("invoices")).orderBy("month")
 
     def file_quality_report(self) -> DataFrame:
-        reports = self._read(self._committed("file_quality"), FILE_QUALITY)
+        reports = self._read("file_quality", FILE_QUALITY)
         if reports is None:
             return self.spark.createDataFrame(
                 [], "source_file string, rule_name string, rows_checked bigint, rows_failed bigint, status string")
