@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import arrivals, clean, integrity, model, profile, quality, reports
-from salesflow.sources import read_feed, read_table, read_tables
+from salesflow.sources import read_feed, read_table, read_tables, spread
 
 
 # ---------------------------------------------------------------- feed and typing
@@ -20,9 +20,13 @@ def read_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.map_na_tokens(read_feed(spark, data_dir))
 
 
+def _spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.map_na_tokens(spread(read_feed(spark, data_dir)))
+
+
 def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed typed and tidied; fails on an unparseable date or fractional customer id."""
-    return clean.type_feed(read_raw_feed(spark, data_dir))
+    return clean.type_feed(_spread_raw(spark, data_dir))
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_duplicates(read_raw_feed(spark, data_dir))
+    return profile.profile_duplicates(_spread_raw(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_cardinality(read_raw_feed(spark, data_dir))
+    return profile.profile_cardinality(_spread_raw(spark, data_dir))
 
 
 def approx_profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def approx_profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_feed(spark, data_dir)
+    raw = _spread_raw(spark, data_dir)
     return profile.profile_raw_feed(raw, clean.type_feed(raw))
 
 

@@ -9,6 +9,8 @@ check results (counts, twelve rule rows) come back to the Python driver.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from salesflow.schemas import (
 )
 from salesflow.sources.reports import CSV_OPTIONS, as_report_csv
 from salesflow.sources.snapshots import SnapshotStore
+from salesflow.sources.tables import spread
 from salesflow.session import shared_work_dir
 
 ROUTE_COUNTS = T.StructType([T.StructField("route", T.StringType()), T.StructField("rows", T.LongType())])
@@ -72,8 +75,16 @@ def default_store(spark: SparkSession, purpose: str, key: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{shared_work_dir(spark)}/salesflow/{purpose}-{key}")
 
 
-def _rows(df: DataFrame) -> int:
-    return int(df.count())
+def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from parallel threads and return their results.
+
+    Small writes are dominated by per-job latency, so submitting them together lets the
+    scheduler overlap them on the cluster's free task slots."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ------------------------------------------------------------------------- clean
@@ -92,7 +103,7 @@ def run_clean(spark: SparkSession, raw: DataFrame, store: SnapshotStore, version
     The routed lines are written once, partitioned by dataset, so the deduplication shuffle
     runs once and each dataset is its own folder. The reconciliation compares an independent
     count of the input with the copies recorded in the written data."""
-    typed = clean.type_feed(clean.map_na_tokens(raw, settings.feed), settings.feed)
+    typed = clean.type_feed(clean.map_na_tokens(spread(raw), settings.feed), settings.feed)
     routed = clean.route(typed)
     dataset = F.create_map(*[F.lit(x) for kv in clean.DATASETS.items() for x in kv])[F.col("route")]
     staged_path = store.write("clean_stage", routed.withColumn("dataset", dataset), version,
@@ -109,8 +120,9 @@ def run_clean(spark: SparkSession, raw: DataFrame, store: SnapshotStore, version
         "reject_reason_counts": clean.reject_reason_counts(rejected),
         "post_clean_audit": clean.post_clean_audit(sales, rejected),
     }
-    for name, df in small.items():
-        tables[name] = store.write(name, df.coalesce(1), version)
+    tables.update(concurrently({
+        name: (lambda name=name, df=df: store.write(name, df.coalesce(1), version))
+        for name, df in small.items()}))
     store.commit(version, "clean", key, tables, rows=counts["clean"])
     return CleanOutcome(version, counts)
 
@@ -183,11 +195,16 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
     # once so the checks and the build do not recompute it.
     summary_path = store.write("invoice_summary", model.invoice_summary(sales), version)
     summary = spark.read.parquet(summary_path)
-    if integrity.invoice_conflicts(summary).limit(1).count() > 0:
-        raise StageCheckError("invoices carry more than one customer or country")
-    gap = integrity.invoice_time_gaps(summary, settings.max_invoice_gap_seconds).first()
-    if gap["status"] == integrity.FAIL:
-        raise StageCheckError(f"invoice lines are {gap['max_gap_seconds']} seconds apart")
+    # Both pre-checks in one pass over the per-invoice summary.
+    conflicts = integrity.invoice_conflicts(summary).agg(F.count(F.lit(1)).alias("conflicts"))
+    gaps = integrity.invoice_time_gaps(summary, settings.max_invoice_gap_seconds)
+    pre = conflicts.unionByName(gaps, allowMissingColumns=True).agg(
+        F.max("conflicts").alias("conflicts"), F.max("status").alias("status"),
+        F.max("max_gap_seconds").alias("max_gap_seconds")).first()
+    if pre["conflicts"]:
+        raise StageCheckError(f"{pre['conflicts']} invoices carry more than one customer or country")
+    if pre["status"] == integrity.FAIL:
+        raise StageCheckError(f"invoice lines are {pre['max_gap_seconds']} seconds apart")
     built = {
         "customers": model.build_customers(sales),
         "products": model.build_products(sales),
@@ -195,7 +212,12 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
         "invoice_items": model.build_invoice_items(sales),
         "cancellation_items": model.build_cancellation_items(cancels),
     }
-    paths = {name: store.write(name, built[name], version) for name in WAREHOUSE_TABLES}
+    # Parents first, then the line tables; tables of one level are written together. Readers
+    # see none of them until the single commit below.
+    paths = concurrently({name: (lambda name=name: store.write(name, built[name], version))
+                          for name in ("customers", "products", "invoices")})
+    paths.update(concurrently({name: (lambda name=name: store.write(name, built[name], version))
+                               for name in ("invoice_items", "cancellation_items")}))
     stored = {name: store.read(name, WAREHOUSE_TABLES[name], paths[name]) for name in WAREHOUSE_TABLES}
     check_rows = _load_checks(spark, sales, cancels, stored).collect()
     if not all(r["ok"] for r in check_rows):
@@ -236,8 +258,10 @@ def run_reports_stage(spark: SparkSession, store: SnapshotStore, version: str, k
     Returns (report, rows) with the data rows read back from each written file."""
     built = build_reports(tables["invoices"], tables["invoice_items"], tables["cancellation_items"],
                           tables["products"], settings)
-    paths = {name: store.write(f"reports/{name}.csv", as_report_csv(built[name]), version,
-                               fmt="csv", **CSV_OPTIONS) for name in REPORTS}
+    paths = concurrently({
+        name: (lambda name=name: store.write(f"reports/{name}.csv", as_report_csv(built[name]), version,
+                                             fmt="csv", **CSV_OPTIONS))
+        for name in REPORTS})
     # Data rows of every written file, read back in one job.
     counted = [spark.read.options(header="true").csv(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("report"), "rows") for name in REPORTS]

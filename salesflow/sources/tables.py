@@ -21,6 +21,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, n) for n in names)
 
 
+# Columns whose hash spreads feed lines evenly: an invoice's lines differ in stock code.
+SPREAD_KEYS = ("invoice_no", "stock_code", "quantity")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
 
@@ -31,9 +35,9 @@ def spread(df: DataFrame) -> DataFrame:
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *df.columns)
+    return df.repartition(slots, *SPREAD_KEYS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line-item feed ``retail_lines`` as delivered (before NA mapping)."""
-    return spread(read_table(spark, data_dir, "retail_lines"))
+    return read_table(spark, data_dir, "retail_lines")
