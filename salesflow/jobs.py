@@ -154,6 +154,11 @@ def dq_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report_by(typed, "source_file", key_columns=quality.SALES_KEY)
 
 
+def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule failures and pass rates per invoice month of the delivered feed."""
+    return quality.quality_by_month(_typed_with_derived(spark, data_dir))
+
+
 # ---------------------------------------------------------------- modelling (lazy views)
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +273,12 @@ def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_cancellation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     canc, prod = read_tables(spark, data_dir, "wh_cancel_lines", "wh_products")
     return reports.unmatched_cancellation_codes(canc, prod)
+
+
+def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_cancellation_rates(*read_tables(spark, data_dir, "wh_invoice_lines",
+                                                           "wh_cancel_lines", "wh_products"))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_cohorts(*_sales(spark, data_dir))

@@ -183,6 +183,17 @@ def gate_summary(report: DataFrame) -> DataFrame:
     ).withColumn("gate", F.when(F.col("failed") > 0, FAIL).otherwise(PASS))
 
 
+def quality_by_month(rows: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Rule failures per invoice month of typed lines with derived columns, with the pass
+    rate, to see whether the delivered data gets cleaner over time. Duplicates count within
+    the month; lines without a date form the NULL month."""
+    report = quality_report_by(rows, "invoice_month", rules, key_columns=SALES_KEY)
+    return report.select(
+        F.col("invoice_month").alias("month"), "rule_name", "rows_checked", "rows_failed",
+        percent(F.col("rows_checked") - F.col("rows_failed"), F.col("rows_checked")).alias("pass_rate"),
+        "status")
+
+
 class QualityGateError(RuntimeError):
     """Raised when an error rule fails; carries the saved report rows."""
 
@@ -281,3 +292,14 @@ def _by_file_sql() -> str:
 
 
 DQ_REPORT_BY_FILE_SQL = _by_file_sql()
+
+
+def _by_month_sql() -> str:
+    grouped, rows = _report_sql("typed_derived", "invoice_month")
+    return (f"{_TYPED_DERIVED}, {grouped}, rules AS ({rows})\n"
+            f"SELECT invoice_month AS month, rule_name, rows_checked, rows_failed, "
+            f"{_sql.pct('rows_checked - rows_failed', 'rows_checked')} AS pass_rate, {_status_sql()} AS status "
+            f"FROM rules")
+
+
+QUALITY_BY_MONTH_SQL = _by_month_sql()

@@ -225,6 +225,47 @@ def unmatched_cancellation_codes(cancels: DataFrame, products: DataFrame) -> Dat
                           money(F.col("amount")).alias("amount"))
 
 
+def product_cancellation_rates(items: DataFrame, cancels: DataFrame, products: DataFrame) -> DataFrame:
+    """Per real product: units sold, units cancelled and the cancelled share of units sold,
+    with gross and cancelled amounts. Products with cancellations but no sales have a NULL
+    share. Most cancelled first."""
+    sold = items.groupBy("stock_code").agg(F.sum("quantity").alias("sold"), F.sum("line_total").alias("gross"))
+    back = cancels.groupBy("stock_code").agg(F.sum("quantity").alias("back"),
+                                             F.sum("line_total").alias("cancelled"))
+    both = sold.join(back, "stock_code", "full").filter(F.col("stock_code").isNotNull())
+    units_sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
+    units_back = (-F.coalesce(F.col("back"), F.lit(0))).cast("bigint")
+    out = both.join(real_products(products), "stock_code").select(
+        "stock_code", "description", units_sold.alias("units_sold"), units_back.alias("units_cancelled"),
+        F.when(units_sold > 0, percent(units_back, units_sold)).alias("cancelled_unit_pct"),
+        money(F.coalesce(F.col("gross"), F.lit(0))).alias("gross_revenue"),
+        money(F.coalesce(F.col("cancelled"), F.lit(0))).alias("cancelled_amount"))
+    return out.orderBy(F.desc_nulls_last("cancelled_unit_pct"), "stock_code", F.asc_nulls_first("description"))
+
+
+def _months_between(start: Column, end: Column) -> Column:
+    # Whole calendar months from one 'yyyy-MM' label to another.
+    def index(label: Column) -> Column:
+        return F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int")
+    return index(end) - index(start)
+
+
+def customer_cohorts(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Known customers grouped by the month of their first dated invoice (cohort), with
+    the customers active, orders and revenue in each later month of activity."""
+    known = headers.filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    first = known.groupBy("customer_id").agg(F.min("invoice_date").alias("first_date")).select(
+        "customer_id", month_label(F.col("first_date")).alias("cohort"))
+    activity = header_sales(known, items).select("customer_id", "invoice_no", "amount", _month())
+    per = activity.join(first, "customer_id").groupBy("cohort", "month").agg(
+        F.count_distinct("customer_id").alias("customers"), F.count_distinct("invoice_no").alias("orders"),
+        F.sum("amount").alias("amount"))
+    return per.select(
+        "cohort", "month", _months_between(F.col("cohort"), F.col("month")).alias("months_since_first"),
+        F.col("customers").cast("bigint"), F.col("orders").cast("bigint"),
+        money(F.col("amount")).alias("revenue")).orderBy("cohort", "month")
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the stored tables, used by the tests. Written line by line
 # (no pre-aggregation), as an independent statement of each report.
@@ -341,3 +382,32 @@ SELECT stock_code, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
 FROM wh_cancel_lines c
 WHERE NOT EXISTS (SELECT 1 FROM wh_products p WHERE p.stock_code = c.stock_code)
 GROUP BY stock_code"""
+
+PRODUCT_CANCELLATION_RATES_SQL = f"""WITH
+sold AS (SELECT stock_code, sum(quantity) AS sold, sum(line_total) AS gross FROM wh_invoice_lines GROUP BY 1),
+back AS (SELECT stock_code, sum(quantity) AS back, sum(line_total) AS cancelled FROM wh_cancel_lines GROUP BY 1),
+both_sides AS (SELECT coalesce(s.stock_code, b.stock_code) AS stock_code, s.sold, s.gross, b.back, b.cancelled
+               FROM sold s FULL JOIN back b ON s.stock_code = b.stock_code)
+SELECT x.stock_code, p.description, CAST(coalesce(x.sold, 0) AS BIGINT) AS units_sold,
+       CAST(-coalesce(x.back, 0) AS BIGINT) AS units_cancelled,
+       CASE WHEN coalesce(x.sold, 0) > 0 THEN {_sql.pct('-coalesce(x.back, 0)', 'coalesce(x.sold, 0)')} END
+         AS cancelled_unit_pct,
+       {_sql.money('coalesce(x.gross, 0)')} AS gross_revenue,
+       {_sql.money('coalesce(x.cancelled, 0)')} AS cancelled_amount
+FROM both_sides x JOIN wh_products p ON p.stock_code = x.stock_code AND p.is_product = 1
+WHERE x.stock_code IS NOT NULL"""
+
+CUSTOMER_COHORTS_SQL = f"""WITH known AS (
+  SELECT * FROM wh_invoices WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+first AS (SELECT customer_id, strftime(min(invoice_date), '%Y-%m') AS cohort FROM known GROUP BY 1),
+activity AS (
+  SELECT h.customer_id, h.invoice_no, strftime(h.invoice_date, '%Y-%m') AS month, l.line_total
+  FROM known h JOIN wh_invoice_lines l ON l.invoice_no = h.invoice_no)
+SELECT f.cohort, a.month,
+       (CAST(substr(a.month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.month, 6, 2) AS INTEGER))
+         - (CAST(substr(f.cohort, 1, 4) AS INTEGER) * 12 + CAST(substr(f.cohort, 6, 2) AS INTEGER))
+         AS months_since_first,
+       count(DISTINCT a.customer_id) AS customers, count(DISTINCT a.invoice_no) AS orders,
+       {_sql.money('sum(a.line_total)')} AS revenue
+FROM activity a JOIN first f ON f.customer_id = a.customer_id
+GROUP BY f.cohort, a.month"""

@@ -134,3 +134,14 @@ def test_stage_datasets_have_declared_schemas(spark, data_dir):
         assert st.read(name, schema).schema == schema
     assert os.path.isdir(st.root + "/_commits")
     assert read_table(spark, data_dir, "retail_lines").count() == len(FEED)
+
+
+def test_load_stops_before_writing_when_an_invoice_has_two_customers(spark):
+    rows = FEED + [line(stock_code="10003", customer_id=12002.0)]
+    folder = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", rows)
+    st = store(spark)
+    stages.run_clean(spark, read_feed(spark, folder), st, new_version(), "k")
+    with pytest.raises(stages.StageCheckError):
+        stages.run_load(spark, st, new_version(), "k")
+    assert "customers" not in st.current()
+    assert [c.stage for c in st.commits()] == ["clean"]

@@ -95,3 +95,19 @@ def test_customer_value_summary(spark):
                  ("C3", ts("2024-02-05 10:00:00"), 9, "A", -1, d("1"), d("-1.00"))])
     s = {r.customer_id: tuple(r)[1:6] for r in reports.customer_value_summary(inv, items, cancels).collect()}
     assert s == {1: (5.0, -2.5, 2.5, 1, 1), 9: (0.0, -1.0, -1.0, 0, 1)}
+
+
+def test_customer_cohorts_and_cancellation_rates(spark):
+    inv, items, cancels, products = tables(
+        spark, invoices=[("1", ts("2024-01-05 10:00:00"), 1, "UK"), ("2", ts("2024-03-01 10:00:00"), 1, "UK"),
+                         ("3", ts("2024-03-02 10:00:00"), 2, "UK"), ("4", None, 3, "UK")],
+        items=[item("1", "A", 4, "1"), item("2", "A", 1, "1"), item("3", "B", 2, "2"), item("4", "A", 1, "1")],
+        cancels=[("C9", ts("2024-03-05 10:00:00"), 1, "A", -1, d("1"), d("-1.00")),
+                 ("C8", ts("2024-03-05 10:00:00"), 1, "Z", -2, d("1"), d("-2.00"))],
+        products=[("A", "a", 1), ("B", "b", 1), ("Z", "z", 1)])
+    cohorts = [tuple(r) for r in reports.customer_cohorts(inv, items).collect()]
+    assert cohorts == [("2024-01", "2024-01", 0, 1, 1, 4.0), ("2024-01", "2024-03", 2, 1, 1, 1.0),
+                       ("2024-03", "2024-03", 0, 1, 1, 4.0)]
+    rates = [tuple(r) for r in reports.product_cancellation_rates(items, cancels, products).collect()]
+    assert rates == [("A", "a", 6, 1, 16.67, 6.0, -1.0), ("B", "b", 2, 0, 0.0, 4.0, 0.0),
+                     ("Z", "z", 0, 2, None, 0.0, -2.0)]
