@@ -1,15 +1,18 @@
 """One callable per query, each taking ``(spark, data_dir)`` and returning a DataFrame.
 
 ``data_dir`` is a folder holding the tables as ``<name>.parquet`` (``retail_lines`` and the
-stored ``wh_*`` tables). Jobs that store datasets, tables or report files write them under
-the session's shared work folder (``spark.checkpoint.dir``) and return what they stored.
+stored ``wh_*`` tables). Jobs over clean sales, cancellations or rejects read the datasets
+written by the clean stage for this input (see :func:`salesflow.plans.cleaned`), so the
+deduplication shuffle runs once per input, not once per query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow import plans
 from salesflow.operators import arrivals, clean, integrity, model, profile, quality, reports
+from salesflow.schemas import REJECTED_LINES, SALES_LINES
 from salesflow.sources import read_feed, read_table, read_tables, spread
 
 
@@ -29,20 +32,17 @@ def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.type_feed(_spread_raw(spark, data_dir))
 
 
-def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.route(typed_feed(spark, data_dir))
-
-
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_sales(_routed(spark, data_dir))
+    """The written clean sales of this input (the clean stage runs once if it has not)."""
+    return plans.cleaned(spark, data_dir).read("sales_clean", SALES_LINES)
 
 
 def _cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.cancellations(_routed(spark, data_dir))
+    return plans.cleaned(spark, data_dir).read("cancellations", SALES_LINES)
 
 
 def _rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.rejected(_routed(spark, data_dir))
+    return plans.cleaned(spark, data_dir).read("rejected", REJECTED_LINES)
 
 
 # ---------------------------------------------------------------- profiling
@@ -95,8 +95,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = _routed(spark, data_dir)
-    return clean.post_clean_audit(clean.clean_sales(routed), clean.rejected(routed))
+    return clean.post_clean_audit(_clean(spark, data_dir), _rejected(spark, data_dir))
 
 
 def reclean_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:

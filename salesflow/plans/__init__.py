@@ -17,7 +17,7 @@ from salesflow.sources.snapshots import SnapshotStore, new_version
 from salesflow.sources.tables import read_feed, read_table, table_path
 
 __all__ = [
-    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "end_to_end_refresh", "load_warehouse",
+    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "end_to_end_refresh", "load_warehouse",
     "merge", "merge_feed_into_warehouse", "refresh", "rejected_lines", "resume_interrupted_refresh",
     "run_reports", "stages", "validate_clean_sales",
 ]
@@ -40,6 +40,14 @@ def _ensure_clean(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, st
     return store, key
 
 
+def cleaned(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    """Store holding the clean stage's datasets for the feed in ``data_dir``.
+
+    The stage runs once per input fingerprint (files, sizes, modification times, settings,
+    library version); later calls read what it wrote."""
+    return _ensure_clean(spark, data_dir)[0]
+
+
 def clean_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stage: write the three datasets as a new version and return the reconciled
     route counts (raw, duplicate, cancellation, rejected, clean)."""

@@ -9,6 +9,7 @@ check results (counts, twelve rule rows) come back to the Python driver.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -59,14 +60,28 @@ class StageCheckError(RuntimeError):
     """A stage's own check failed; nothing of the stage was published."""
 
 
+def _code_fingerprint() -> str:
+    """Hash of the library's own source, so outputs of changed code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as handle:
+                digest.update(name.encode() + handle.read())
+    return digest.hexdigest()[:16]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def input_key(spark: SparkSession, paths: list[str], settings: Settings = DEFAULT) -> str:
     """Fingerprint of the input files (path, size, modification time), the settings and
-    the library version. Computed on the executors as an order-free hash sum."""
+    the library code. Computed on the executors as an order-free hash sum."""
     files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     summary = files.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
                         .alias("h")).first()
-    text = "|".join([__version__, repr(settings), str(summary["n"]), str(summary["h"])])
+    text = "|".join([__version__, CODE_FINGERPRINT, repr(settings), str(summary["n"]), str(summary["h"])])
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
