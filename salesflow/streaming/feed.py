@@ -31,6 +31,7 @@ from salesflow.operators import clean, quality
 from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS, RAW_FEED, REJECTED_LINES, SALES_LINES, TYPED_FEED
 from salesflow.sources.snapshots import SnapshotStore, new_version
+from salesflow.sources.tables import spread
 
 BATCH = "batch"
 LINES_KEY = (*FEED_COLUMNS, "invoice_month")
@@ -105,7 +106,7 @@ class FeedBatchWriter:
         if str(batch_id) in done:
             return  # already published by an earlier attempt
         version = new_version()
-        typed = clean.type_feed(clean.map_na_tokens(batch, self.settings.feed), self.settings.feed)
+        typed = clean.type_feed(clean.map_na_tokens(spread(batch), self.settings.feed), self.settings.feed)
         tables: dict[str, str] = {}
         tables.update(self._append_lines(typed, version))
         if self.monthly:
@@ -115,32 +116,31 @@ class FeedBatchWriter:
         self.store.commit(version, BATCH, str(batch_id), tables)
 
     def _append_lines(self, typed: DataFrame, version: str) -> dict[str, str]:
-        per_line = clean.with_derived(clean.count_copies(typed))
-        months = [r[0] for r in per_line.select("invoice_month").distinct().collect()]
-        stored = self.lines()
-        if stored is not None:
-            seen = (stored.filter(_within("invoice_month", months)).select(*LINES_KEY)
-                    .withColumn("_seen", F.lit(True)))
-            per_line = per_line.join(seen, _null_safe(per_line, seen, LINES_KEY), "left").select(
-                per_line["*"], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen"))
-        else:
-            per_line = per_line.withColumn("_seen", F.lit(False))
-        per_line = per_line.persist(StorageLevel.MEMORY_AND_DISK)
+        per_line = clean.with_derived(clean.count_copies(typed)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = clean.route_lines(per_line.filter(~F.col("_seen")).drop("_seen", *clean.SALES_COLUMNS[8:]))
+            # Equal lines have equal dates, so only the stored months this batch touches can
+            # hold earlier copies; the month list is small (one entry per month).
+            months = [r[0] for r in per_line.select("invoice_month").distinct().collect()]
+            stored = self.lines()
+            if stored is not None:
+                seen = (stored.filter(_within("invoice_month", months)).select(*LINES_KEY)
+                        .withColumn("_seen", F.lit(True)))
+                tagged = per_line.join(seen, _null_safe(per_line, seen, LINES_KEY), "left").select(
+                    per_line["*"], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen"))
+                fresh_lines = tagged.filter(~F.col("_seen")).drop("_seen")
+            else:
+                fresh_lines = per_line
+            fresh = clean.route_lines(fresh_lines.drop(*clean.SALES_COLUMNS[8:]))
             lines_path = self.store.write("lines", fresh.drop("copies"), version,
                                           partition_by=("route", "invoice_month"))
-            counts = per_line.agg(
-                F.coalesce(F.sum("copies"), F.lit(0)).alias("raw"),
-                F.count_if(~F.col("_seen")).alias("new"),
-            )
-            written = self.spark.read.schema(STORED_LINES).parquet(lines_path).groupBy("route").count()
-            routes = {r["route"]: r["count"] for r in written.collect()}
-            totals = counts.first()
+            raw = per_line.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
         finally:
             per_line.unpersist()
-        row = [(int(totals["raw"]), int(totals["raw"]) - int(totals["new"]),
-                routes.get(clean.CANCELLATION, 0), routes.get(clean.REJECTED, 0), routes.get(clean.CLEAN, 0))]
+        written = self.spark.read.schema(STORED_LINES).parquet(lines_path).groupBy("route").count()
+        routes = {r["route"]: r["count"] for r in written.collect()}
+        new = sum(routes.values())
+        row = [(int(raw), int(raw) - new, routes.get(clean.CANCELLATION, 0), routes.get(clean.REJECTED, 0),
+                routes.get(clean.CLEAN, 0))]
         counts_df = self.spark.createDataFrame(
             row, "raw long, duplicate long, cancellation long, rejected long, clean long")
         return {"lines": lines_path, "counts": self.store.write("counts", counts_df.coalesce(1), version)}
