@@ -21,7 +21,7 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def normalise(v):
     if isinstance(v, Decimal):
         return ("dec", v.normalize())
     if isinstance(v, float):
@@ -38,11 +38,11 @@ def _norm(v):
 
 
 def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    return Counter(tuple(normalise(v) for v in r) for r in df.collect())
 
 
 def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+    return Counter(tuple(normalise(v) for v in r) for r in con.execute(sql).fetchall())
 
 
 def diff(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> str:
