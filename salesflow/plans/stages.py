@@ -31,6 +31,7 @@ from salesflow.schemas import (
     REJECTED_LINES,
     SALES_LINES,
 )
+from salesflow.sources.csv import WRITE_OPTIONS as CSV_WRITE_OPTIONS
 from salesflow.sources.reports import CSV_OPTIONS, as_report_csv
 from salesflow.sources.snapshots import SnapshotStore
 from salesflow.sources.tables import spread
@@ -287,3 +288,38 @@ def run_reports_stage(spark: SparkSession, store: SnapshotStore, version: str, k
     counts = [(name, rows[name]) for name in REPORTS]
     store.commit(version, "report", key, paths, rows=len(counts))
     return spark.createDataFrame(counts, REPORT_ROWS)
+
+
+# ------------------------------------------------------------------- CSV hand-off
+
+def export_stage_csv(store: SnapshotStore, version: str, key: str) -> dict[str, str]:
+    """Write the published stage datasets as CSV (header, values unchanged) and publish
+    them together as ``<dataset>_csv``."""
+    paths = concurrently({
+        f"{name}_csv": (lambda name=name, schema=schema: store.write(
+            f"{name}_csv", store.read(name, schema), version, fmt="csv", **CSV_WRITE_OPTIONS))
+        for name, schema in STAGE_DATASETS.items()})
+    store.commit(version, "clean_csv", key, paths)
+    return paths
+
+
+def run_sql_reports(spark: SparkSession, store: SnapshotStore, version: str, key: str,
+                    tables: dict[str, DataFrame], sql_files: list[str]) -> DataFrame:
+    """Run report queries kept as Spark SQL files and save each as one CSV file.
+
+    ``tables`` are registered as temporary views under their names (for example
+    ``invoices``, ``invoice_items``, ``cancellation_items``, ``products``); each file runs in
+    name order and its result is written under the file's stem. Returns (report, rows)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    built = {}
+    for path in sorted(sql_files, key=os.path.basename):
+        with open(path, encoding="utf-8") as handle:
+            built[os.path.splitext(os.path.basename(path))[0]] = spark.sql(handle.read())
+    paths = concurrently({
+        stem: (lambda stem=stem, df=df: store.write(f"sql_reports/{stem}.csv", as_report_csv(df), version,
+                                                    fmt="csv", **CSV_OPTIONS))
+        for stem, df in built.items()})
+    counts = [(stem, spark.read.options(header="true").csv(paths[stem]).count()) for stem in built]
+    store.commit(version, "sql_reports", key, paths, rows=len(counts))
+    return spark.createDataFrame(counts, REPORT_ROWS)
