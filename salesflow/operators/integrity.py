@@ -15,16 +15,23 @@ PASS, FAIL = "PASS", "FAIL"
 
 
 def _summary(clean_or_summary: DataFrame) -> DataFrame:
-    if "customers" in clean_or_summary.columns:
+    if "conflicting" in clean_or_summary.columns:
         return clean_or_summary
     return invoice_summary(clean_or_summary)
 
 
-def invoice_conflicts(clean_or_summary: DataFrame) -> DataFrame:
-    """Invoices whose lines carry more than one customer or country (NULL is a value)."""
-    s = _summary(clean_or_summary)
-    return (s.filter((F.col("customers") > 1) | (F.col("countries") > 1))
-            .select("invoice_no", F.col("customers").cast("bigint"), F.col("countries").cast("bigint")))
+def invoice_conflicts(clean: DataFrame) -> DataFrame:
+    """Invoices whose lines carry more than one customer or country (NULL is a value),
+    with the exact numbers of distinct customers and countries.
+
+    Conflicting invoices are found with plain aggregates; the distinct counts are then
+    computed for those invoices only."""
+    flagged = invoice_summary(clean).filter("conflicting").select("invoice_no")
+    lines = clean.join(flagged, "invoice_no", "left_semi")
+    counted = lines.groupBy("invoice_no").agg(
+        F.count_distinct(F.struct("customer_id")).cast("bigint").alias("customers"),
+        F.count_distinct(F.struct("country")).cast("bigint").alias("countries"))
+    return counted.filter((F.col("customers") > 1) | (F.col("countries") > 1))
 
 
 def invoice_time_gaps(clean_or_summary: DataFrame,

@@ -212,7 +212,7 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
     summary_path = store.write("invoice_summary", model.invoice_summary(sales), version)
     summary = spark.read.parquet(summary_path)
     # Both pre-checks in one pass over the per-invoice summary.
-    conflicts = integrity.invoice_conflicts(summary).agg(F.count(F.lit(1)).alias("conflicts"))
+    conflicts = summary.agg(F.count_if("conflicting").alias("conflicts"))
     gaps = integrity.invoice_time_gaps(summary, settings.max_invoice_gap_seconds)
     pre = conflicts.unionByName(gaps, allowMissingColumns=True).agg(
         F.max("conflicts").alias("conflicts"), F.max("status").alias("status"),
