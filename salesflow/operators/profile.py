@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import percent, starts_with
 from salesflow.operators import reference_sql as _sql
+from salesflow.operators.quality import surplus_copies
 from salesflow.schemas import FEED_COLUMNS
 
 NUMERIC = ("quantity", "unit_price")
@@ -48,9 +49,10 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
     """Surplus identical rows on the eight feed columns as read (first copy not counted)."""
-    groups = raw.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    totals = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("dups"))
+    rows = raw.agg(F.count(F.lit(1)).alias("rows"))
+    dups = surplus_copies(raw, FEED_COLUMNS).select(F.col("_dups").alias("dups"))
+    totals = rows.unionByName(dups, allowMissingColumns=True).agg(
+        F.max("rows").alias("rows"), F.coalesce(F.max("dups"), F.lit(0)).alias("dups"))
     return totals.select(F.col("dups").cast("bigint").alias("duplicate_rows"),
                          percent(F.col("dups"), F.col("rows")).alias("duplicate_percent"))
 

@@ -17,6 +17,7 @@ from salesflow.config import DEFAULT, INVOICE_PATTERN, PRODUCT_CODE_PATTERN, Qua
 from salesflow.functions import full_match, line_total, percent, strip_whitespace
 from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS
+from salesflow.session import shared_work_dir
 
 ERROR, WARNING = "error", "warning"
 PASS, FAIL, WARN = "PASS", "FAIL", "WARN"
@@ -90,10 +91,10 @@ def failing_rows(df: DataFrame, rule: Rule) -> DataFrame:
     if rule.failing is not None:
         return df.filter(rule.failing())
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    groups = duplicate_groups_of(df, cols)
     # Emit the n − 1 surplus copies of each group in chunks, so no single array grows with
     # the size of a hot group: first one row per chunk, then the rows of each chunk.
-    surplus = F.col("_copies") - 1
+    surplus = F.col("_n") - 1
     chunked = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.call_function("div", surplus - 1, F.lit(_CHUNK)))))
     in_chunk = F.least(F.lit(_CHUNK), surplus - F.col("_chunk") * _CHUNK)
@@ -128,27 +129,74 @@ def _finish(report: DataFrame) -> DataFrame:
     )
 
 
+# Most duplicate candidates (hash pairs seen more than once) that are broadcast to the
+# rows; beyond that many the candidates are joined with a shuffle instead.
+BROADCAST_CANDIDATES = 2_000_000
+
+
+def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
+    """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
+    their size ``_n`` (and ``by`` when given), exact.
+
+    Rows are first grouped by two independent 64-bit hashes of ``cols``, so only 16 bytes
+    per row cross the shuffle instead of whole rows. Only rows whose hash pair occurs more
+    than once can equal another row; those candidates are checkpointed, counted, and
+    broadcast back to the rows when there are at most ``BROADCAST_CANDIDATES`` of them
+    (otherwise joined with a shuffle), and grouped exactly on ``cols``. Runs one small job
+    to size the candidates."""
+    keys = [by] if by else []
+    hashes = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second seed"), *cols).alias("_h2")]
+    hashed = df.select(*keys, *cols, *hashes)
+    candidates = (hashed.groupBy(*keys, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter("_n > 1").select(*keys, "_h1", "_h2"))
+    shared_work_dir(df.sparkSession)  # the checkpoint needs the shared folder
+    candidates = candidates.checkpoint()
+    side = F.broadcast(candidates) if candidates.count() <= BROADCAST_CANDIDATES else candidates
+    cond = (hashed["_h1"] == side["_h1"]) & (hashed["_h2"] == side["_h2"])
+    if by:
+        cond = cond & hashed[by].eqNullSafe(side[by])  # a NULL group is a group too
+    rows = hashed.join(side, cond, "left_semi")
+    return rows.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+
+
+def surplus_copies(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
+    """Exact number of surplus copies (n − 1 for every group of n equal rows) as ``_dups``:
+    one row, or one row per value of ``by`` that has copies."""
+    keys = [by] if by else []
+    return duplicate_groups_of(df, cols, by).groupBy(*keys).agg(F.sum(F.col("_n") - 1).alias("_dups"))
+
+
+def _rule_sums(rules: Sequence[Rule]) -> list[Column]:
+    aggs = [F.count(F.lit(1)).alias("_checked")]
+    for i, r in enumerate(rules):
+        if r.failing is not None:
+            aggs.append(F.count_if(r.failing()).alias(f"_r{i}"))
+    return aggs
+
+
+def _failed_columns(rules: Sequence[Rule]) -> dict[str, Column]:
+    return {r.name: (F.coalesce(F.col("_dups"), F.lit(0)) if r.failing is None else F.col(f"_r{i}"))
+            for i, r in enumerate(rules)}
+
+
 def quality_report(df: DataFrame, rules: Sequence[Rule] | None = None,
                    key_columns: Sequence[str] | None = None) -> DataFrame:
     """One row per rule, in rule order: rows_checked, rows_failed, pass_rate, status.
 
-    Implemented as one grouping of equal rows: every row predicate is summed with the
-    group's multiplicity and the duplicate rule is sum(copies − 1). ``key_columns`` are the
-    columns that define equal rows (all columns by default).
+    Every row rule is counted in one aggregation pass with no shuffle of rows; the
+    duplicate rule counts surplus copies on ``key_columns`` (all columns by default) with
+    :func:`surplus_copies`.
     """
     rules = tuple(rules or default_rules())
     cols = list(key_columns or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    aggs = [F.coalesce(F.sum("_copies"), F.lit(0)).alias("_checked")]
-    for i, r in enumerate(rules):
-        if r.failing is None:
-            expr = F.sum(F.col("_copies") - 1)
-        else:
-            expr = F.sum(F.when(r.failing(), F.col("_copies")).otherwise(0))
-        aggs.append(F.coalesce(expr, F.lit(0)).alias(f"_r{i}"))
-    totals = groups.agg(*aggs)
-    failed = {r.name: F.col(f"_r{i}") for i, r in enumerate(rules)}
-    report = totals.select(F.posexplode(F.array(*_rule_structs(rules, F.col("_checked"), failed))))
+    row_counts = df.agg(*_rule_sums(rules))
+    dups = surplus_copies(df, cols).select("_dups")
+    # Two one-row aggregates side by side: stack them and keep the filled value of each.
+    stacked = row_counts.unionByName(dups, allowMissingColumns=True)
+    names = [c for c in row_counts.columns] + ["_dups"]
+    totals = stacked.agg(*[F.max(c).alias(c) for c in names])
+    report = totals.select(F.posexplode(F.array(*_rule_structs(rules, F.col("_checked"),
+                                                               _failed_columns(rules)))))
     ordered = report.select("pos", "col.*")
     return _finish(ordered).orderBy("pos").drop("pos")
 
@@ -159,16 +207,13 @@ def quality_report_by(df: DataFrame, by: str, rules: Sequence[Rule] | None = Non
     (value, rule) for every value and every rule, with rows_checked, rows_failed, status.
     The duplicate rule counts surplus copies within the same ``by`` value."""
     rules = tuple(rules or default_rules())
-    cols = [by, *[c for c in (key_columns or df.columns) if c != by]]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    aggs = [F.sum("_copies").alias("_checked")]
-    for i, r in enumerate(rules):
-        expr = (F.sum(F.col("_copies") - 1) if r.failing is None
-                else F.sum(F.when(r.failing(), F.col("_copies")).otherwise(0)))
-        aggs.append(expr.alias(f"_r{i}"))
-    per_value = groups.groupBy(by).agg(*aggs)
-    failed = {r.name: F.col(f"_r{i}") for i, r in enumerate(rules)}
-    exploded = per_value.select(by, F.inline(F.array(*_rule_structs(rules, F.col("_checked"), failed))))
+    cols = [c for c in (key_columns or df.columns) if c != by]
+    per_value = df.groupBy(by).agg(*_rule_sums(rules))
+    dups = surplus_copies(df, cols, by)
+    joined = per_value.join(dups, per_value[by].eqNullSafe(dups[by]), "left").select(
+        per_value["*"], dups["_dups"])
+    exploded = joined.select(by, F.inline(F.array(*_rule_structs(rules, F.col("_checked"),
+                                                                 _failed_columns(rules)))))
     return exploded.select(
         by, "rule_name", "rows_checked", "rows_failed",
         _status(F.col("severity"), F.col("rows_failed")).alias("status"))

@@ -131,3 +131,15 @@ def test_foreign_keys_and_constraints(spark):
     assert cc == {"products.stock_code unique": 0, "customers.customer_id unique": 1,
                   "invoices.invoice_no unique": 1, "products.is_product not null": 0,
                   "invoice_items.quantity positive": 2, "invoice_items.unit_price positive": 0}
+
+
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_duplicates_are_exact_with_and_without_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(quality, "BROADCAST_CANDIDATES", limit)
+    rows = clean_rows(spark, line(), line(stock_code="10002"), line(stock_code="10003", customer_id=None))
+    doubled = rows.unionByName(rows.filter("stock_code <> '10003'")).unionByName(rows.filter("stock_code = '10001'"))
+    assert failures(doubled)["no_duplicate_rows"] == 3
+    typed = doubled.withColumn("month", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+    by = {r.rule_name: r.rows_failed for r in
+          quality.quality_report_by(typed, "month", key_columns=quality.SALES_KEY).collect()}
+    assert by["no_duplicate_rows"] == 3
