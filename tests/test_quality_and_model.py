@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.operators import clean, integrity, model, quality
 from tests.builders import feed, line
@@ -49,7 +50,6 @@ def test_null_price_fails_only_the_required_rule(spark):
 
 
 def test_line_total_tolerance_is_one_cent(spark):
-    from pyspark.sql import functions as F
     rows = clean_rows(spark, line())
     off1 = rows.withColumn("line_total", F.col("line_total") + F.lit(0.01).cast("decimal(18,2)"))
     off2 = rows.withColumn("line_total", F.col("line_total") + F.lit(0.02).cast("decimal(18,2)"))
@@ -139,7 +139,7 @@ def test_duplicates_are_exact_with_and_without_broadcast(spark, monkeypatch, lim
     rows = clean_rows(spark, line(), line(stock_code="10002"), line(stock_code="10003", customer_id=None))
     doubled = rows.unionByName(rows.filter("stock_code <> '10003'")).unionByName(rows.filter("stock_code = '10001'"))
     assert failures(doubled)["no_duplicate_rows"] == 3
-    typed = doubled.withColumn("month", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+    typed = doubled.withColumn("month", F.lit(None).cast("string"))
     by = {r.rule_name: r.rows_failed for r in
           quality.quality_report_by(typed, "month", key_columns=quality.SALES_KEY).collect()}
     assert by["no_duplicate_rows"] == 3
