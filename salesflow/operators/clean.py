@@ -30,6 +30,7 @@ from salesflow.functions import (
     strip_whitespace,
 )
 from salesflow.operators import reference_sql as _sql
+from salesflow.operators.quality import duplicate_groups_of
 from salesflow.schemas import DELIVERY_COLUMNS, FEED_COLUMNS, PRICE
 
 TEXT_WITH_NA = ("invoice_no", "stock_code", "description", "invoice_date", "country")
@@ -191,8 +192,13 @@ def post_clean_audit(clean: DataFrame, rejected_lines: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(typed: DataFrame) -> DataFrame:
-    """Lines delivered more than once after typing, with copies and distinct export files."""
-    return count_copies(typed, with_files=True).filter(F.col("copies") > 1)
+    """Lines delivered more than once after typing, with copies and distinct export files.
+
+    Candidates are found by hashing (see ``quality.duplicate_groups_of``), so only lines
+    that may have copies are shuffled whole."""
+    groups = duplicate_groups_of(typed, FEED_COLUMNS, distinct_of=("source_file",))
+    return groups.select(*FEED_COLUMNS, F.col("_n").alias("copies"),
+                         F.col("_distinct_source_file").alias("files"))
 
 
 def recleaned_route_counts(clean: DataFrame, rules: Sequence[RejectRule] = REJECT_RULES) -> DataFrame:

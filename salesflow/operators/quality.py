@@ -134,7 +134,8 @@ def _finish(report: DataFrame) -> DataFrame:
 BROADCAST_CANDIDATES = 2_000_000
 
 
-def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
+def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None,
+                        distinct_of: Sequence[str] = ()) -> DataFrame:
     """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
     their size ``_n`` (and ``by`` when given), exact.
 
@@ -143,10 +144,11 @@ def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = Non
     than once can equal another row; those candidates are checkpointed, counted, and
     broadcast back to the rows when there are at most ``BROADCAST_CANDIDATES`` of them
     (otherwise joined with a shuffle), and grouped exactly on ``cols``. Runs one small job
-    to size the candidates."""
+    to size the candidates. Each column of ``distinct_of`` adds its number of distinct
+    values within the group."""
     keys = [by] if by else []
     hashes = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second seed"), *cols).alias("_h2")]
-    hashed = df.select(*keys, *cols, *hashes)
+    hashed = df.select(*keys, *cols, *distinct_of, *hashes)
     candidates = (hashed.groupBy(*keys, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                   .filter("_n > 1").select(*keys, "_h1", "_h2"))
     shared_work_dir(df.sparkSession)  # the checkpoint needs the shared folder
@@ -156,7 +158,9 @@ def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = Non
     if by:
         cond = cond & hashed[by].eqNullSafe(side[by])  # a NULL group is a group too
     rows = hashed.join(side, cond, "left_semi")
-    return rows.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return rows.groupBy(*keys, *cols).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_distinct(c).alias(f"_distinct_{c}") for c in distinct_of]
+    ).filter("_n > 1")
 
 
 def surplus_copies(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
