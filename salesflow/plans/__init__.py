@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.config import DEFAULT
 from salesflow.plans import merge, refresh, stages
 from salesflow.schemas import QUALITY_REPORT, REJECTED_LINES, SALES_LINES, WAREHOUSE
+from salesflow.sources.csv import read_csv
 from salesflow.sources.snapshots import SnapshotStore, new_version
 from salesflow.sources.tables import read_feed, read_table, table_path
 
 __all__ = [
-    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "end_to_end_refresh", "load_warehouse",
+    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "end_to_end_refresh",
+    "export_stage_csv", "load_warehouse",
     "merge", "merge_feed_into_warehouse", "refresh", "rejected_lines", "resume_interrupted_refresh",
-    "run_reports", "stages", "validate_clean_sales",
+    "run_reports", "run_sql_reports", "stages", "validate_clean_sales",
 ]
 
 
@@ -133,3 +135,27 @@ def merge_feed_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = {name: target.write(name, df, version) for name, df in merged.items()}
     target.commit(version, "merge", key, paths)
     return target.read("invoices", WAREHOUSE["wh_invoices"])
+
+
+def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report stage written in SQL: run the shipped report SQL files over the stored
+    ``wh_*`` tables (as views ``invoices``, ``invoice_items``, ``cancellation_items``,
+    ``products``, ``customers``) and save one CSV file each; returns (report, rows)."""
+    key = stages.input_key(spark, [table_path(data_dir, t) for t in WAREHOUSE], DEFAULT)
+    store = stages.default_store(spark, "sql-reports", key)
+    tables = {
+        "invoices": read_table(spark, data_dir, "wh_invoices"),
+        "invoice_items": read_table(spark, data_dir, "wh_invoice_lines"),
+        "cancellation_items": read_table(spark, data_dir, "wh_cancel_lines"),
+        "products": read_table(spark, data_dir, "wh_products"),
+        "customers": read_table(spark, data_dir, "wh_customers"),
+    }
+    return stages.run_sql_reports(spark, store, new_version(), key, tables, stages.report_sql_files())
+
+
+def export_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand off the clean stage's three datasets as CSV files and return the clean sales
+    read back from CSV with their declared schema (equal to the clean sales dataset)."""
+    store, key = _ensure_clean(spark, data_dir)
+    paths = stages.export_stage_csv(store, new_version(), key)
+    return read_csv(spark, paths["sales_clean_csv"], SALES_LINES)

@@ -323,3 +323,11 @@ def run_sql_reports(spark: SparkSession, store: SnapshotStore, version: str, key
     counts = [(stem, spark.read.options(header="true").csv(paths[stem]).count()) for stem in built]
     store.commit(version, "sql_reports", key, paths, rows=len(counts))
     return spark.createDataFrame(counts, REPORT_ROWS)
+
+
+# Report queries shipped as Spark SQL files, run by :func:`run_sql_reports`.
+REPORT_SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "report_sql")
+
+
+def report_sql_files(folder: str = REPORT_SQL_DIR) -> list[str]:
+    return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".sql"))
