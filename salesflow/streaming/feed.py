@@ -71,20 +71,48 @@ def _within(col: str, values: list) -> Column:
     return cond
 
 
+COMPACTION = "compaction"
+
+
 class FeedBatchWriter:
-    """``foreachBatch`` handler that keeps the streamed outputs under ``root``."""
+    """``foreachBatch`` handler that keeps the streamed outputs under ``root``.
+
+    Every ``compact_every`` batches the per-batch versions of each table are rewritten as
+    one version and published by a compaction record, so the number of folders a batch
+    has to list stays bounded however long the stream runs."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT,
-                 monthly: bool = False, file_quality: bool = False):
+                 monthly: bool = False, file_quality: bool = False, compact_every: int = 50):
         self.spark = spark
         self.store = SnapshotStore(spark, root)
         self.settings = settings
         self.monthly = monthly
         self.file_quality = file_quality
+        self.compact_every = compact_every
 
     # -- state written by committed batches
     def _committed(self, table: str) -> list[str]:
-        return [c.tables[table] for c in self.store.commits() if c.stage == BATCH and table in c.tables]
+        """Paths holding ``table``: the latest compacted version and every batch version
+        published after it, in commit order."""
+        paths: list[str] = []
+        for c in self.store.commits():
+            if table not in c.tables:
+                continue
+            if c.stage == COMPACTION:
+                paths = [c.tables[table]]
+            elif c.stage == BATCH:
+                paths.append(c.tables[table])
+        return paths
+
+    def _compact(self) -> None:
+        version = new_version()
+        tables = {}
+        for table, (schema, partitions) in STATE_TABLES.items():
+            current = self._read(table, schema)
+            if current is not None:
+                tables[table] = self.store.write(table, current, version, partition_by=partitions)
+        last = max(int(c.input_key) for c in self.store.commits() if c.stage == BATCH)
+        self.store.commit(version, COMPACTION, str(last), tables)
 
     def _read(self, table: str, schema: T.StructType, extra: list[str] = ()) -> DataFrame | None:
         """Union of the committed versions of ``table`` (plus ``extra`` paths), read as one
@@ -114,6 +142,8 @@ class FeedBatchWriter:
         if self.file_quality:
             tables.update(self._update_files(typed, version))
         self.store.commit(version, BATCH, str(batch_id), tables)
+        if len(self._committed("lines")) > self.compact_every:
+            self._compact()
 
     def _append_lines(self, typed: DataFrame, version: str) -> dict[str, str]:
         per_line = clean.with_derived(clean.count_copies(typed)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -208,6 +238,16 @@ class FeedBatchWriter:
         return latest.select("source_file", "rule_name", "r.rows_checked", "r.rows_failed", "r.status")
 
 
+# Tables the stream keeps: schema and partition columns.
+STATE_TABLES = {
+    "lines": (STORED_LINES, ("route", "invoice_month")),
+    "counts": (ROUTE_TOTALS, ()),
+    "months": (MONTH_STATE, ()),
+    "file_rows": (FILE_ROWS, ("source_file",)),
+    "file_quality": (FILE_QUALITY, ()),
+}
+
+
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a file stream with its declared schema, oldest files first."""
     reader = spark.readStream.schema(RAW_FEED)
@@ -218,10 +258,11 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def run_feed_stream(spark: SparkSession, source_path: str, root: str, settings: Settings = DEFAULT,
                     monthly: bool = False, file_quality: bool = False,
-                    max_files_per_trigger: int | None = None) -> FeedBatchWriter:
+                    max_files_per_trigger: int | None = None, compact_every: int = 50) -> FeedBatchWriter:
     """Process everything available at ``source_path`` and stop; restartable from the
     checkpoint under ``root``. Returns the writer, whose views give the results."""
-    writer = FeedBatchWriter(spark, root, settings, monthly=monthly, file_quality=file_quality)
+    writer = FeedBatchWriter(spark, root, settings, monthly=monthly, file_quality=file_quality,
+                             compact_every=compact_every)
     query = (feed_stream(spark, source_path, max_files_per_trigger).writeStream
              .foreachBatch(writer)
              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow.operators import clean, quality
@@ -53,11 +54,13 @@ def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-def test_stream_equals_batch_cleaning(spark):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_stream_equals_batch_cleaning(spark, compact_every):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
     for i in range(3):
         land(landing, i)
-    writer = run_feed_stream(spark, landing, state, monthly=True, file_quality=True, max_files_per_trigger=1)
+    writer = run_feed_stream(spark, landing, state, monthly=True, file_quality=True, max_files_per_trigger=1,
+                             compact_every=compact_every)
     typed, routed = batch_views(spark, landing)
     assert as_set(writer.route_counts()) == as_set(clean.route_counts(typed, routed))
     assert as_set(writer.dataset("clean")) == as_set(clean.clean_sales(routed))
@@ -65,6 +68,7 @@ def test_stream_equals_batch_cleaning(spark):
     assert as_set(writer.dataset("rejected")) == as_set(clean.rejected(routed))
     batches = [c for c in writer.store.commits() if c.stage == "batch"]
     assert len(batches) == 3
+    assert len(writer._committed("lines")) == (3 if compact_every == 50 else 1)
 
     sales = clean.clean_sales(routed).filter(F.col("invoice_month").isNotNull())
     expected_months = sales.groupBy(F.col("invoice_month").alias("month")).agg(
