@@ -169,9 +169,13 @@ def run_validate(spark: SparkSession, store: SnapshotStore, version: str, key: s
 
 # -------------------------------------------------------------------------- load
 
-def _load_checks(spark: SparkSession, sales: DataFrame, cancels: DataFrame,
+def _load_checks(spark: SparkSession, sales: DataFrame, cancels: DataFrame, summary: DataFrame,
                  stored: dict[str, DataFrame]) -> DataFrame:
-    """Stored row counts and control total against their sources, computed in one job."""
+    """Stored row counts and control total against their sources, computed in one job.
+
+    Invoice and customer counts come from the per-invoice summary (one row per invoice,
+    and, once the pre-checks passed, at most one customer each), so only the stock-code
+    count needs a distinct aggregate over the lines."""
     dec = T.DecimalType(38, 2)
 
     def tagged(df: DataFrame, side: str, **values) -> DataFrame:
@@ -184,11 +188,13 @@ def _load_checks(spark: SparkSession, sales: DataFrame, cancels: DataFrame,
     parts.append(tagged(stored["invoice_items"], "actual", **{"sum of line_total": total}))
     parts.append(tagged(sales, "expected", **{
         "invoice_items rows": F.count(F.lit(1)),
-        "customers rows": F.count_distinct("customer_id"),
         "products rows": F.count_distinct("stock_code"),
-        "invoices rows": F.count_distinct("invoice_no"),
         "sum of line_total": total,
     }))
+    parts.append(tagged(summary, "expected", **{
+        "invoices rows": F.count(F.lit(1)),
+        "customers rows": F.count_distinct("customer_id"),
+    }))
     parts.append(tagged(cancels, "expected", **{"cancellation_items rows": F.count(F.lit(1))}))
     stacked = parts[0]
     for p in parts[1:]:
@@ -235,7 +241,7 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
     paths.update(concurrently({name: (lambda name=name: store.write(name, built[name], version))
                                for name in ("invoice_items", "cancellation_items")}))
     stored = {name: store.read(name, WAREHOUSE_TABLES[name], paths[name]) for name in WAREHOUSE_TABLES}
-    check_rows = _load_checks(spark, sales, cancels, stored).collect()
+    check_rows = _load_checks(spark, sales, cancels, summary, stored).collect()
     if not all(r["ok"] for r in check_rows):
         raise StageCheckError("stored tables do not match their sources: "
                               + ", ".join(r["check"] for r in check_rows if not r["ok"]))
