@@ -7,6 +7,7 @@ cost one scan, not twelve. Rules are independent: one row may fail several.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -141,18 +142,22 @@ def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = Non
 
     Rows are first grouped by two independent 64-bit hashes of ``cols``, so only 16 bytes
     per row cross the shuffle instead of whole rows. Only rows whose hash pair occurs more
-    than once can equal another row; those candidates are checkpointed, counted, and
+    than once can equal another row; those candidates are written, counted, and
     broadcast back to the rows when there are at most ``BROADCAST_CANDIDATES`` of them
-    (otherwise joined with a shuffle), and grouped exactly on ``cols``. Runs one small job
-    to size the candidates. Each column of ``distinct_of`` adds its number of distinct
+    (otherwise joined with a shuffle), and grouped exactly on ``cols``. Writes the
+    candidates once (one job over the rows) and sizes them from what was written. Each column of ``distinct_of`` adds its number of distinct
     values within the group."""
     keys = [by] if by else []
     hashes = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second seed"), *cols).alias("_h2")]
     hashed = df.select(*keys, *cols, *distinct_of, *hashes)
     candidates = (hashed.groupBy(*keys, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                   .filter("_n > 1").select(*keys, "_h1", "_h2"))
-    shared_work_dir(df.sparkSession)  # the checkpoint needs the shared folder
-    candidates = candidates.checkpoint()
+    # Written once to the shared folder: counting and joining then read the small result
+    # instead of recomputing the hash aggregation over all rows.
+    spark = df.sparkSession
+    folder = f"{shared_work_dir(spark)}/duplicate-candidates-{uuid.uuid4().hex}"
+    candidates.write.parquet(folder)
+    candidates = spark.read.schema(candidates.schema).parquet(folder)
     side = F.broadcast(candidates) if candidates.count() <= BROADCAST_CANDIDATES else candidates
     cond = (hashed["_h1"] == side["_h1"]) & (hashed["_h2"] == side["_h2"])
     if by:
