@@ -48,38 +48,47 @@ def _rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and the Spark type of each of the eight feed columns, as read."""
     return profile.profile_shape(read_raw_feed(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and share of each feed column, after NA tokens became NULL."""
     return profile.profile_nulls(read_raw_feed(spark, data_dir))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus identical rows in the feed as read, before any trimming."""
     return profile.profile_duplicates(_spread_raw(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean of quantity and unit price over non-NULL values."""
     return profile.profile_numeric(read_raw_feed(spark, data_dir))
 
 
 def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with negative quantity, non-positive price, or an invoice number starting with C."""
     return profile.profile_anomalies(read_raw_feed(spark, data_dir))
 
 
 def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest parsed invoice date of the feed."""
     return profile.profile_date_range(typed_feed(spark, data_dir))
 
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct customers, stock codes and countries of the feed as read."""
     return profile.profile_cardinality(_spread_raw(spark, data_dir))
 
 
 def approx_profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the distinct customers, stock codes and countries."""
     return profile.approx_profile_cardinality(read_raw_feed(spark, data_dir))
 
 
 def profile_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile of the feed in one (metric, column_name, value) table."""
     raw = _spread_raw(spark, data_dir)
     return profile.profile_raw_feed(raw, clean.type_feed(raw))
 
@@ -87,22 +96,27 @@ def profile_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning (lazy views)
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines delivered more than once after typing, with copies and export files."""
     return clean.duplicate_groups(typed_feed(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per reason, most frequent first."""
     return clean.reject_reason_counts(_rejected(spark, data_dir))
 
 
 def post_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad quantities or prices left in clean sales, and negative quantities among rejects."""
     return clean.post_clean_audit(_clean(spark, data_dir), _rejected(spark, data_dir))
 
 
 def reclean_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route counts of cleaning the clean sales again; nothing may be removed or rejected."""
     return clean.recleaned_route_counts(_clean(spark, data_dir))
 
 
 def late_arrivals_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: landing time, lines, and lines that arrived late."""
     return arrivals.late_arrivals_by_file(typed_feed(spark, data_dir))
 
 
@@ -136,6 +150,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed, warned and failed rules of the clean-sales report, and the gate verdict."""
     return quality.gate_summary(quality_report(spark, data_dir))
 
 
@@ -144,11 +159,13 @@ def _typed_with_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve rules over the typed feed before deduplication and routing."""
     typed = _typed_with_derived(spark, data_dir)
     return quality.quality_report(typed, key_columns=quality.SALES_KEY)
 
 
 def dq_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule failures per export file over the typed feed."""
     typed = _typed_with_derived(spark, data_dir)
     return quality.quality_report_by(typed, "source_file", key_columns=quality.SALES_KEY)
 
@@ -161,56 +178,68 @@ def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- modelling (lazy views)
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table: distinct known customers with a clean sale."""
     return model.build_customers(_clean(spark, data_dir))
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product table: one row per stock code with its most frequent description and flag."""
     return model.build_products(_clean(spark, data_dir))
 
 
 def build_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice headers: earliest line time, customer and country per clean invoice."""
     return model.build_invoices(_clean(spark, data_dir))
 
 
 def build_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice items: every clean line projected to the item columns."""
     return model.build_invoice_items(_clean(spark, data_dir))
 
 
 def build_cancellation_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation items: every cancellation line with its own date and customer."""
     return model.build_cancellation_items(_cancellations(spark, data_dir))
 
 
 def product_description_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions and how the stored one is chosen."""
     return model.product_description_ties(_clean(spark, data_dir))
 
 
 def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean invoices whose lines carry several customers or countries."""
     return integrity.invoice_conflicts(_clean(spark, data_dir))
 
 
 def invoice_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines carry different times, and the largest spread."""
     return integrity.invoice_time_gaps(_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- stored warehouse
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan references in the stored warehouse tables."""
     inv, items, cust, prod = read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines",
                                          "wh_customers", "wh_products")
     return integrity.foreign_key_check(inv, items, cust, prod)
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the warehouse's unique keys, flag and positivity constraints."""
     prod, cust, inv, items = read_tables(spark, data_dir, "wh_products", "wh_customers",
                                          "wh_invoices", "wh_invoice_lines")
     return integrity.constraint_check(prod, cust, inv, items)
 
 
 def product_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored products per product flag."""
     return integrity.product_split(read_table(spark, data_dir, "wh_products"))
 
 
 def redelivered_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed invoices already stored, and whether their lines changed."""
     inv, items = read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines")
     return integrity.redelivered_invoices(_clean(spark, data_dir), inv, items)
 
@@ -220,64 +249,78 @@ def _sales(spark: SparkSession, data_dir: str):
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue, invoices and average order value per month."""
     return reports.revenue_by_month(*_sales(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten real products by gross revenue."""
     items, prod = read_tables(spark, data_dir, "wh_invoice_lines", "wh_products")
     return reports.top_products(items, prod)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten known customers by gross revenue."""
     return reports.top_customers(*_sales(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, known customers and share of all revenue per country."""
     return reports.revenue_by_country(*_sales(spark, data_dir))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of cancellation documents among all documents."""
     inv, canc = read_tables(spark, data_dir, "wh_invoices", "wh_cancel_lines")
     return reports.cancellation_rate(inv, canc)
 
 
 def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales, cancellations and net revenue per month."""
     return reports.net_revenue_by_month(*read_tables(spark, data_dir, "wh_invoices",
                                                      "wh_invoice_lines", "wh_cancel_lines"))
 
 
 def top_products_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten real products by sales plus signed cancellations."""
     return reports.top_products_net(*read_tables(spark, data_dir, "wh_invoice_lines",
                                                  "wh_cancel_lines", "wh_products"))
 
 
 def non_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored codes classified as fees, postage or vouchers."""
     return reports.non_product_codes(read_table(spark, data_dir, "wh_products"))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly dashboard row with revenue, invoices and cancellation rate."""
     return reports.monthly_kpis(*read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines",
                                              "wh_cancel_lines"))
 
 
 def country_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue, invoices and known customers per country and month."""
     return reports.country_month_revenue(*_sales(spark, data_dir))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known customer: gross, cancelled, net, orders and first and last order."""
     return reports.customer_value_summary(*read_tables(spark, data_dir, "wh_invoices",
                                                        "wh_invoice_lines", "wh_cancel_lines"))
 
 
 def unmatched_cancellation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled stock codes missing from the product table."""
     canc, prod = read_tables(spark, data_dir, "wh_cancel_lines", "wh_products")
     return reports.unmatched_cancellation_codes(canc, prod)
 
 
 def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per real product: units sold, units cancelled and the cancelled share."""
     return reports.product_cancellation_rates(*read_tables(spark, data_dir, "wh_invoice_lines",
                                                            "wh_cancel_lines", "wh_products"))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers by first-order month, with activity in later months."""
     return reports.customer_cohorts(*_sales(spark, data_dir))
