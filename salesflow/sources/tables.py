@@ -21,21 +21,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, n) for n in names)
 
 
-# Columns whose hash spreads feed lines evenly: an invoice's lines differ in stock code.
-SPREAD_KEYS = ("invoice_no", "stock_code", "quantity")
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
 
     A feed delivered as a few large files with one row group each is read by a few tasks, so
     typing and partial aggregation would run on a few cores. Spreading costs one shuffle of
     a small input; a large input already has at least as many partitions as slots and is
-    returned unchanged."""
+    returned unchanged. Rows are dealt round-robin (which Spark makes repeatable on retry),
+    so even a line repeated in a third of all rows is split evenly over the slots."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *SPREAD_KEYS)
+    return df.repartition(slots)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
