@@ -82,3 +82,21 @@ def test_shipped_report_sql_equals_the_dataframe_reports(spark, sf01):
         with open(path) as handle:
             from_sql = spark.sql(handle.read())
         assert [tuple(r) for r in from_sql.collect()] == [tuple(r) for r in built[stem].collect()], stem
+
+
+def test_local_time_in_a_daylight_saving_gap_survives_any_session_zone(spark):
+    # 01:30 on 2024-03-31 does not exist in London (clocks jump from 01:00 to 02:00); the
+    # date is local and must come back unchanged.
+    rows = [line(invoice_date="2024-03-31 01:30:00")]
+    folder = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", rows)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+        stages.run_clean(spark, read_feed(spark, folder), store, new_version(), "k")
+        paths = stages.export_stage_csv(store, new_version(), "k")
+        back = read_csv(spark, paths["sales_clean_csv"], SALES_LINES).collect()[0]
+        assert str(back.invoice_date) == "2024-03-31 01:30:00"
+        assert back.invoice_month == "2024-03"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
