@@ -9,8 +9,10 @@ shared work folder, keyed by a fingerprint of the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
+from salesflow.operators import quality
 from salesflow.plans import merge, refresh, stages
 from salesflow.schemas import QUALITY_REPORT, REJECTED_LINES, SALES_LINES, WAREHOUSE
 from salesflow.sources.csv import read_csv
@@ -81,7 +83,8 @@ def validate_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raises when an error rule fails."""
     store, key = _ensure_clean(spark, data_dir)
     stages.run_validate(spark, store, new_version(), key)
-    return store.read("quality_report", QUALITY_REPORT)
+    order = F.array(*[F.lit(r.name) for r in quality.default_rules()])
+    return store.read("quality_report", QUALITY_REPORT).orderBy(F.array_position(order, F.col("rule_name")))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
