@@ -411,3 +411,13 @@ SELECT f.cohort, a.month,
        {_sql.money('sum(a.line_total)')} AS revenue
 FROM activity a JOIN first f ON f.customer_id = a.customer_id
 GROUP BY f.cohort, a.month"""
+
+# Data rows of each saved report, in report order (for the report stage).
+_REPORT_SQL = (
+    ("revenue_by_month", REVENUE_BY_MONTH_SQL), ("top_products", TOP_PRODUCTS_SQL),
+    ("top_customers", TOP_CUSTOMERS_SQL), ("revenue_by_country", REVENUE_BY_COUNTRY_SQL),
+    ("cancellation_rate", CANCELLATION_RATE_SQL), ("net_revenue_by_month", NET_REVENUE_BY_MONTH_SQL),
+    ("top_products_net", TOP_PRODUCTS_NET_SQL), ("non_product_codes", NON_PRODUCT_CODES_SQL),
+)
+REPORT_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}) AS r) AS rows" for name, sql in _REPORT_SQL)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from salesflow import __version__
 from salesflow.config import DEFAULT, Settings
 from salesflow.operators import clean, integrity, model, quality, reports
+from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import (
     CANCELLATION_ITEMS,
     CUSTOMERS,
@@ -315,13 +317,16 @@ def run_sql_reports(spark: SparkSession, store: SnapshotStore, version: str, key
 
     ``tables`` are registered as temporary views under their names (for example
     ``invoices``, ``invoice_items``, ``cancellation_items``, ``products``); each file runs in
-    name order and its result is written under the file's stem. Returns (report, rows)."""
+    name order and its result is written under the file's stem, less any leading number.
+    Returns (report, rows)."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     built = {}
     for path in sorted(sql_files, key=os.path.basename):
+        # A leading number only orders the files: '01_revenue_by_month.sql' is 'revenue_by_month'.
+        stem = re.sub(r"^[0-9]+_", "", os.path.splitext(os.path.basename(path))[0])
         with open(path, encoding="utf-8") as handle:
-            built[os.path.splitext(os.path.basename(path))[0]] = spark.sql(handle.read())
+            built[stem] = spark.sql(handle.read())
     paths = concurrently({
         stem: (lambda stem=stem, df=df: store.write(f"sql_reports/{stem}.csv", as_report_csv(df), version,
                                                     fmt="csv", **CSV_OPTIONS))
@@ -337,3 +342,16 @@ REPORT_SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "repor
 
 def report_sql_files(folder: str = REPORT_SQL_DIR) -> list[str]:
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".sql"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests: the load checks on data
+# whose checks pass (actual equals expected).
+LOAD_CHECKS_SQL = f"""{_sql.WITH_CLEAN},
+expected AS (
+  SELECT 'invoice_items rows' AS "check", CAST(count(*) AS DECIMAL(38,2)) AS v FROM clean
+  UNION ALL SELECT 'cancellation_items rows', CAST(count(*) AS DECIMAL(38,2)) FROM cancels
+  UNION ALL SELECT 'customers rows', CAST(count(DISTINCT customer_id) AS DECIMAL(38,2)) FROM clean
+  UNION ALL SELECT 'products rows', CAST(count(DISTINCT stock_code) AS DECIMAL(38,2)) FROM clean
+  UNION ALL SELECT 'invoices rows', CAST(count(DISTINCT invoice_no) AS DECIMAL(38,2)) FROM clean
+  UNION ALL SELECT 'sum of line_total', CAST(round(coalesce(sum(line_total), 0), 2) AS DECIMAL(38,2)) FROM clean)
+SELECT "check", v AS actual, v AS expected, true AS ok FROM expected"""

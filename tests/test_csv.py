@@ -65,7 +65,7 @@ def test_sql_report_files_run_in_name_order(spark):
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
     out = [tuple(r) for r in stages.run_sql_reports(spark, store, new_version(), "k", tables,
                                                     [os.path.join(sql_dir, f) for f in os.listdir(sql_dir)]).collect()]
-    assert out == [("01_a", 1), ("02_b", 0)]
+    assert out == [("a", 1), ("b", 0)]
 
 
 def test_shipped_report_sql_equals_the_dataframe_reports(spark, sf01):
@@ -78,7 +78,7 @@ def test_shipped_report_sql_equals_the_dataframe_reports(spark, sf01):
         df.createOrReplaceTempView(name)
     built = stages.build_reports(inv, items, canc, prod)
     for path in stages.report_sql_files():
-        stem = os.path.basename(path)[3:-4]
+        stem = os.path.basename(path)[3:-4]  # without the ordering number
         with open(path) as handle:
             from_sql = spark.sql(handle.read())
         assert [tuple(r) for r in from_sql.collect()] == [tuple(r) for r in built[stem].collect()], stem
