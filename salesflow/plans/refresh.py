@@ -10,6 +10,7 @@ unpublished version folders and are never read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,25 +48,46 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
     results: list[tuple[str, str, int | None]] = []
     failed = False
     reusable = reuse
-    for stage in STAGES:
-        if failed:
-            results.append((stage, SKIPPED, None))
-            continue
-        done = store.last_commit(stage, key) if reusable else None
-        if done is not None:
-            results.append((stage, OK, done.rows))
-            continue
-        reusable = False  # later stages depend on this one's fresh outputs
-        if before_stage is not None:
-            before_stage(stage)
-        try:
-            rows = _run_stage(spark, stage, raw, store, version, key, settings)
-            results.append((stage, OK, rows))
-        except Exception as error:  # a stage failure is reported, not propagated
-            if isinstance(error, KeyboardInterrupt):
-                raise
-            failed = True
-            results.append((stage, FAILED, None))
+    pending_load: Future | None = None
+    with ThreadPoolExecutor(max_workers=1) as background:
+        for stage in STAGES:
+            if failed:
+                results.append((stage, SKIPPED, None))
+                continue
+            done = store.last_commit(stage, key) if reusable else None
+            if done is not None:
+                results.append((stage, OK, done.rows))
+                continue
+            reusable = False  # later stages depend on this one's fresh outputs
+            if stage == "load" and pending_load is not None:
+                # Written while the quality gate was evaluated; published only now that the
+                # gate has passed.
+                try:
+                    prepared = pending_load.result()
+                    stages.publish_load(store, version, key, prepared)
+                    results.append((stage, OK, prepared.item_rows))
+                except Exception:
+                    failed = True
+                    results.append((stage, FAILED, None))
+                continue
+            if before_stage is not None:
+                before_stage(stage)
+            if stage == "validate":
+                # The load only writes unpublished versions, so it can run alongside the
+                # validation; nothing of it becomes visible unless the gate passes.
+                if before_stage is not None:
+                    before_stage("load")
+                pending_load = background.submit(stages.prepare_load, spark, store, version, settings)
+            try:
+                rows = _run_stage(spark, stage, raw, store, version, key, settings)
+                results.append((stage, OK, rows))
+            except Exception as error:  # a stage failure is reported, not propagated
+                if isinstance(error, KeyboardInterrupt):
+                    raise
+                failed = True
+                results.append((stage, FAILED, None))
+        if pending_load is not None:
+            pending_load.exception()  # wait for it; a load after a failed gate is discarded
     return spark.createDataFrame(results, STAGE_STATUS)
 
 

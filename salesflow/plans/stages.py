@@ -213,6 +213,26 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
              settings: Settings = DEFAULT) -> DataFrame:
     """Pre-check invoices, build and store the five warehouse tables, verify the stored
     tables, and publish all five together. Returns the verification rows."""
+    return publish_load(store, version, key, prepare_load(spark, store, version, settings))
+
+
+@dataclass(frozen=True)
+class PreparedLoad:
+    """Written and verified warehouse tables that nobody sees until they are published."""
+
+    tables: dict[str, str]
+    item_rows: int
+
+
+def publish_load(store: SnapshotStore, version: str, key: str, prepared: PreparedLoad) -> DataFrame:
+    store.commit(version, "load", key, prepared.tables, rows=prepared.item_rows)
+    return store.read("load_checks", LOAD_CHECKS, prepared.tables["load_checks"])
+
+
+def prepare_load(spark: SparkSession, store: SnapshotStore, version: str,
+                 settings: Settings = DEFAULT) -> PreparedLoad:
+    """Everything of the load stage except publishing: pre-checks, the five tables written as
+    new versions, and their verification. Raises :class:`StageCheckError` on a failed check."""
     sales = store.read("sales_clean", SALES_LINES)
     cancels = store.read("cancellations", SALES_LINES)
     # One per-invoice aggregate feeds both pre-checks and the header table; it is written
@@ -253,9 +273,7 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
         raise StageCheckError("stored tables have orphan references")
     checks_path = store.write("load_checks", spark.createDataFrame(check_rows, LOAD_CHECKS).coalesce(1),
                               version)
-    store.commit(version, "load", key, {**paths, "load_checks": checks_path},
-                 rows=int(check_rows[0]["actual"]))
-    return store.read("load_checks", LOAD_CHECKS, checks_path)
+    return PreparedLoad({**paths, "load_checks": checks_path}, int(check_rows[0]["actual"]))
 
 
 # ------------------------------------------------------------------------ report
