@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import leaks, mix, personal, quality, simhash
+from salesflow.llm import language, leaks, main_text, mix, neighbours, personal, quality, simhash
 from salesflow.llm.shared import read
 
 
@@ -60,3 +60,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mix.mix_sources(read(spark, data_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth vector."""
+    return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by a language model that learns from six sevenths of them."""
+    docs = read(spark, data_dir, "documents")
+    scored = language.score_texts(docs, ~held_out("doc_id", 7, 2))
+    return scored.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

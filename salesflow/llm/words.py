@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
@@ -36,6 +38,7 @@ _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[_LOWER] | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
+_PIECE = 500_000
 
 
 def _powers_to(n: int) -> np.ndarray:
@@ -54,12 +57,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def is_word_byte(raw: np.ndarray) -> np.ndarray:
+    return _IS_WORD[raw]
+
+
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of ``data`` (A-Z lower-cased) and the byte it starts at.
 
     Array operations only: far faster than hashing words one by one, where the hash is free.
+    Long texts are read in pieces that end at white space, which bounds the memory.
     """
-    raw = np.frombuffer(data, np.uint8)
+    pieces, at = [], 0
+    while True:
+        end = len(data)
+        if end - at > _PIECE:
+            gap = re.compile(rb"[\x20\x09-\x0D]").search(data, at + _PIECE)
+            end = gap.start() if gap else end
+        hashes, starts = _hash_words(np.frombuffer(data, np.uint8, end - at, at) if end > at else np.empty(0, np.uint8))
+        pieces.append((hashes, starts + at))
+        if end == len(data):
+            return tuple(map(np.concatenate, zip(*pieces)))
+        at = end
+
+
+def _hash_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.r_[False, _IS_WORD[raw], False]
     turns = np.flatnonzero(inside[1:] != inside[:-1])
     starts, stops = turns[::2], turns[1::2]
