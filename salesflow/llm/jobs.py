@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, leaks, main_text, mix, neighbours, personal, quality, simhash
+from salesflow.llm import language, leaks, main_text, mix, neighbours, passages, personal, quality, simhash
 from salesflow.llm.shared import read
 
 
@@ -78,3 +78,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language.score_texts(docs, ~held_out("doc_id", 7, 2))
     return scored.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what stays."""
+    return passages.remove_repeated_passages(read(spark, data_dir, "documents")).drop("spans")
