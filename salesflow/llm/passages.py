@@ -29,7 +29,7 @@ from salesflow.llm.words import mixed
 
 WINDOW, GRAM = 50, 24
 _REACH = WINDOW - GRAM  # how far a window may start before its anchor
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 15  # small enough for the processor's cache
 _CHUNK_BYTES = 8 << 20
 _BUCKET_BYTES = 16 << 20
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
@@ -52,7 +52,7 @@ def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(data)
     gram = _times(by_size[16][:n], 8) + by_size[8][16:16 + n]
     window = _times(by_size[32][:n], 18) + _times(by_size[16][32:32 + n], 2) + by_size[2][48:48 + n]
-    return mixed(gram), mixed(window)
+    return mixed(gram), window
 
 
 class Chunk:
@@ -63,14 +63,16 @@ class Chunk:
         self.ids = frame["doc_id"].astype("Int64").fillna(_NO_ID).to_numpy(np.int64)
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.edges = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
-        parts = [(gram, around, at, doc) for _, _, gram, around, at, doc in self.segments()]
-        gram, around, at, doc = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2
+        parts = [anchors for _, _, anchors in self.segments()]
+        gram, around, at, doc, left, right = map(np.concatenate, zip(*parts)) if parts else (
+            np.empty(0, kind) for kind in (np.uint64,) * 2 + (np.int64,) * 4)
         self.at, first = np.unique(at, return_index=True)
         self.gram, self.around, self.id = gram[first], around[first], self.ids[doc[first]]
+        self.left, self.right = left[first], right[first]
 
-    def segments(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """For about a megabyte at a time: the starts of all windows and their anchors' positions;
-        and the hash, surroundings, position and document of each anchor."""
+    def segments(self) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
+        """For a short stretch at a time: the starts of all windows, their anchors' positions, and
+        the hash, surroundings, position, document and first and last window of each anchor."""
         total = len(self.data)
         for begin in range(0, total, _SEGMENT):
             low, high = max(0, begin - 2 * WINDOW), min(total, begin + _SEGMENT + 3 * WINDOW)
@@ -96,14 +98,16 @@ class Chunk:
             left, right = np.maximum(at - _REACH, start[at]), np.minimum(at, end[at] - WINDOW)
             around = mixed(window[left] * np.uint64(_STEP) + window[right] + ((at - left) * 64 + right - left).astype(np.uint64))
             self._window, self._low = window, low
-            yield starts + low, anchor + low, gram[at], around, at + low, doc[at]
+            yield starts + low, anchor + low, (gram[at], around, at + low, doc[at], left + low, right + low)
 
     def windows(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, hashes and document ids of the windows whose anchors are ``wanted``."""
         out = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
-        for starts, anchor, *_ in self.segments():
-            own = wanted[np.searchsorted(self.at, anchor)]
-            out.append((starts[own], self._window[starts[own] - self._low]))
+        marked = np.zeros(len(self.data), bool)
+        marked[self.at[wanted]] = True
+        for starts, anchor, _ in self.segments() if wanted.any() else ():
+            own = marked[anchor]
+            out.append((starts[own], mixed(self._window[starts[own] - self._low])))
         starts, hashes = map(np.concatenate, zip(*out))
         return starts, hashes, self.ids[np.searchsorted(self.edges, starts, "right") - 1]
 
@@ -145,8 +149,8 @@ class Talk:
                               b"" if values is None else values[group].tobytes()))
         return None
 
-    def removed(self) -> np.ndarray | None:
-        """Starts of all windows that a smaller document has, or None while answers are awaited."""
+    def removed(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Bounds of the windows that a smaller document has, or None while answers are awaited."""
         c = self.chunk
         keys, least, where = _least(c.gram, c.id)
         most = -_least(c.gram, -c.id)[1]
@@ -171,10 +175,8 @@ class Talk:
         copied = self._ask(2, 0, windows, first)
         if copied is None and len(starts):
             return None
-        gone = [c.windows(full)[0]]
-        if len(starts):
-            gone.append(starts[copied[window] | (first[window] < own)])
-        return np.sort(np.concatenate(gone))
+        gone = starts[copied[window] | (first[window] < own)] if len(starts) else starts
+        return np.r_[gone, c.left[full]], np.r_[gone, c.right[full]] + WINDOW
 
 
 def answer(group: pd.DataFrame) -> pd.DataFrame:
@@ -208,10 +210,10 @@ def _questions(frame: pd.DataFrame, answers: pd.DataFrame | None, buckets: int,
 
 def _results(frame: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
     talk = Talk(frame, answers, buckets)
-    gone, chunk = talk.removed(), talk.chunk
+    (begins, ends), chunk = talk.removed(), talk.chunk
     change = np.zeros(len(chunk.data) + 1, np.int32)
-    np.add.at(change, gone, 1)
-    np.add.at(change, gone + WINDOW, -1)
+    np.add.at(change, begins, 1)
+    np.add.at(change, ends, -1)
     drop = np.cumsum(change[:-1]) > 0
     rows = []
     for i, (a, b) in enumerate(zip(chunk.edges, chunk.edges[1:])):
