@@ -59,8 +59,11 @@ class Chunk:
     """Documents end to end, and the anchors of all their windows."""
 
     def __init__(self, frame: pd.DataFrame):
-        texts = [(t or "").encode("utf-8", "replace") for t in frame["text"]]
-        self.ids = frame["doc_id"].astype("Int64").fillna(_NO_ID).to_numpy(np.int64)
+        ids = frame["doc_id"].astype("Int64").fillna(_NO_ID).tolist()
+        # Rows come in another order each time they are read, and answers go by position.
+        rows = sorted(zip(ids, ((t or "") for t in frame["text"])))
+        texts = [t.encode("utf-8", "replace") for _, t in rows]
+        self.ids = np.array([i for i, _ in rows], np.int64)
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.edges = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
         parts = [anchors for _, _, anchors in self.segments()]
