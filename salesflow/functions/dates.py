@@ -12,10 +12,8 @@ ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _iso_shaped(text: Column) -> Column:
-    # 'yyyy-MM-dd HH:mm:ss' by position: no regular expression on the common path.
-    return ((F.length(text) == 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
-            & (F.substring(text, 11, 1) == " ") & (F.substring(text, 14, 1) == ":")
-            & (F.substring(text, 17, 1) == ":"))
+    # Every digit in its place; a character translation, not a regular expression.
+    return F.translate(text, "123456789", "000000000") == "0000-00-00 00:00:00"
 
 
 def parse_local_datetime(text: Column, formats: Iterable[tuple[str, str]], what: str) -> Column:
@@ -24,7 +22,7 @@ def parse_local_datetime(text: Column, formats: Iterable[tuple[str, str]], what:
     The value keeps its wall-clock time; no session time zone is applied. NULL stays NULL.
     Text that matches no shape, or matches a shape but is not a valid date-time, fails the
     job with an error naming the value, also when ANSI mode is off. The ISO layout is
-    recognised by character positions and parsed with a cast, Spark's fastest path.
+    recognised by its digits and separators and parsed with a cast, Spark's fastest path.
     """
     parsed = None
     for shape, pattern in formats:

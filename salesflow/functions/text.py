@@ -37,8 +37,9 @@ def null_if_token(col: Column, tokens: Iterable[str]) -> Column:
 
 
 def full_match(col: Column, pattern: str) -> Column:
-    """True when the whole value matches ``pattern``; NULL values give False, never NULL."""
-    return F.coalesce(col.rlike(pattern), F.lit(False))
+    """True when the whole value matches ``pattern``, a final line break included; NULL values
+    give False, never NULL."""
+    return F.coalesce(col.rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 
 
 def starts_with(col: Column, prefix: str) -> Column:

@@ -57,9 +57,9 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
                          percent(F.col("dups"), F.col("rows")).alias("duplicate_percent"))
 
 
-# Scale at which each numeric column is summed for its mean: quantities are whole numbers,
-# prices carry at most four decimals (the precision they are typed with).
-_MEAN_SCALE = {"quantity": 0, "unit_price": 4}
+# Decimals with which each numeric column is summed for its mean: quantities are whole numbers,
+# prices are taken as written, down to the eighteenth decimal.
+_MEAN_SCALE = {"quantity": 0, "unit_price": 18}
 
 
 def _exact_mean(c: str) -> Column:
@@ -197,7 +197,7 @@ SELECT 'quantity' AS column_name, CAST(min(quantity) AS DOUBLE) AS min, CAST(max
   CAST(sum(CAST(quantity AS DECIMAL(38,0))) AS DOUBLE) / count(quantity) AS mean FROM raw
 UNION ALL
 SELECT 'unit_price', min(unit_price), max(unit_price),
-  CAST(sum(CAST(unit_price AS DECIMAL(38,4))) AS DOUBLE) / count(unit_price) FROM raw"""
+  CAST(sum(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(unit_price) FROM raw"""
 
 PROFILE_ANOMALIES_SQL = f"""WITH {_sql.RAW_CTE}
 SELECT 'negative_quantity' AS metric, count_if(quantity < 0) AS rows FROM raw
@@ -229,7 +229,7 @@ UNION ALL SELECT 'max', 'quantity', CAST(max(quantity) AS DOUBLE) FROM raw
 UNION ALL SELECT 'mean', 'quantity', CAST(sum(CAST(quantity AS DECIMAL(38,0))) AS DOUBLE) / count(quantity) FROM raw
 UNION ALL SELECT 'min', 'unit_price', min(unit_price) FROM raw
 UNION ALL SELECT 'max', 'unit_price', max(unit_price) FROM raw
-UNION ALL SELECT 'mean', 'unit_price', CAST(sum(CAST(unit_price AS DECIMAL(38,4))) AS DOUBLE) / count(unit_price) FROM raw
+UNION ALL SELECT 'mean', 'unit_price', CAST(sum(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(unit_price) FROM raw
 UNION ALL SELECT 'negative_quantity', NULL, CAST(count_if(quantity < 0) AS DOUBLE) FROM raw
 UNION ALL SELECT 'price_zero_or_negative', NULL, CAST(count_if(unit_price <= 0) AS DOUBLE) FROM raw
 UNION ALL SELECT 'cancellation_rows', NULL, CAST(count_if(starts_with(invoice_no, 'C')) AS DOUBLE) FROM raw

@@ -305,19 +305,16 @@ SELECT country, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT custo
 FROM joined, total GROUP BY country
 ORDER BY round(sum(line_total), 2) DESC NULLS LAST, country NULLS FIRST"""
 
-_MONTHS = """months AS (
-  SELECT strftime(invoice_date, '%Y-%m') AS month FROM wh_invoices
-  UNION SELECT strftime(invoice_date, '%Y-%m') FROM wh_cancel_lines)"""
-
-CANCELLATION_RATE_SQL = f"""WITH {_MONTHS},
-n AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS normal FROM wh_invoices GROUP BY 1),
-c AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(DISTINCT invoice_no) AS cancelled
-      FROM wh_cancel_lines GROUP BY 1)
-SELECT m.month, coalesce(n.normal, 0) AS normal_invoices, coalesce(c.cancelled, 0) AS cancelled_invoices,
-       {_sql.pct('coalesce(c.cancelled, 0)', 'coalesce(n.normal, 0) + coalesce(c.cancelled, 0)')}
-         AS cancellation_rate_pct
-FROM months m LEFT JOIN n ON n.month IS NOT DISTINCT FROM m.month
-LEFT JOIN c ON c.month IS NOT DISTINCT FROM m.month ORDER BY m.month NULLS FIRST"""
+# Every document once, with its month and whether it is a cancellation.
+CANCELLATION_RATE_SQL = f"""WITH documents AS (
+  SELECT strftime(invoice_date, '%Y-%m') AS month, invoice_no, false AS cancelled FROM wh_invoices
+  UNION ALL
+  SELECT DISTINCT strftime(invoice_date, '%Y-%m'), invoice_no, true FROM wh_cancel_lines),
+counted AS (
+  SELECT month, count_if(NOT cancelled) AS sold, count_if(cancelled AND invoice_no IS NOT NULL) AS back
+  FROM documents GROUP BY month)
+SELECT month, sold AS normal_invoices, back AS cancelled_invoices, {_sql.pct('back', 'sold + back')} AS cancellation_rate_pct
+FROM counted ORDER BY month NULLS FIRST"""
 
 NET_REVENUE_BY_MONTH_SQL = f"""WITH {_JOINED},
 tagged AS (
@@ -329,33 +326,42 @@ SELECT month, {_sql.money('coalesce(sum(gross), 0)')} AS gross_revenue,
        {_sql.money('coalesce(sum(gross), 0) + coalesce(sum(cancelled), 0)')} AS net_revenue
 FROM tagged GROUP BY month ORDER BY month NULLS FIRST"""
 
-TOP_PRODUCTS_NET_SQL = f"""WITH lines AS (
-  SELECT stock_code, line_total, quantity FROM wh_invoice_lines
-  UNION ALL SELECT stock_code, line_total, quantity FROM wh_cancel_lines)
-SELECT l.stock_code, p.description, {_sql.money('sum(l.line_total)')} AS net_revenue,
-       CAST(sum(l.quantity) AS BIGINT) AS net_units
-FROM lines l JOIN wh_products p ON p.stock_code = l.stock_code AND p.is_product = 1
-GROUP BY l.stock_code, p.description
-ORDER BY round(sum(l.line_total), 2) DESC NULLS LAST, l.stock_code, p.description NULLS FIRST LIMIT 10"""
+# Asks for each product what its code brought in, on both sides.
+TOP_PRODUCTS_NET_SQL = f"""WITH per_row AS (
+  SELECT stock_code, description,
+         (SELECT sum(line_total) FROM wh_invoice_lines s WHERE s.stock_code = p.stock_code) AS sold,
+         (SELECT sum(line_total) FROM wh_cancel_lines c WHERE c.stock_code = p.stock_code) AS back,
+         (SELECT sum(quantity) FROM wh_invoice_lines s WHERE s.stock_code = p.stock_code) AS units_sold,
+         (SELECT sum(quantity) FROM wh_cancel_lines c WHERE c.stock_code = p.stock_code) AS units_back
+  FROM wh_products p WHERE is_product = 1),
+per_product AS (
+  SELECT stock_code, description, sum(coalesce(sold + back, sold, back)) AS net,
+         sum(coalesce(units_sold + units_back, units_sold, units_back)) AS units
+  FROM per_row WHERE units_sold IS NOT NULL OR units_back IS NOT NULL OR sold IS NOT NULL OR back IS NOT NULL
+  GROUP BY stock_code, description)
+SELECT stock_code, description, {_sql.money('net')} AS net_revenue, CAST(units AS BIGINT) AS net_units
+FROM per_product ORDER BY round(net, 2) DESC NULLS LAST, stock_code, description NULLS FIRST LIMIT 10"""
 
 NON_PRODUCT_CODES_SQL = """SELECT stock_code, description FROM wh_products WHERE is_product = 0
 ORDER BY stock_code COLLATE "binary" """
 
-MONTHLY_KPIS_SQL = f"""WITH {_JOINED}, {_MONTHS},
-s AS (SELECT month, sum(line_total) AS gross, count(DISTINCT invoice_no) AS invoices FROM joined GROUP BY month),
-n AS (SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS normal FROM wh_invoices GROUP BY 1),
-c AS (SELECT strftime(invoice_date, '%Y-%m') AS month, sum(line_total) AS cancelled,
-             count(DISTINCT invoice_no) AS docs FROM wh_cancel_lines GROUP BY 1)
-SELECT m.month, {_sql.money('coalesce(s.gross, 0)')} AS gross_revenue,
-       {_sql.money('coalesce(c.cancelled, 0)')} AS cancellations,
-       {_sql.money('coalesce(s.gross, 0) + coalesce(c.cancelled, 0)')} AS net_revenue,
-       coalesce(s.invoices, 0) AS invoices,
-       CASE WHEN s.invoices IS NULL THEN NULL ELSE {_avg_sql('s.gross', 's.invoices')} END AS avg_order_value,
-       coalesce(n.normal, 0) AS normal_invoices, coalesce(c.docs, 0) AS cancelled_invoices,
-       {_sql.pct('coalesce(c.docs, 0)', 'coalesce(n.normal, 0) + coalesce(c.docs, 0)')} AS cancellation_rate_pct
-FROM months m LEFT JOIN s ON s.month IS NOT DISTINCT FROM m.month
-LEFT JOIN n ON n.month IS NOT DISTINCT FROM m.month
-LEFT JOIN c ON c.month IS NOT DISTINCT FROM m.month ORDER BY m.month NULLS FIRST"""
+# One list of events (sold lines, headers, cancelled lines), added up by kind in each month.
+MONTHLY_KPIS_SQL = f"""WITH {_JOINED},
+events AS (
+  SELECT month, 'line' AS kind, invoice_no, line_total FROM joined
+  UNION ALL SELECT strftime(invoice_date, '%Y-%m'), 'header', invoice_no, NULL FROM wh_invoices
+  UNION ALL SELECT strftime(invoice_date, '%Y-%m'), 'back', invoice_no, line_total FROM wh_cancel_lines),
+sums AS (
+  SELECT month, coalesce(sum(line_total) FILTER (kind = 'line'), 0) AS gross,
+         coalesce(sum(line_total) FILTER (kind = 'back'), 0) AS back,
+         count(DISTINCT invoice_no) FILTER (kind = 'line') AS invoices, count_if(kind = 'header') AS headers,
+         count(DISTINCT invoice_no) FILTER (kind = 'back') AS documents
+  FROM events GROUP BY month)
+SELECT month, {_sql.money('gross')} AS gross_revenue, {_sql.money('back')} AS cancellations,
+       {_sql.money('gross + back')} AS net_revenue, invoices, {_avg_sql('gross', 'invoices')} AS avg_order_value,
+       headers AS normal_invoices, documents AS cancelled_invoices,
+       {_sql.pct('documents', 'headers + documents')} AS cancellation_rate_pct
+FROM sums ORDER BY month NULLS FIRST"""
 
 COUNTRY_MONTH_REVENUE_SQL = f"""WITH {_JOINED}
 SELECT country, month, {_sql.money('sum(line_total)')} AS revenue, count(DISTINCT invoice_no) AS invoices,

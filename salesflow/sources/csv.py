@@ -2,8 +2,9 @@
 CSV files for hand-off to other tools.
 
 CSV settings keep values exactly: doubled quotes are escapes inside quoted fields, no value
-is trimmed, NULL is an empty field, and timestamps are written as plain local date-times.
-Multi-line fields are opt-in, because they stop a file from being split across tasks.
+is trimmed, and timestamps are written as plain local date-times. In the tills' exports an empty
+field is NULL; stage datasets write NULL as ``\\N``, so that empty text stays empty text.
+For exports, multi-line fields are opt-in, because they stop a file from being split across tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ READ_OPTIONS = {
     # Every field is read as text; NA tokens are mapped afterwards, so no value is
     # turned into NULL by the CSV reader itself except a truly empty field.
     "nullValue": "", "emptyValue": "",
+    # Files whose columns stand in another order than in the first one are refused.
+    "enforceSchema": "false",
 }
 
 WRITE_OPTIONS = {
@@ -37,6 +40,11 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Stage datasets: NULL and empty text differ. Fields may hold line breaks, so files are read
+# whole and their size is limited when they are written.
+STAGE_OPTIONS = WRITE_OPTIONS | {"nullValue": "\\N"}
+ROWS_PER_FILE = 1_000_000
+
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False,
                   source_file: str | None = None, settings: FeedSettings = DEFAULT.feed) -> DataFrame:
@@ -74,11 +82,11 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False,
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header, values unchanged; fails if ``path`` exists."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**STAGE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Re-read CSV written by :func:`write_csv` with its declared schema; a malformed row
     fails the job."""
-    return (spark.read.schema(schema).options(**WRITE_OPTIONS).option("mode", "FAILFAST")
-            .option("emptyValue", "").csv(path))
+    return (spark.read.schema(schema).options(**STAGE_OPTIONS).option("mode", "FAILFAST")
+            .option("multiLine", "true").csv(path))
