@@ -2,8 +2,8 @@
 the end-to-end refresh and its restart, and the warehouse merge.
 
 Each ``(spark, data_dir)`` function reads ``retail_lines`` (and the stored ``wh_*`` tables
-where needed) from ``data_dir`` and keeps its outputs in a snapshot store in the session's
-shared work folder, keyed by a fingerprint of the input.
+where needed) from ``data_dir`` and keeps its outputs in a snapshot store at a fixed place. Each
+commit names the input it was built from, and a stage reads only what its own input gave.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _feed_key(spark: SparkSession, data_dir: str) -> str:
 
 def _pipeline(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, str]:
     key = _feed_key(spark, data_dir)
-    return stages.default_store(spark, "pipeline", key), key
+    return stages.default_store(spark, "pipeline", data_dir), key
 
 
 def _ensure_clean(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, str]:
@@ -41,7 +41,7 @@ def _ensure_clean(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, st
     store, key = _pipeline(spark, data_dir)
     if store.last_commit("clean", key) is None:
         stages.run_clean(spark, read_feed(spark, data_dir), store, new_version(), key)
-    return store, key
+    return store.built_from(key), key
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> SnapshotStore:
@@ -57,7 +57,7 @@ def clean_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     route counts (raw, duplicate, cancellation, rejected, clean)."""
     store, key = _pipeline(spark, data_dir)
     stages.run_clean(spark, read_feed(spark, data_dir), store, new_version(), key)
-    return store.read("route_counts", stages.ROUTE_COUNTS)
+    return store.built_from(key).read("route_counts", stages.ROUTE_COUNTS)
 
 
 def clean_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report stage over the stored ``wh_*`` tables: one ordered CSV file per report."""
     key = stages.input_key(spark, [table_path(data_dir, t) for t in WAREHOUSE], DEFAULT)
-    store = stages.default_store(spark, "reports", key)
+    store = stages.default_store(spark, "reports", data_dir)
     tables = {
         "invoices": read_table(spark, data_dir, "wh_invoices"),
         "invoice_items": read_table(spark, data_dir, "wh_invoice_lines"),
@@ -109,7 +109,7 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate, gate, load, verify and report from the raw feed, in order."""
     key = _feed_key(spark, data_dir)
-    store = stages.default_store(spark, "refresh", key)
+    store = stages.default_store(spark, "refresh", data_dir)
     return refresh.refresh(spark, read_feed(spark, data_dir), store, key)
 
 
@@ -117,7 +117,7 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish an interrupted refresh of the same input: published stages are reused, the
     rest run; the result equals one uninterrupted run."""
     key = _feed_key(spark, data_dir)
-    store = stages.default_store(spark, "refresh", key)
+    store = stages.default_store(spark, "refresh", data_dir)
     return refresh.refresh(spark, read_feed(spark, data_dir), store, key, reuse=True)
 
 
@@ -133,11 +133,11 @@ def merge_feed_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     merged = merge.merge_warehouse(feed_store.read("sales_clean", SALES_LINES),
                                    feed_store.read("cancellations", SALES_LINES), stored)
-    target = stages.default_store(spark, "merged", key)
+    target = stages.default_store(spark, "merged", data_dir)
     version = new_version()
     paths = {name: target.write(name, df, version) for name, df in merged.items()}
     target.commit(version, "merge", key, paths)
-    return target.read("invoices", WAREHOUSE["wh_invoices"])
+    return target.built_from(key).read("invoices", WAREHOUSE["wh_invoices"])
 
 
 def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     ``wh_*`` tables (as views ``invoices``, ``invoice_items``, ``cancellation_items``,
     ``products``, ``customers``) and save one CSV file each; returns (report, rows)."""
     key = stages.input_key(spark, [table_path(data_dir, t) for t in WAREHOUSE], DEFAULT)
-    store = stages.default_store(spark, "sql-reports", key)
+    store = stages.default_store(spark, "sql-reports", data_dir)
     tables = {
         "invoices": read_table(spark, data_dir, "wh_invoices"),
         "invoice_items": read_table(spark, data_dir, "wh_invoice_lines"),

@@ -77,7 +77,7 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
                 # validation; nothing of it becomes visible unless the gate passes.
                 if before_stage is not None:
                     before_stage("load")
-                pending_load = background.submit(stages.prepare_load, spark, store, version, settings)
+                pending_load = background.submit(stages.prepare_load, spark, store.built_from(key), version, settings)
             try:
                 rows = _run_stage(spark, stage, raw, store, version, key, settings)
                 results.append((stage, OK, rows))
@@ -100,4 +100,4 @@ def _run_stage(spark: SparkSession, stage: str, raw: DataFrame, store: SnapshotS
     if stage == "load":
         checks = stages.run_load(spark, store, version, key, settings).collect()
         return int(checks[0]["actual"])
-    return stages.run_reports_stage(spark, store, version, key, _warehouse(store), settings).count()
+    return stages.run_reports_stage(spark, store, version, key, _warehouse(store.built_from(key)), settings).count()

@@ -33,11 +33,11 @@ from salesflow.schemas import (
     REJECTED_LINES,
     SALES_LINES,
 )
-from salesflow.sources.csv import WRITE_OPTIONS as CSV_WRITE_OPTIONS
+from salesflow.sources.csv import ROWS_PER_FILE, STAGE_OPTIONS
 from salesflow.sources.reports import CSV_OPTIONS, as_report_csv
 from salesflow.sources.snapshots import SnapshotStore
 from salesflow.sources.tables import spread
-from salesflow.session import shared_work_dir
+from salesflow.session import stored_at
 
 ROUTE_COUNTS = T.StructType([T.StructField("route", T.StringType()), T.StructField("rows", T.LongType())])
 REASON_COUNTS = T.StructType([T.StructField("reject_reason", T.StringType()),
@@ -88,9 +88,9 @@ def input_key(spark: SparkSession, paths: list[str], settings: Settings = DEFAUL
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
-def default_store(spark: SparkSession, purpose: str, key: str) -> SnapshotStore:
-    """A store in the session's shared work folder, one per purpose and input."""
-    return SnapshotStore(spark, f"{shared_work_dir(spark)}/salesflow/{purpose}-{key}")
+def default_store(spark: SparkSession, purpose: str, data_dir: str) -> SnapshotStore:
+    """The lasting store of what is built from ``data_dir`` for a purpose."""
+    return SnapshotStore(spark, stored_at(spark, purpose, data_dir))
 
 
 def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -153,6 +153,7 @@ def run_validate(spark: SparkSession, store: SnapshotStore, version: str, key: s
 
     Returns the twelve report rows; raises :class:`QualityGateError` after saving when an
     error rule fails and ``gate`` is set."""
+    store = store.built_from(key)
     sales = store.read("sales_clean", SALES_LINES)
     report = quality.quality_report(sales, quality.default_rules(settings.quality))
     path = store.write("quality_report", report.coalesce(1), version)
@@ -213,7 +214,7 @@ def run_load(spark: SparkSession, store: SnapshotStore, version: str, key: str,
              settings: Settings = DEFAULT) -> DataFrame:
     """Pre-check invoices, build and store the five warehouse tables, verify the stored
     tables, and publish all five together. Returns the verification rows."""
-    return publish_load(store, version, key, prepare_load(spark, store, version, settings))
+    return publish_load(store, version, key, prepare_load(spark, store.built_from(key), version, settings))
 
 
 @dataclass(frozen=True)
@@ -321,9 +322,10 @@ def run_reports_stage(spark: SparkSession, store: SnapshotStore, version: str, k
 def export_stage_csv(store: SnapshotStore, version: str, key: str) -> dict[str, str]:
     """Write the published stage datasets as CSV (header, values unchanged) and publish
     them together as ``<dataset>_csv``."""
+    store = store.built_from(key)
     paths = concurrently({
         f"{name}_csv": (lambda name=name, schema=schema: store.write(
-            f"{name}_csv", store.read(name, schema), version, fmt="csv", **CSV_WRITE_OPTIONS))
+            f"{name}_csv", store.read(name, schema), version, fmt="csv", maxRecordsPerFile=str(ROWS_PER_FILE), **STAGE_OPTIONS))
         for name, schema in STAGE_DATASETS.items()})
     store.commit(version, "clean_csv", key, paths)
     return paths

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,18 @@ def build_session(master: str | None = None, app_name: str = "salesflow",
 WORK_DIR_CONF = "salesflow.work.dir"
 
 
+WAREHOUSE_DIR_CONF = "salesflow.warehouse.dir"
+
+
+def stored_at(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The lasting place of what is built from ``data_dir`` for a purpose.
+
+    It lies under ``salesflow.warehouse.dir`` if that is set, else in the shared work folder, and
+    is named after the data folder, so that later deliveries and other applications find it."""
+    root = spark.conf.get(WAREHOUSE_DIR_CONF, None) or f"{shared_work_dir(spark)}/salesflow"
+    return f"{root.rstrip('/')}/{purpose}/{re.sub(r'[^A-Za-z0-9.]+', '-', data_dir).strip('-.')}"
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediates.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -54,6 +55,14 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[Commit] | None = None  # commits read so far, plus our own
+        self._input_key: str | None = None  # read only what was built from this input
+
+    def built_from(self, input_key: str) -> SnapshotStore:
+        """The same store, reading the tables built from one input instead of the newest ones."""
+        self.commits()  # both keep one log from here on
+        view = copy(self)
+        view._input_key = input_key
+        return view
 
     # -- writing
     def table_path(self, table: str, version: str) -> str:
@@ -111,7 +120,8 @@ class SnapshotStore:
         """Table name -> path of its latest committed version."""
         tables: dict[str, str] = {}
         for c in self.commits():
-            tables.update(c.tables)
+            if self._input_key in (None, c.input_key):
+                tables.update(c.tables)
         return tables
 
     def read(self, table: str, schema: T.StructType, path: str | None = None) -> DataFrame:

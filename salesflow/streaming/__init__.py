@@ -1,8 +1,8 @@
 """Streaming jobs over the feed: cleaning, monthly revenue and per-file quality.
 
 Each ``(spark, data_dir)`` job streams ``retail_lines`` from ``data_dir`` to completion
-(``availableNow``), keeping its state and checkpoint in the session's shared work folder,
-keyed by a fingerprint of the input, and returns the result view.
+(``availableNow``), keeping its state and checkpoint at a fixed place, so that the next
+run reads new files only, and returns the result view.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.config import DEFAULT
-from salesflow.plans import stages
 from salesflow.sources.tables import table_path
-from salesflow.session import shared_work_dir
+from salesflow.session import stored_at
 from salesflow.streaming.feed import FeedBatchWriter, feed_stream, run_feed_stream
 
 __all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "stream_clean_feed",
@@ -21,8 +20,7 @@ __all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "stream_clean_fe
 
 def _run(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> FeedBatchWriter:
     source = table_path(data_dir, "retail_lines")
-    key = stages.input_key(spark, [source], DEFAULT)
-    root = f"{shared_work_dir(spark)}/salesflow/{purpose}-{key}"
+    root = stored_at(spark, purpose, data_dir)
     # A glob matches the table whether it is one file or a folder of delivered files.
     return run_feed_stream(spark, f"{source}*", root, DEFAULT, **kwargs)
 

@@ -41,14 +41,15 @@ def test_raw_csv_keeps_quotes_and_maps_tokens(spark):
 
 def test_stage_csv_round_trip_is_lossless(spark):
     rows = [line(), line(description=' a "quoted", padded  ', customer_id=None),
-            line(invoice_no="C10000002", quantity=-1, invoice_date=None), line(unit_price=0.125, quantity=1)]
+            line(invoice_no="C10000002", quantity=-1, invoice_date=None), line(unit_price=0.125, quantity=1),
+            line(invoice_no="10000009", description="", quantity=0), line(description="two\nlines")]
     folder = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", rows)
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
     stages.run_clean(spark, read_feed(spark, folder), store, new_version(), "k")
     paths = stages.export_stage_csv(store, new_version(), "k")
-    for name in ("sales_clean", "cancellations"):
-        parquet = {tuple(r) for r in store.read(name, SALES_LINES).collect()}
-        again = {tuple(r) for r in read_csv(spark, paths[f"{name}_csv"], SALES_LINES).collect()}
+    for name, schema in stages.STAGE_DATASETS.items():
+        parquet = {tuple(r) for r in store.read(name, schema).collect()}
+        again = {tuple(r) for r in read_csv(spark, paths[f"{name}_csv"], schema).collect()}
         assert again == parquet
 
 

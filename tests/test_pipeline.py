@@ -97,6 +97,25 @@ def test_resume_after_a_stop_equals_one_uninterrupted_run(spark, data_dir):
     assert len(clean_commits) == 1
 
 
+def test_resuming_one_delivery_after_another_loads_its_own_lines(spark, data_dir):
+    """Two deliveries share a store: the second replaces the first one's tables, and resuming the
+    stopped first one afterwards builds on its own cleaned lines."""
+    both, alone = store(spark), store(spark)
+    other = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", [line(invoice_no="10000077", quantity=3)])
+
+    def stop_at_report(stage):
+        if stage == "report":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        refresh.refresh(spark, read_feed(spark, data_dir), both, "first", before_stage=stop_at_report)
+    refresh.refresh(spark, read_feed(spark, other), both, "second")
+    assert [r.invoice_no for r in both.read("invoices", WAREHOUSE["wh_invoices"]).collect()] == ["10000077"]
+    refresh.refresh(spark, read_feed(spark, data_dir), both, "first", reuse=True)
+    refresh.refresh(spark, read_feed(spark, data_dir), alone, "first")
+    assert tables_of(both.built_from("first")) == tables_of(alone)
+
+
 def test_merge_replaces_redelivered_invoices_and_is_idempotent(spark, data_dir):
     ts = __import__("datetime").datetime
     from decimal import Decimal
