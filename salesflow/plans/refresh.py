@@ -9,6 +9,7 @@ unpublished version folders and are never read.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -20,6 +21,8 @@ from salesflow.plans import stages
 from salesflow.schemas import CANCELLATION_ITEMS, INVOICE_ITEMS, INVOICES, PRODUCTS
 from salesflow.sources.snapshots import SnapshotStore, new_version
 
+_LOG = logging.getLogger(__name__)
+
 STAGES = ("clean", "validate", "load", "report")
 OK, FAILED, SKIPPED = "OK", "FAILED", "SKIPPED"
 STAGE_STATUS = T.StructType([T.StructField("stage", T.StringType()),
@@ -67,6 +70,7 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
                     stages.publish_load(store, version, key, prepared)
                     results.append((stage, OK, prepared.item_rows))
                 except Exception:
+                    _LOG.exception("stage %s failed", stage)
                     failed = True
                     results.append((stage, FAILED, None))
                 continue
@@ -84,6 +88,7 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
             except Exception as error:  # a stage failure is reported, not propagated
                 if isinstance(error, KeyboardInterrupt):
                     raise
+                _LOG.exception("stage %s failed", stage)
                 failed = True
                 results.append((stage, FAILED, None))
         if pending_load is not None:
