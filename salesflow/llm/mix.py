@@ -23,7 +23,7 @@ _SPACE = r"[\x20\x09-\x0D]+"
 # Prime and larger than any number of blocks, so multiplying by it permutes block numbers.
 _STRIDE = 2_147_483_647
 # Documents that one running total goes over, about.
-_DOCS_PER_PART = 50_000
+_DOCS_PER_PART = 5_000
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
