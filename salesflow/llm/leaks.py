@@ -2,7 +2,8 @@
 
 Every window of a document that is as long as a benchmark item gets a SimHash fingerprint. An
 index over bit blocks finds the items within a Hamming radius of it, and the exact similarity of
-the two multisets of word shingles decides.
+the two multisets of word shingles decides. Items longer than a document are compared with the
+whole of it; those are found by the document's rarest shingles.
 """
 
 from __future__ import annotations
@@ -58,7 +59,12 @@ class ItemIndex:
         self.mask = np.array([(1 << (b - a)) - 1 for a, b in zip(edges, edges[1:])], np.uint64)
         hashed = [(i, _shingles(t)) for i, t in zip(ids, texts)]
         self.items = [(i, h, _counts(h)) for i, h in hashed if len(h)]
-        self.known = np.unique(np.concatenate([h for _, h, _ in self.items] or [np.empty(0, np.uint64)]))
+        self.length = np.array([len(h) for _, h, _ in self.items], np.int64)
+        shingles = np.concatenate([h for _, h, _ in self.items] or [np.empty(0, np.uint64)])
+        order = np.argsort(shingles, kind="stable")
+        self.holders = np.repeat(np.arange(len(self.items)), self.length)[order]
+        self.known, first = np.unique(shingles[order], return_index=True)
+        self.first = np.r_[first, len(order)]
         self.by_length = {}
         for length in sorted({len(h) for _, h, _ in self.items}):
             own = np.array([k for k, (_, h, _) in enumerate(self.items) if len(h) == length])
@@ -83,6 +89,19 @@ class ItemIndex:
         close = np.bitwise_count(of_items[met] ^ prints[window]) <= self.radius
         return zip(window[close].tolist(), own[met[close]].tolist())
 
+    def _longer(self, place: np.ndarray, known: np.ndarray, least: float) -> np.ndarray:
+        """Items with more shingles than a text that may still be as similar as ``least`` to it.
+
+        ``place`` is where its shingles are among those of the items, if ``known``. Such an item
+        lacks few of them, so that it holds one at least of any few more: the rarest are looked up.
+        """
+        size = len(place)
+        lacking = int(size - 2 * size * least / (1 + least) + 1e-9)
+        held = np.where(known, self.first[place + 1] - self.first[place], 0)
+        rare = np.unique(place[np.argsort(held, kind="stable")[:lacking + 1]][np.sort(held)[:lacking + 1] > 0])
+        met = np.unique(np.concatenate([self.holders[self.first[p]:self.first[p + 1]] for p in rare] or [self.holders[:0]]))
+        return met[(self.length[met] > size) & (self.length[met] * least <= size + 1e-9)]
+
     def search(self, text: str | None, least: float = SIMILARITY) -> dict[int, tuple[float, int]]:
         """Items found in a text: position in ``items`` to (similarity, first word)."""
         hashes = _shingles(text)
@@ -90,7 +109,8 @@ class ItemIndex:
         if not len(hashes) or not len(self.known):
             return found
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        shared = np.r_[0, np.cumsum(self.known[place] == hashes)]
+        known = self.known[place] == hashes
+        shared = np.r_[0, np.cumsum(known)]
         if not shared[-1]:
             return found
         for length in self.by_length:
@@ -103,14 +123,19 @@ class ItemIndex:
                 continue
             for w, k in self._near(_window_prints(hashes, starts, length), length):
                 start = int(starts[w])
-                theirs = self.items[k][2]
-                mine = _counts(hashes[start:start + length])
-                both = sum(min(n, theirs.get(h, 0)) for h, n in mine.items())
-                alike = both / (2 * length - both)
+                alike = self._similarity(hashes[start:start + length], k)
                 if alike >= least and (k not in found or alike > found[k][0]):
                     found[k] = alike, start
+        for k in self._longer(place, known, least).tolist() if len(hashes) < self.length.max() else ():
+            if (alike := self._similarity(hashes, k)) >= least:
+                found[k] = alike, 0
         return found
 
+    def _similarity(self, hashes: np.ndarray, k: int) -> float:
+        theirs = self.items[k][2]
+        both = sum(min(n, theirs.get(h, 0)) for h, n in _counts(hashes).items())
+        return both / (len(hashes) + int(self.length[k]) - both)
+
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of about ``ITEMS_PER_PASS`` items each, so that none grows with the benchmark."""
@@ -124,7 +149,8 @@ def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word)`` for every benchmark item found in a document.
 
-    Reports the best window of each item, the first of equal ones. Texts that are null or blank,
+    Reports the best window of each item, the first of equal ones; a document shorter than the item
+    is one window. Texts that are null or blank,
     on either side, match nothing. Items of fewer than five words match as one shingle. Items
     with equal texts are all reported; repeated documents repeat their rows. Only doc_id and text,
     item_id and text are read.

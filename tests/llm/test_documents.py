@@ -135,11 +135,15 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd_docs, no_docs):
     words = items[3][1].split()
     docs.append((50, own[1] + " " + " ".join(["changed", *words[1:]]) + " " + own[2]))  # one word differs: 25 of 27 shingles
     docs.append((51, own[1] + " " + " ".join(words[:15])))  # half an item
+    docs.append((52, " ".join(words[:-1])))  # nothing but an item without its last word: 25 of 26 shingles
+    docs.append((53, " ".join(words[3:-2])))  # 21 of 26, just enough
+    docs.append((54, " ".join(words[3:-3])))  # 20 of 26
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    found = {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(table, benchmark).collect()}
-    assert found == {(i, i) for i in range(20)} | {(50, 3)}
-    assert leaks.without_leaks(table, benchmark).count() == 21
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in leaks.find_leaks(table, benchmark).collect()}
+    assert set(found) == {(i, i) for i in range(20)} | {(50, 3), (52, 3), (53, 3)}
+    assert found[52, 3] == pytest.approx(25 / 26) and found[53, 3] == pytest.approx(21 / 26)
+    assert leaks.without_leaks(table, benchmark).count() == 22
     assert leaks.find_leaks(odd_docs, benchmark).count() == leaks.find_leaks(no_docs, benchmark).count() == 0
     assert leaks.without_leaks(odd_docs, benchmark.limit(0)).count() == len(ODD)
 
