@@ -158,8 +158,9 @@ class Talk:
         keys, least, where = _least(c.gram, c.id)
         most = -_least(c.gram, -c.id)[1]
         elsewhere = self._ask(0, 1, keys, None)
-        if elsewhere is None:
+        if elsewhere is None and len(keys):
             return None
+        elsewhere = np.zeros(0, bool) if elsewhere is None else elsewhere
         shared = (elsewhere | (least != most))[where]
         at, around, ids = np.flatnonzero(shared), c.around[shared], c.id[shared]
         places, first, place = _least(around, ids)

@@ -64,6 +64,12 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_short_texts_alone_have_no_repeated_passages(spark):
+    rows = [(1, "short"), (2, "short"), (3, None), (4, ""), (None, "a" * 80)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found) == [(0, 80, 0), (1, 5, 0), (2, 5, 0), (3, 0, 0), (4, 0, 0)]
+
+
 def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     rng = random.Random(4)
     base = [_words(rng, 120).split() for _ in range(30)]
