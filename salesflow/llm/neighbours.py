@@ -2,8 +2,10 @@
 
 Each curve orders the vectors by the Hilbert position of a random projection, shifted at random.
 A curve is cut into ranges of about equal size, and a query is compared with its own range and
-the two beside it. Vectors travel to the ranges in 8 bits a component; the best candidates of all
-curves together are ranked again by exact distance.
+the two beside it. Vectors travel to the ranges in 8 bits a component, with a bound on the rounding
+error; all that may be among the nearest within that error are ranked again by exact distance.
+
+Equal vectors are searched as one, and their smallest ids take its place afterwards.
 
 Where vectors have no structure, neighbours lie far apart on any curve. The defaults are set for
 that case: 16 curves of 48 ranges find more than nine tenths of the 10 nearest among 50,000
@@ -69,27 +71,31 @@ def fit_curves(sample: np.ndarray, curves: int, ranges: int, seed: int = 11) ->
     return made
 
 
-def _packed(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+def _packed(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Vectors in 8 bits a component, their scales, and how far each is from its rounded form."""
     scale = np.abs(vectors).max(axis=1) / 127
-    return [x.tobytes() for x in np.rint(vectors / scale[:, None]).astype(np.int8)], scale
-
-
-def _compare(group: pd.DataFrame, keep: int) -> pd.DataFrame:
-    """The ``keep`` nearest rows of a block to each query sent to it, by 8-bit components."""
-    near = np.frombuffer(b"".join(group["packed"]), np.int8).reshape(len(group), -1).astype(np.float32)
-    near *= group["scale"].to_numpy(np.float32)[:, None]
-    ids, asks = group["vec_id"].to_numpy(), group["asks"].to_numpy()
-    queries, others, other_ids = near[asks], near[~asks], ids[~asks]
-    found = []
-    for at in range(0, len(queries) if len(others) else 0, 500):
-        some, own = queries[at:at + 500], ids[asks][at:at + 500]
-        away = (others ** 2).sum(axis=1) - 2 * some @ others.T + (some ** 2).sum(axis=1)[:, None]
+    whole = np.rint(vectors / scale[:, None])
+    # The small share of the length covers the rounding of the distances computed from these.
+    off = np.linalg.norm(vectors - whole * scale[:, None], axis=1) + 1e-5 * np.linalg.norm(vectors, axis=1)
+    return [x.tobytes() for x in whole.astype(np.int8)], scale, off
+
+
+def _compare(group: pd.DataFrame, nearest: int) -> Iterator[pd.DataFrame]:
+    """For each query sent to a block, the rows that may be among the ``nearest`` there, with the
+    least and the largest distance that their rounded components allow."""
+    near = np.frombuffer(b"".join(group["packed"]), np.int8).reshape(len(group), -1) * group["scale"].to_numpy()[:, None]
+    ids, asks, off = group["vec_id"].to_numpy(), group["asks"].to_numpy(), group["off"].to_numpy()
+    others, other_ids, other_off = near[~asks], ids[~asks], off[~asks]
+    squares = (others ** 2).sum(axis=1)
+    for at in range(0, int(asks.sum()) if len(others) else 0, 100):
+        some, own, own_off = near[asks][at:at + 100], ids[asks][at:at + 100], off[asks][at:at + 100, None]
+        away = np.sqrt(np.maximum(squares - 2 * some @ others.T + (some ** 2).sum(axis=1)[:, None], 0))
         away[own[:, None] == other_ids] = np.inf
-        best = np.argpartition(away, min(keep, len(others)) - 1, axis=1)[:, :keep]
-        found.append(pd.DataFrame({"query_id": np.repeat(own, best.shape[1]), "vec_id": other_ids[best].ravel(),
-                                   "away": np.take_along_axis(away, best, axis=1).ravel().astype(np.float64)}))
-    out = pd.concat(found) if found else pd.DataFrame({"query_id": ids[:0], "vec_id": ids[:0], "away": np.empty(0)})
-    return out[np.isfinite(out["away"])]
+        most = away + other_off + own_off
+        limit = np.partition(most, nearest - 1, axis=1)[:, nearest - 1, None] if len(others) >= nearest else np.inf
+        query, other = np.nonzero((away - other_off - own_off <= limit) & np.isfinite(away))
+        yield pd.DataFrame({"query_id": own[query], "vec_id": other_ids[other], "most": most[query, other],
+                            "least": (away - other_off - own_off)[query, other]})
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -112,10 +118,30 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, nearest: int = 10, cur
     Reads vec_id and embedding. Vectors that ``usable`` leaves out take no part.
     """
     known = cut(usable(vectors))
+    asks = F.col("vec_id") % every == 0
+    distinct = cut(known.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.max(asks).alias("asked")))
+    found = _nearest_distinct(distinct, nearest, curves, ranges)
+    # One more than asked for, as a query is not its own neighbour.
+    in_order = Window.partitionBy("vector").orderBy("vec_id").rowsBetween(Window.unboundedPreceding, 0)
+    copies = known.select("vec_id", F.min("vec_id").over(in_order).alias("first"), F.row_number().over(in_order).alias("place")).where(
+        F.col("place") <= nearest + 1).select("first", "vec_id")
+    itself = distinct.where("asked").select(F.col("vec_id").alias("asker"), F.col("vec_id").alias("first"), F.lit(0.0).alias("score"))
+    closest = Window.partitionBy("asker").orderBy("score", "vec_id")
+    likely = found.union(itself).join(copies, "first").withColumn("place", F.row_number().over(closest)).where(
+        F.col("place") <= nearest + 1).select("asker", "vec_id", "score")
+    askers = known.where(asks).select(F.col("vec_id").alias("query_id"), "vector").join(
+        distinct.where("asked").select("vector", F.col("vec_id").alias("asker")), "vector").select("query_id", "asker")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return askers.join(likely, "asker").where("query_id <> vec_id").select(
+        "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= nearest)
+
+
+def _nearest_distinct(known: DataFrame, nearest: int, curves: int, ranges: int) -> DataFrame:
+    """``(asker, first, score)``: the ``nearest`` other vectors to each that is ``asked``, among
+    distinct ones."""
     count = known.count()
-    empty = known.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if count < 2:
-        return empty
+        return known.sparkSession.createDataFrame([], "asker long, first long, score double")
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
     ranges = max(1, min(ranges, count // LEAST_IN_RANGE))
     curve = fit_curves(np.array(sample.tolist()), curves if ranges > 3 else 1, ranges)
@@ -126,10 +152,10 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, nearest: int = 10, cur
             if frame.empty:
                 continue
             data, ids = np.array(frame["vector"].tolist()), frame["vec_id"].to_numpy()
-            packed, scale = _packed(data)
+            packed, scale, off = _packed(data)
             place = curve.ranges(data) + np.arange(len(curve.axes)) * ranges
-            rows = pd.DataFrame({"vec_id": ids, "packed": packed, "scale": scale})
-            asks = np.flatnonzero(ids % every == 0)
+            rows = pd.DataFrame({"vec_id": ids, "packed": packed, "scale": scale, "off": off})
+            asks = np.flatnonzero(frame["asked"])
             for c in range(len(curve.axes)):
                 yield rows.assign(place=place[:, c] * blocks + ids % 1_000_003 % blocks, asks=False)
                 for step in (-1, 0, 1):
@@ -141,15 +167,19 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, nearest: int = 10, cur
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "place", 5_000):
             for _, group in frame.groupby("place"):
-                yield _compare(group, 4 * nearest)
-    dealt = known.mapInPandas(deal, "vec_id long, packed binary, scale double, place long, asks boolean")
+                yield from _compare(group, nearest)
+    dealt = known.mapInPandas(deal, "vec_id long, packed binary, scale double, off double, place long, asks boolean")
     met = dealt.repartition("place").sortWithinPartitions("place").mapInPandas(
-        compare, "query_id long, vec_id long, away double")
-    likely = met.groupBy("query_id", "vec_id").agg(F.min("away").alias("away")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("query_id").orderBy("away", "vec_id"))).where(F.col("place") <= 4 * nearest)
-    asked = known.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
-    squares = F.zip_with("asked", "vector", lambda a, b: (a - b) * (a - b))
+        compare, "query_id long, vec_id long, most double, least double")
+    # Null where fewer were met, so that all of them stay.
+    limit = F.nth_value("most", nearest).over(Window.partitionBy("query_id").orderBy("most").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing))
+    likely = met.groupBy("query_id", "vec_id").agg(F.min("most").alias("most"), F.min("least").alias("least")).withColumn(
+        "limit", limit).where("limit is null or least <= limit").select("query_id", "vec_id")
+    asked = known.where("asked").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("other"))
+    squares = F.zip_with("other", "vector", lambda a, b: (a - b) * (a - b))
     exact = likely.join(known, "vec_id").join(asked, "query_id").select(
-        "query_id", "vec_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda s, x: s + x)).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return exact.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= nearest)
+        F.col("query_id").alias("asker"), F.col("vec_id").alias("first"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda s, x: s + x)).alias("score"))
+    place = F.row_number().over(Window.partitionBy("asker").orderBy("score", "first"))
+    return exact.withColumn("place", place).where(F.col("place") <= nearest).drop("place")

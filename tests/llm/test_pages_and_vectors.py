@@ -94,3 +94,12 @@ def test_nearest_vectors(spark):
         (1000, None, 0), (1100, [0.0, 0.0], 0), (1200, [1.0, None], 0), (1300, [float("nan"), 1.0], 0), (None, [1.0, 1.0], 0), (1400, [1.0], 0)]
     assert _recall(spark, few, 2) == 1
     assert neighbours.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_nearest_among_many_copies(spark):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 16))
+    vectors = [one] * 500 + [other + 1e-4 * rng.normal(size=16) for _ in range(300)] + list(rng.normal(size=(200, 16)))
+    ids = rng.permutation(len(vectors)).tolist()
+    assert _recall(spark, [(i, v.tolist(), 0) for i, v in zip(ids, vectors)], 16) == 1
+    assert _recall(spark, [(i, [1.0, 2.0], 0) for i in range(150)], 2) == 1
