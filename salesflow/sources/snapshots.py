@@ -44,7 +44,7 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _missing_path(error: AnalysisException) -> bool:
+def missing_path(error: AnalysisException) -> bool:
     return (error.getCondition() or "").startswith("PATH_NOT_FOUND")
 
 
@@ -105,7 +105,7 @@ class SnapshotStore:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
         except AnalysisException as error:
-            if not _missing_path(error):
+            if not missing_path(error):
                 raise
             return []
         return [Commit(r.committed_at, r.version, r.stage, r.input_key, r.rows, dict(r.tables or {}))
@@ -135,6 +135,6 @@ class SnapshotStore:
         try:
             return self.spark.read.schema(schema).parquet(location)
         except AnalysisException as error:
-            if not _missing_path(error):
+            if not missing_path(error):
                 raise
             return self.spark.createDataFrame([], schema)

@@ -1,8 +1,9 @@
 """Streaming jobs over the feed: cleaning, monthly revenue and per-file quality.
 
 Each ``(spark, data_dir)`` job streams ``retail_lines`` from ``data_dir`` to completion
-(``availableNow``), keeping its state and checkpoint at a fixed place, so that the next
-run reads new files only, and returns the result view.
+(``availableNow``), keeping its state and checkpoint at a lasting place, so that the next
+run reads new files only, and returns the result view. If a file that was read has changed
+since, all files are read again.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.config import DEFAULT
 from salesflow.sources.tables import table_path
 from salesflow.session import stored_at
-from salesflow.streaming.feed import FeedBatchWriter, feed_stream, run_feed_stream
+from salesflow.streaming.feed import FeedBatchWriter, StreamState, feed_stream, run_feed_stream
 
 __all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "stream_clean_feed",
            "stream_file_quality", "stream_revenue_by_month"]
 
 
 def _run(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> FeedBatchWriter:
-    source = table_path(data_dir, "retail_lines")
-    root = stored_at(spark, purpose, data_dir)
     # A glob matches the table whether it is one file or a folder of delivered files.
-    return run_feed_stream(spark, f"{source}*", root, DEFAULT, **kwargs)
+    source = f"{table_path(data_dir, 'retail_lines')}*"
+    state = StreamState(spark, stored_at(spark, purpose, data_dir), source)
+    writer = run_feed_stream(spark, source, state.path, DEFAULT, **kwargs)
+    state.note()
+    return writer
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ folders of an attempt that died before its commit are never read.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ from salesflow.functions import money
 from salesflow.operators import clean, quality
 from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS, RAW_FEED, REJECTED_LINES, SALES_LINES, TYPED_FEED
-from salesflow.sources.snapshots import SnapshotStore, new_version
+from salesflow.sources.snapshots import SnapshotStore, missing_path, new_version
 from salesflow.sources.tables import spread
 
 BATCH = "batch"
@@ -250,12 +251,62 @@ STATE_TABLES = {
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a file stream with its declared schema, oldest files first."""
-    reader = spark.readStream.schema(RAW_FEED)
+    # The source skips files that are this much older than the newest one; deliveries may be late.
+    reader = spark.readStream.schema(RAW_FEED).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+STREAMED = "streamed"
+STREAMED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("length", T.LongType()),
+                               T.StructField("modificationTime", T.TimestampType())])
+
+
+class StreamState:
+    """Where a stream over ``source_path`` keeps its state under ``root``.
+
+    The source never reads a path twice, so the files are noted with their size and time before and
+    after each run. Once one of them has changed, the stream starts over in a fresh folder."""
+
+    def __init__(self, spark: SparkSession, root: str, source_path: str):
+        self.spark, self.source_path = spark, source_path
+        self.store = SnapshotStore(spark, root)
+        last = self.store.last_commit(STREAMED)
+        self.path = last.input_key if last else self._fresh()
+        noted = self._noted()
+        if noted is not None:
+            now = self._present().select("path", F.struct("length", "modificationTime").alias("now"))
+            if not noted.join(now, "path").where(F.struct("length", "modificationTime") != F.col("now")).isEmpty():
+                self.path = self._fresh()
+        self.note()
+
+    def _fresh(self) -> str:
+        return f"{self.store.root}/state-{new_version()}"
+
+    def _present(self) -> DataFrame:
+        try:
+            return self.spark.read.format("binaryFile").load(self.source_path).select(*STREAMED_FILES.names)
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
+            return self.spark.createDataFrame([], STREAMED_FILES)
+
+    def _noted(self) -> DataFrame | None:
+        paths = [c.tables[STREAMED] for c in self.store.commits() if c.stage == STREAMED and c.input_key == self.path]
+        return self.spark.read.schema(STREAMED_FILES).parquet(*paths) if paths else None
+
+    def note(self) -> None:
+        """Note the files that are not noted yet."""
+        noted, new = self._noted(), self._present()
+        if noted is not None:
+            new = new.join(noted, "path", "left_anti")
+            if new.isEmpty():
+                return
+        version = new_version()
+        self.store.commit(version, STREAMED, self.path, {STREAMED: self.store.write(STREAMED, new, version)})
+
+
 def run_feed_stream(spark: SparkSession, source_path: str, root: str, settings: Settings = DEFAULT,
                     monthly: bool = False, file_quality: bool = False,
                     max_files_per_trigger: int | None = None, compact_every: int = 50) -> FeedBatchWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import clean, quality
 from salesflow.schemas import RAW_FEED
-from salesflow.streaming import FeedBatchWriter, run_feed_stream
+from salesflow.streaming import FeedBatchWriter, run_feed_stream, stream_clean_feed
 from tests.builders import line
 
 ARROW_SCHEMA = pa.schema([
@@ -95,6 +96,31 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark):
     assert as_set(third.route_counts()) == as_set(again.route_counts())
 
 
+def test_file_delivered_months_late_is_read(spark):
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    land(landing, 1)
+    run_feed_stream(spark, landing, state)
+    land(landing, 0)
+    os.utime(os.path.join(landing, "export_0.parquet"), (1_690_000_000, 1_690_000_000))
+    again = run_feed_stream(spark, landing, state)
+    assert as_set(again.route_counts()) == as_set(clean.route_counts(*batch_views(spark, landing)))
+
+
+def test_replaced_file_is_read_again(spark, tmp_path):
+    landing, other = tmp_path / "retail_lines.parquet", tmp_path / "other"
+    landing.mkdir()
+    other.mkdir()
+    land(str(landing), 0)
+    land(str(other), 1)
+    first = as_set(stream_clean_feed(spark, str(tmp_path)))
+    assert as_set(stream_clean_feed(spark, str(tmp_path))) == first
+    shutil.copyfile(other / "export_1.parquet", landing / "export_0.parquet")
+    replaced = as_set(stream_clean_feed(spark, str(tmp_path)))
+    assert replaced != first and replaced == as_set(clean.route_counts(*batch_views(spark, str(landing))))
+    land(str(landing), 2)
+    assert as_set(stream_clean_feed(spark, str(tmp_path))) == as_set(clean.route_counts(*batch_views(spark, str(landing))))
+
+
 def test_replayed_batch_is_skipped(spark):
     state = tempfile.mkdtemp(prefix="stream-")
     writer = FeedBatchWriter(spark, state)
