@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.shared import cut
+from salesflow.llm.shared import cut, text_key
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -26,10 +26,10 @@ _STRIDE = 2_147_483_647
 _DOCS_PER_PART = 5_000
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)``: the words of each text, 0 for null."""
+def document_sizes(docs: DataFrame, *also: str) -> DataFrame:
+    """``(doc_id, source, size)`` and the columns ``also``: the words of each text, 0 for null."""
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"))
+    return docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"), *also)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -57,21 +57,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return full.select("number", "source", "source_size", target.cast("double").alias("target"))
 
 
-def place_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+def place_documents(sizes: DataFrame, sources: DataFrame, *also: str) -> DataFrame:
     """Add each document's first word in the sequence of its source, as ``start``.
 
     A source is dealt to parts by a hash of doc_id; running totals within a part and over the
-    parts' sums give the position, so that no task sees a whole source.
+    parts' sums give the position, so that no task sees a whole source. The columns ``also`` tell
+    rows with the same doc_id, or none, apart.
     """
     parts = sizes.count() // _DOCS_PER_PART + 1
+    dealt = F.when(F.col("doc_id").isNull(), F.xxhash64(*also)).otherwise(F.xxhash64("doc_id")) if also else F.xxhash64("doc_id")
     named = sources.withColumnRenamed("source", "name")
     known = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "source", "size", "number", "source_size", "target",
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+        "doc_id", "source", "size", "number", "source_size", "target", *also,
+        F.pmod(dealt, F.lit(parts)).alias("part"))
     before = known.groupBy("number", "part").agg(F.sum("size").alias("part_size")).select(
         "number", "part", (F.sum("part_size").over(Window.partitionBy("number").orderBy("part")) - F.col("part_size"))
         .alias("before"))
-    running = Window.partitionBy("number", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("number", "part").orderBy("doc_id", "size", *also).rowsBetween(Window.unboundedPreceding, 0)
     return known.withColumn("start", F.sum("size").over(running) - F.col("size")).join(
         before, ["number", "part"]).withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
 
@@ -145,15 +147,17 @@ def mixed_text(docs: DataFrame) -> DataFrame:
     """The mix itself: ``(shard, slot, doc_id, source, from_word, n_words, text)``.
 
     One row per run of words, with white space turned to single spaces; a shard is read in order
-    of slot and then of doc_id. Documents are told apart by doc_id, so repeated ones should be
-    gone; those without doc_id are left out.
+    of slot and then of doc_id. Every row is a document of its own, also where it repeats a doc_id
+    or has none.
     """
-    sizes = cut(document_sizes(docs))
+    keyed = docs.withColumn("text_key", text_key())
+    sizes = cut(document_sizes(keyed, "text_key"))
     sources = source_targets(sizes)
-    placed = place_documents(sizes, sources)
-    runs = taken_pieces(placed, sources).join(placed.select("number", "start", "doc_id", "source", "size").where(
-        "size > 0"), ["number", "start"]).select("shard", "slot", "number", "doc_id", "source", "from_word", "n_words")
+    placed = place_documents(sizes, sources, "text_key")
+    runs = taken_pieces(placed, sources).join(placed.select("number", "start", "doc_id", "source", "size", "text_key").where(
+        "size > 0"), ["number", "start"]).select("shard", "slot", "number", "doc_id", "source", "from_word", "n_words", "text_key")
+    texts = keyed.where("text is not null").groupBy("text_key").agg(F.first("text").alias("text"))
     words = F.split(F.trim(F.regexp_replace("text", _SPACE, " ")), " ")
-    return runs.join(docs.select("doc_id", "text"), "doc_id").select(
+    return runs.join(texts, "text_key").select(
         "shard", F.struct("number", "slot").alias("slot"), "doc_id", "source", "from_word", "n_words",
         F.array_join(F.slice(words, F.col("from_word").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))

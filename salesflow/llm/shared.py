@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.session import shared_work_dir
 
@@ -15,6 +16,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def text_key() -> Column:
+    """Stands for ``text`` where rows are told apart or joined by it; null for null."""
+    return F.md5(F.col("text").cast("binary"))
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, so that later steps read it and a lost
     executor costs no recomputation."""

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import components
-from salesflow.llm.shared import cut, whole_groups
+from salesflow.llm.shared import cut, text_key, whole_groups
 from salesflow.llm.words import shingle_hashes, words_of
 
 BITS = 64
@@ -36,13 +36,15 @@ def fingerprint(hashes: np.ndarray) -> int:
     return int(bits.view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint long)`` of every whole text; null and blank texts have zero."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *also: str) -> DataFrame:
+    """``(doc_id, fingerprint long)`` of every whole text, and the string columns ``also``; null
+    and blank texts have zero."""
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "fingerprint": [
-                fingerprint(shingle_hashes(words_of(t), shingle_words)) for t in frame["text"]]})
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(of, "doc_id long, fingerprint long")
+                fingerprint(shingle_hashes(words_of(t), shingle_words)) for t in frame["text"]], **{c: frame[c] for c in also}})
+    return docs.select(F.col("doc_id").cast("long"), "text", *also).mapInPandas(
+        of, ", ".join(["doc_id long, fingerprint long", *(f"{c} string" for c in also)]))
 
 
 class BkForest:
@@ -131,6 +133,16 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     return rows.repartition("shard").sortWithinPartitions("shard").mapInPandas(search, "a long, b long")
 
 
+def _first_of_groups(prints: DataFrame, value: Column, radius: int) -> DataFrame:
+    """``(fingerprint, first)``: the smallest ``value`` in the group that a fingerprint is in."""
+    distinct = cut(prints.groupBy("fingerprint").agg(F.min(value).alias("least")))
+    roots = components(links(distinct.select("fingerprint"), radius))
+    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    firsts = placed.groupBy("root").agg(F.min("least").alias("first"))
+    return placed.join(firsts, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Group near copies: ``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
 
@@ -140,22 +152,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     or null if there is none. Other columns of ``docs`` are ignored; an empty table gives none.
     """
     prints = cut(fingerprints(docs, shingle_words))
-    distinct = cut(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    roots = components(links(distinct.select("fingerprint"), radius))
-    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    ids = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = placed.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(_first_of_groups(prints, F.col("doc_id"), radius), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest doc_id of their group
-    of near copies. Of rows that repeat a doc_id one stays; rows without doc_id all stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    """One row of ``docs``, with all its columns, of each group of near copies: the one with the
+    smallest doc_id, null last. Rows are told apart by doc_id and text, so different texts that
+    share a doc_id or have none are documents of their own."""
+    prints = cut(fingerprints(docs.withColumn("text_key", text_key()), shingle_words, "text_key"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    groups = prints.join(_first_of_groups(prints, row, radius), "fingerprint")
+    later = groups.where(~row.eqNullSafe(F.col("first")))
+    repeated = prints.groupBy("doc_id", "text_key").count().where("count > 1")
+    keyed = docs.withColumn("_text_key", text_key())
+
+    def joined(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        named = others.select(F.col("doc_id").alias("_other_id"), F.col("text_key").alias("_other_key")).distinct()
+        return rows.join(named, F.col("doc_id").cast("long").eqNullSafe(F.col("_other_id")) & F.col("_text_key").eqNullSafe(
+            F.col("_other_key")), how)
+    kept = joined(keyed, later, "left_anti")
+    return joined(kept, repeated, "left_anti").select(docs.columns).union(
+        joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(docs.columns))

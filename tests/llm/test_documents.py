@@ -103,6 +103,14 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_different_texts_with_one_id_stay(spark):
+    rng = random.Random(5)
+    a, b, c, d = (_words(rng, 60) for _ in range(4))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, c), (2, c), (None, d), (None, d), (None, a)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
+
+
 def test_large_shards_are_split(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SEARCHES_PER_TASK", 3)
     prints = spark.createDataFrame([(1 << k,) for k in range(20)] + [(0x7FFF << 40,)], "fingerprint long")
@@ -182,6 +190,9 @@ def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     assert all(abs(taken[s] - target[s]) <= mix.BLOCK_WORDS for s in sizes)
     text = mix.mixed_text(docs).agg(F.sum("n_words"), F.sum(F.size(F.split("text", " ")))).first()
     assert text[0] == text[1] == sum(taken.values())
+    shared = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, F.lit(7)).when(F.col("doc_id") % 3 == 1, F.col("doc_id")))
+    text = mix.mixed_text(shared).agg(F.sum("n_words"), F.sum(F.size(F.split("text", " ")))).first()
+    assert text[0] == text[1] == sum(taken.values())
     assert mix.mix_sources(odd_docs).count() == len(ODD) and mix.mix_sources(no_docs).count() == 0
 
 
