@@ -1,13 +1,26 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components: of a graph given as a table of links, and of pairs within one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.shared import cut
 
 
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give both ends of every pair one label, the smallest position among all it joins."""
+    while a.size:
+        for x in (a, b):
+            while np.any(label[label[x]] != label[x]):
+                label[x] = label[label[x]]
+        one, two = label[a], label[b]
+        apart = one != two
+        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
+        np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
+
+
 def _pull(links: DataFrame, both_sides: bool) -> DataFrame:
     """Point the neighbours of every node to the smallest of them (a star around it)."""
     near = links.select(F.col("a").alias("node"), F.col("b").alias("other"))

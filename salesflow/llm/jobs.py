@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, leaks, main_text, mix, neighbours, passages, personal, quality, simhash
+from salesflow.llm import (
+    codes,
+    language,
+    leaks,
+    main_text,
+    manifest,
+    mix,
+    near_vectors,
+    neighbours,
+    passages,
+    personal,
+    quality,
+    simhash,
+)
 from salesflow.llm.shared import read
 
 
@@ -67,6 +80,26 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked after line breaks went from every other one.
+
+    Which documents are tampered with is decided by the CRC-32 of their id."""
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    return manifest.build_manifest(read(spark, data_dir, "documents"), tampered).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in four bytes, with the error of each and of all that share its label."""
+    return codes.compress_vectors(read(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct links and group of near copies of every vector."""
+    return near_vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read(spark, data_dir, "pages"))

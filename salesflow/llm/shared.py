@@ -30,6 +30,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join ``facts``, one row per ``key`` with the number of its rows as ``holders``, to ``rows``.
+
+    Facts that over a thousandth of all rows need, at most a thousand of them, are broadcast. So no
+    task gets all rows of a frequent key. Rows without facts are left out.
+    """
+    often = F.col("holders") > F.lit(rows.count() / 1000)
+    hot, rest = facts.where(often).drop("holders"), facts.where(~often).drop("holders")
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(rest, key))
+
+
 def whole_groups(frames: Iterator[pd.DataFrame], key: str, rows: int = 200_000) -> Iterator[pd.DataFrame]:
     """Regroup frames sorted by ``key`` so that no group is split between two of them.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.components import components
+from salesflow.llm.components import components, join_labels
 from salesflow.llm.shared import cut, text_key, whole_groups
 from salesflow.llm.words import shingle_hashes, words_of
 
@@ -87,23 +87,11 @@ class BkForest:
                 who, node = np.repeat(who, n), self.child[np.repeat(low, n) + step]
 
 
-def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give both ends of every pair one label, the smallest position among all it joins."""
-    while a.size:
-        for x in (a, b):
-            while np.any(label[label[x]] != label[x]):
-                label[x] = label[label[x]]
-        one, two = label[a], label[b]
-        apart = one != two
-        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
-        np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
-
-
 def _linked(frame: pd.DataFrame, radius: int) -> pd.DataFrame:
     value = frame["fingerprint"].to_numpy().view(np.uint64)
     forest, label = BkForest(frame["shard"].to_numpy(), value), np.arange(len(value))
     for a, b in forest.within(np.flatnonzero(frame["asks"].to_numpy()), radius):
-        _join(label, a, b)
+        join_labels(label, a, b)
     while np.any(label[label] != label):
         label = label[label]
     moved = np.flatnonzero(label != np.arange(len(label)))
