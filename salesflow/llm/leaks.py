@@ -2,8 +2,9 @@
 
 Every window of a document that is as long as a benchmark item gets a SimHash fingerprint. An
 index over bit blocks finds the items within a Hamming radius of it, and the exact similarity of
-the two multisets of word shingles decides. Items longer than a document are compared with the
-whole of it; those are found by the document's rarest shingles.
+the two multisets of word shingles decides. No radius covers every similar pair where shingles repeat,
+so items that share enough shingles with a window are compared whatever their fingerprints. Items
+longer than a document are compared with the whole of it; those are found by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -38,14 +39,16 @@ def _counts(hashes: np.ndarray) -> dict[int, int]:
 def _window_prints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Fingerprints of the windows of ``length`` shingles that begin at ``starts``."""
     out = np.empty(len(starts), np.uint64)
-    for at in range(0, len(starts), 4096):
-        some = starts[at:at + 4096]
+    # Windows far apart are counted separately, so that the text between them takes no memory.
+    cuts = np.union1d(np.arange(0, len(starts), 4096), np.flatnonzero(np.diff(starts) > 4096) + 1)
+    for at, end in zip(cuts, np.r_[cuts[1:], len(starts)]):
+        some = starts[at:end]
         low = int(some[0])
         part = np.ascontiguousarray(hashes[low:int(some[-1]) + length])
         votes = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").cumsum(axis=0, dtype=np.int32)
         votes = np.vstack([np.zeros((1, BITS), np.int32), votes])
         ones = votes[some - low + length] - votes[some - low]
-        out[at:at + 4096] = np.packbits(2 * ones > length, axis=1, bitorder="little").view(np.uint64).ravel()
+        out[at:end] = np.packbits(2 * ones > length, axis=1, bitorder="little").view(np.uint64).ravel()
     return out
 
 
@@ -102,6 +105,23 @@ class ItemIndex:
         met = np.unique(np.concatenate([self.holders[self.first[p]:self.first[p + 1]] for p in rare] or [self.holders[:0]]))
         return met[(self.length[met] > size) & (self.length[met] * least <= size + 1e-9)]
 
+    def _sharing(self, place: np.ndarray, known: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+        """(item, starts of windows) where a window shares enough shingles to be as similar as ``least``."""
+        at = np.flatnonzero(known)
+        low, n = self.first[place[at]], self.first[place[at] + 1] - self.first[place[at]]
+        met = self.holders[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        pairs = np.unique(met * len(place) + np.repeat(at, n))
+        items, first = np.unique(pairs // len(place), return_index=True)
+        for k, own in zip(items.tolist(), np.split(pairs % len(place), first[1:])):
+            length = int(self.length[k])
+            enough = int(np.ceil(2 * length * least / (1 + least) - 1e-9))
+            if length > len(place) or len(own) < enough:
+                continue
+            dense = np.flatnonzero(own[enough - 1:] - own[:len(own) - enough + 1] < length)
+            begins, ends = np.maximum(own[dense + enough - 1] - length + 1, 0), np.minimum(own[dense], len(place) - length) + 1
+            if len(dense):
+                yield k, np.unique(np.concatenate([np.arange(a, b) for a, b in zip(begins, ends)]))
+
     def search(self, text: str | None, least: float = SIMILARITY) -> dict[int, tuple[float, int]]:
         """Items found in a text: position in ``items`` to (similarity, first word)."""
         hashes = _shingles(text)
@@ -113,6 +133,7 @@ class ItemIndex:
         shared = np.r_[0, np.cumsum(known)]
         if not shared[-1]:
             return found
+        dense = False
         for length in self.by_length:
             if length > len(hashes):
                 break
@@ -121,11 +142,16 @@ class ItemIndex:
             starts = np.flatnonzero(shared[length:] - shared[:-length] >= enough)
             if not len(starts):
                 continue
+            dense = True
             for w, k in self._near(_window_prints(hashes, starts, length), length):
                 start = int(starts[w])
                 alike = self._similarity(hashes[start:start + length], k)
                 if alike >= least and (k not in found or alike > found[k][0]):
                     found[k] = alike, start
+        for k, starts in self._sharing(place, known, least) if dense else ():
+            for start in starts.tolist() if k not in found else ():
+                if (alike := self._similarity(hashes[start:start + int(self.length[k])], k)) >= max(least, found.get(k, (0.0,))[0] + 1e-12):
+                    found[k] = alike, start
         for k in self._longer(place, known, least).tolist() if len(hashes) < self.length.max() else ():
             if (alike := self._similarity(hashes, k)) >= least:
                 found[k] = alike, 0

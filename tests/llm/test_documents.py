@@ -111,6 +111,12 @@ def test_different_texts_with_one_id_stay(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
 
 
+def test_columns_of_any_name_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "one text", "a", "b", "c"), (2, "another", "d", "e", "f")],
+                                 "doc_id long, text string, _text_key string, text_key string, fingerprint string")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_large_shards_are_split(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SEARCHES_PER_TASK", 3)
     prints = spark.createDataFrame([(1 << k,) for k in range(20)] + [(0x7FFF << 40,)], "fingerprint long")
@@ -162,6 +168,53 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd_docs, no_docs):
     assert leaks.without_leaks(odd_docs, benchmark.limit(0)).count() == len(ODD)
 
 
+def _similar_pairs(docs: list[str], items: list[str], least: float) -> set[tuple[int, int]]:
+    """Every window of every document against every item, by their multisets of five-word shingles."""
+    def shingles(text):
+        words = text.lower().split()
+        return [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))]
+    out = set()
+    for d, text in enumerate(docs):
+        have = shingles(text)
+        for i, item in enumerate(items):
+            want = Counter(shingles(item))
+            size = min(want.total(), len(have))
+            for at in range(len(have) - size + 1):
+                own = Counter(have[at:at + size])
+                if size and (both := (own & want).total()) / (size + want.total() - both) >= least - 1e-12:
+                    out.add((d, i))
+    return out
+
+
+def test_leaks_equal_a_comparison_of_all_windows():
+    rng = random.Random(16)
+    items, docs = [], []
+    for k in range(120):
+        # Few different words and repeated pairs, so that shingles repeat; k sets how much.
+        words = [f"w{k}{rng.choice('abcdefgh'[:2 + k % 7])}" for _ in range(rng.randrange(3, 30))]
+        if k % 3 == 0:
+            words = [f"x{k}", f"y{k}"] * rng.randrange(3, 8) + [f"z{k}"]
+        items.append(" ".join(words))
+        for _ in range(3):
+            changed = list(words)
+            for _ in range(rng.randrange(4)):
+                changed[rng.choice([0, -1, rng.randrange(len(words))])] = rng.choice(["other", words[0]])
+            cut = changed[rng.randrange(2):len(changed) - rng.randrange(2)]
+            docs.append(" ".join([*_words(rng, rng.randrange(12)).split(), *cut, *_words(rng, rng.randrange(12)).split()]))
+    index = leaks.ItemIndex(list(range(len(items))), items)
+    found = {(d, index.items[k][0]) for d, text in enumerate(docs) for k in index.search(text)}
+    assert found == _similar_pairs(docs, items, leaks.SIMILARITY)
+
+
+def test_mixed_text_is_what_its_words_say(spark):
+    text = " ".join(f"w{i}" for i in range(5_000))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "a"), (3, "\t".join(text.split()), "b"), (4, None, "b")],
+                                 "doc_id long, text string, source string")
+    runs = mix.mixed_text(docs).collect()
+    assert {r["doc_id"] for r in runs} == {1, 2, 3}
+    assert all(r["text"].split(" ") == text.split(" ")[r["from_word"]:r["from_word"] + r["n_words"]] for r in runs)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(8)
     rows = [(i, "word " * rng.randrange(400), rng.choice("aaaabc") if i % 9 else None) for i in range(600)]
