@@ -154,10 +154,14 @@ def mixed_text(docs: DataFrame) -> DataFrame:
     sizes = cut(document_sizes(keyed, "text_key"))
     sources = source_targets(sizes)
     placed = place_documents(sizes, sources, "text_key")
-    runs = taken_pieces(placed, sources).join(placed.select("number", "start", "doc_id", "source", "size", "text_key").where(
-        "size > 0"), ["number", "start"]).select("shard", "slot", "number", "doc_id", "source", "from_word", "n_words", "text_key")
+    runs = taken_pieces(placed, sources).groupBy("number", "start").agg(
+        F.collect_list(F.struct("shard", "slot", "from_word", "n_words")).alias("runs"))
+    taken = runs.join(placed.where("size > 0"), ["number", "start"]).select("number", "doc_id", "source", "text_key", "runs")
     texts = keyed.where("text is not null").groupBy("text_key").agg(F.first("text").alias("text"))
-    words = F.split(F.trim(F.regexp_replace("text", _SPACE, " ")), " ")
-    return runs.join(texts, "text_key").select(
-        "shard", F.struct("number", "slot").alias("slot"), "doc_id", "source", "from_word", "n_words",
-        F.array_join(F.slice(words, F.col("from_word").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))
+    # A text is split once for all of its runs: the outer array has just one element, its words.
+    split = F.array(F.split(F.trim(F.regexp_replace("text", _SPACE, " ")), " "))
+    pieces = F.flatten(F.transform(split, lambda words: F.transform("runs", lambda run: F.struct(
+        run["shard"].alias("shard"), run["slot"].alias("slot"), run["from_word"].alias("from_word"), run["n_words"].alias("n_words"),
+        F.array_join(F.slice(words, run["from_word"].cast("int") + 1, run["n_words"].cast("int")), " ").alias("text")))))
+    return taken.join(texts, "text_key").select("number", "doc_id", "source", F.inline(pieces)).select(
+        "shard", F.struct("number", "slot").alias("slot"), "doc_id", "source", "from_word", "n_words", "text")
