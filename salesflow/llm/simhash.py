@@ -153,12 +153,13 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     groups = prints.join(_first_of_groups(prints, row, radius), "fingerprint")
     later = groups.where(~row.eqNullSafe(F.col("first")))
     repeated = prints.groupBy("doc_id", "text_key").count().where("count > 1")
-    keyed = docs.withColumn("_text_key", text_key())
+    key = "_" * max(len(c) for c in docs.columns) + "_text_key"  # longer than, so unlike, any column of docs
+    keyed = docs.withColumn(key, text_key())
 
     def joined(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         named = others.select(F.col("doc_id").alias("_other_id"), F.col("text_key").alias("_other_key")).distinct()
-        return rows.join(named, F.col("doc_id").cast("long").eqNullSafe(F.col("_other_id")) & F.col("_text_key").eqNullSafe(
+        return rows.join(named, F.col("doc_id").cast("long").eqNullSafe(F.col("_other_id")) & F.col(key).eqNullSafe(
             F.col("_other_key")), how)
     kept = joined(keyed, later, "left_anti")
     return joined(kept, repeated, "left_anti").select(docs.columns).union(
-        joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(docs.columns))
+        joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", key]).select(docs.columns))
