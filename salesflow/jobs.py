@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import plans
-from salesflow.operators import arrivals, clean, integrity, model, profile, quality, reports
+from salesflow.operators import arrivals, baskets, clean, integrity, model, profile, quality, refunds, reports
 from salesflow.schemas import REJECTED_LINES, SALES_LINES
 from salesflow.sources import read_feed, read_table, read_tables, spread
 
@@ -324,3 +324,13 @@ def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers by first-order month, with activity in later months."""
     return reports.customer_cohorts(*_sales(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancellation with the sales it returns units to, latest first."""
+    return refunds.match_cancellations(*read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines", "wh_cancel_lines"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of real products that share at least 1% of all baskets."""
+    return baskets.products_bought_together(*read_tables(spark, data_dir, "wh_invoice_lines", "wh_products"))
