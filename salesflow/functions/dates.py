@@ -36,6 +36,17 @@ def parse_local_datetime(text: Column, formats: Iterable[tuple[str, str]], what:
         parsed.isNull(), failure).otherwise(parsed)
 
 
+def is_local_datetime(text: Column, formats: Iterable[tuple[str, str]]) -> Column:
+    """Whether :func:`parse_local_datetime` accepts the text; it accepts NULL."""
+    readable = text.isNull()
+    for shape, pattern in formats:
+        if pattern == ISO_PATTERN:
+            readable = readable | (_iso_shaped(text) & text.try_cast("timestamp_ntz").isNotNull())
+        else:
+            readable = readable | (text.rlike(shape) & F.try_to_timestamp(text, F.lit(pattern)).isNotNull())
+    return readable
+
+
 def month_label(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp, built from its fields so no time-zone rule can shift it."""
     return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))

@@ -22,6 +22,7 @@ from salesflow.config import (
 )
 from salesflow.functions import (
     full_match,
+    is_local_datetime,
     line_total,
     month_label,
     null_if_token,
@@ -57,6 +58,20 @@ def map_na_tokens(raw: DataFrame, settings: FeedSettings = DEFAULT.feed) -> Data
     return raw.withColumns({c: null_if_token(F.col(c), settings.na_tokens) for c in TEXT_WITH_NA})
 
 
+def _fractional(customer: Column) -> Column:
+    return customer.isNotNull() & (F.isnan(customer) | (customer != F.floor(customer)) | (F.abs(customer) >= 9.0e18))
+
+
+def unreadable(settings: FeedSettings = DEFAULT.feed) -> dict[str, Column]:
+    """Per feed column, whether :func:`type_feed` would refuse a line for its value."""
+    price = F.col("unit_price")
+    return {
+        "invoice_date": ~is_local_datetime(F.col("invoice_date"), settings.date_formats),
+        "customer_id": F.coalesce(_fractional(F.col("customer_id")), F.lit(False)),
+        "unit_price": price.isNotNull() & price.try_cast(PRICE).isNull(),
+    }
+
+
 def type_feed(raw: DataFrame, settings: FeedSettings = DEFAULT.feed) -> DataFrame:
     """Typed feed: stripped codes and description, parsed local dates, exact prices and
     integer customer ids. Fails the job on an unparseable date or a fractional customer id.
@@ -64,14 +79,12 @@ def type_feed(raw: DataFrame, settings: FeedSettings = DEFAULT.feed) -> DataFram
     ``raw`` is the feed after :func:`map_na_tokens`. Row count and column order are kept.
     """
     cust = F.col("customer_id")
-    bad_customer = cust.isNotNull() & (F.isnan(cust) | (cust != F.floor(cust))
-                                       | (F.abs(cust) >= 9.0e18))
     typed = raw.withColumns({
         **{c: strip_whitespace(F.col(c)) for c in STRIPPED},
         "invoice_date": parse_local_datetime(F.col("invoice_date"), settings.date_formats,
                                              "invoice_date"),
         "unit_price": F.col("unit_price").cast(PRICE),
-        "customer_id": F.when(bad_customer, F.raise_error(F.concat(
+        "customer_id": F.when(_fractional(cust), F.raise_error(F.concat(
             F.lit("fractional customer_id: "), cust.cast("string")))).otherwise(cust.cast("bigint")),
     })
     return typed.select(*FEED_COLUMNS, *[c for c in DELIVERY_COLUMNS if c in raw.columns])
@@ -163,6 +176,18 @@ def route_counts(raw_rows: DataFrame, routed: DataFrame) -> DataFrame:
     ])))
 
 
+def reconciled(raw: int, seen: dict[str, int]) -> dict[str, int]:
+    """Rows per route from the delivered rows and what was seen while writing: ``copies``, all
+    delivered copies of the distinct lines, and the distinct lines of each route.
+
+    Raises if raw = duplicate + cancellation + rejected + clean does not hold."""
+    kept = {route: seen[route] for route in (CANCELLATION, REJECTED, CLEAN)}
+    counts = {"raw": raw, "duplicate": seen["copies"] - sum(kept.values()), **kept}
+    if raw != seen["copies"]:
+        raise RuntimeError(f"route counts do not reconcile: {counts}")
+    return counts
+
+
 def reject_reason_counts(rejected_lines: DataFrame) -> DataFrame:
     """Rejected rows per reason, most frequent first, ties by reason."""
     return (rejected_lines.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))

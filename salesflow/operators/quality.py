@@ -228,6 +228,17 @@ def quality_report_by(df: DataFrame, by: str, rules: Sequence[Rule] | None = Non
         _status(F.col("severity"), F.col("rows_failed")).alias("status"))
 
 
+def report_per_delivery(deliveries: DataFrame, clean: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """The full rule report of each delivery: all rules for every row of ``deliveries``, also for one
+    without clean rows. ``clean`` holds the clean rows with the ``source_file`` they came in."""
+    rules = tuple(rules or default_rules())
+    expected = deliveries.select("*", F.inline(F.array(*[F.struct(
+        F.lit(r.name).alias("rule_name"), F.lit(r.dimension).alias("dimension"), F.lit(r.severity).alias("severity"))
+        for r in rules])))
+    counted = quality_report_by(clean, "source_file", rules, key_columns=SALES_KEY).drop("status")
+    return _finish(expected.join(counted, ["source_file", "rule_name"], "left").na.fill(0, ["rows_checked", "rows_failed"]))
+
+
 def gate_summary(report: DataFrame) -> DataFrame:
     """passed / warned / failed rule counts and the gate verdict of a quality report."""
     return report.agg(

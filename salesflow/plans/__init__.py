@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
 from salesflow.operators import quality
-from salesflow.plans import merge, refresh, stages
+from salesflow.plans import deliveries, merge, refresh, stages
 from salesflow.schemas import QUALITY_REPORT, REJECTED_LINES, SALES_LINES, WAREHOUSE
 from salesflow.sources.csv import read_csv
 from salesflow.sources.snapshots import SnapshotStore, new_version
 from salesflow.sources.tables import read_feed, read_table, table_path
 
 __all__ = [
-    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "end_to_end_refresh",
-    "export_stage_csv", "load_warehouse",
-    "merge", "merge_feed_into_warehouse", "refresh", "rejected_lines", "resume_interrupted_refresh",
+    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "deliveries", "end_to_end_refresh",
+    "export_stage_csv", "load_new_deliveries", "load_warehouse",
+    "merge", "merge_feed_into_warehouse", "quality_report_history", "refresh", "rejected_lines", "resume_interrupted_refresh",
     "run_reports", "run_sql_reports", "stages", "validate_clean_sales",
 ]
 
@@ -79,10 +79,10 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate stage: rule report over the stored clean sales, saved before the gate;
-    raises when an error rule fails."""
+    """Validate stage: rule report over the stored clean sales, saved and returned whatever its
+    verdict. After a failed error rule the stage does not count as done."""
     store, key = _ensure_clean(spark, data_dir)
-    stages.run_validate(spark, store, new_version(), key)
+    stages.run_validate(spark, store, new_version(), key, gate=False)
     order = F.array(*[F.lit(r.name) for r in quality.default_rules()])
     return store.read("quality_report", QUALITY_REPORT).orderBy(F.array_position(order, F.col("rule_name")))
 
@@ -162,3 +162,14 @@ def export_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     store, key = _ensure_clean(spark, data_dir)
     paths = stages.export_stage_csv(store, new_version(), key)
     return read_csv(spark, paths["sales_clean_csv"], SALES_LINES)
+
+
+def load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every new export file into the one current warehouse; returns each delivery's outcome."""
+    store = stages.default_store(spark, "deliveries", data_dir)
+    return deliveries.load_deliveries(spark, read_feed(spark, data_dir), store).drop("reason")
+
+
+def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of every export file, with each rule's pass rate against the file before."""
+    return deliveries.quality_history(read_feed(spark, data_dir), stages.default_store(spark, "deliveries", data_dir))

@@ -45,7 +45,8 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
     """Run the four stages in order and return one (stage, status, rows) row per stage.
 
     With ``reuse``, stages already published in ``store`` for the same ``key`` (and all
-    stages before them) are not run again and report their recorded rows. ``before_stage``
+    stages before them) are not run again and report their recorded rows. If another input was
+    refreshed since, what they published is made current again once all stages have succeeded. ``before_stage``
     is called with each stage name before it runs (for monitoring or to stop a run)."""
     version = new_version()
     results: list[tuple[str, str, int | None]] = []
@@ -91,11 +92,20 @@ def refresh(spark: SparkSession, raw: DataFrame, store: SnapshotStore, key: str,
                 _LOG.exception("stage %s failed", stage)
                 failed = True
                 results.append((stage, FAILED, None))
+        if reuse and not failed:
+            _make_current(store, key)
         if pending_load is not None:
             pending_load.exception()  # wait for it; a load after a failed gate is discarded
     return spark.createDataFrame(results, STAGE_STATUS)
 
 
+def _make_current(store: SnapshotStore, key: str) -> None:
+    """Publish again what this input gave, in one commit, where another input's tables are current."""
+    own = store.built_from(key).current()
+    if any(store.current()[name] != path for name, path in own.items()):
+        store.commit(new_version(), "resume", key, own)
+
+
 def _run_stage(spark: SparkSession, stage: str, raw: DataFrame, store: SnapshotStore,
                version: str, key: str, settings: Settings) -> int:
     if stage == "clean":

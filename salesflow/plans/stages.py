@@ -14,8 +14,9 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,10 +65,11 @@ class StageCheckError(RuntimeError):
 
 
 def _code_fingerprint() -> str:
-    """Hash of the library's own source, so outputs of changed code are never reused."""
+    """Hash of the source that the stages are made of, so outputs of changed code are never reused."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
+    for folder in (os.path.join(root, name) for name in ("", "functions", "operators", "plans", "sources")):
+        files = os.listdir(folder)
         for name in sorted(f for f in files if f.endswith(".py")):
             with open(os.path.join(folder, name), "rb") as handle:
                 digest.update(name.encode() + handle.read())
@@ -118,18 +120,26 @@ def run_clean(spark: SparkSession, raw: DataFrame, store: SnapshotStore, version
     """Type, deduplicate and route the raw feed; write sales_clean, cancellations and
     rejected in one pass; reconcile the route counts; publish.
 
-    The routed lines are written once, partitioned by dataset, so the deduplication shuffle
-    runs once and each dataset is its own folder. The reconciliation compares an independent
-    count of the input with the copies recorded in the written data."""
+    The routed lines are written once, partitioned by dataset and reject reason, so the
+    deduplication shuffle runs once. Clean sales and cancellations stay where they are; only the
+    rejected lines are written again, with the columns they are handed out with. The reconciliation
+    compares an independent count of the input with the copies counted while writing."""
     typed = clean.type_feed(clean.map_na_tokens(spread(raw), settings.feed), settings.feed)
     routed = clean.route(typed)
     dataset = F.create_map(*[F.lit(x) for kv in clean.DATASETS.items() for x in kv])[F.col("route")]
-    staged_path = store.write("clean_stage", routed.withColumn("dataset", dataset), version,
-                              partition_by=("dataset",))
-    tables = {name: f"{staged_path}/dataset={name}" for name in STAGE_DATASETS}
-    written = spark.read.parquet(staged_path).select("copies", "route")
-    counts_df = clean.route_counts(raw, written)
-    counts = {r["route"]: int(r["rows"]) for r in counts_df.collect()}  # fails if not reconciled
+    reasons = [name for name, _ in clean.REJECT_RULES]
+    seen = Observation()
+    staged = routed.observe(
+        seen, F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
+        *[F.count_if(F.col("route") == route).alias(route) for route in clean.DATASETS])
+    staged_path = store.write("clean_stage", staged.select(
+        *clean.SALES_COLUMNS, F.concat_ws("-", dataset, "reject_reason").alias("dataset")), version, partition_by=("dataset",))
+    counts = clean.reconciled(raw.count(), seen.get)
+    tables = {name: f"{staged_path}/dataset={name}" for name in ("sales_clean", "cancellations")}
+    # A reason that no line has leaves no folder, which reads as an empty frame.
+    refused = [store.read("rejected", SALES_LINES, f"{staged_path}/dataset=rejected-{reason}").withColumn("reject_reason", F.lit(reason))
+               for reason in reasons]
+    tables["rejected"] = store.write("rejected", reduce(DataFrame.union, refused).select(*clean.REJECTED_COLUMNS), version)
     sales = store.read("sales_clean", SALES_LINES, tables["sales_clean"])
     rejected = store.read("rejected", REJECTED_LINES, tables["rejected"])
     small = {
@@ -151,21 +161,25 @@ def run_validate(spark: SparkSession, store: SnapshotStore, version: str, key: s
                  settings: Settings = DEFAULT, gate: bool = True) -> list:
     """Check the stored clean sales against the quality rules, save the report, then gate.
 
-    Returns the twelve report rows; raises :class:`QualityGateError` after saving when an
-    error rule fails and ``gate`` is set."""
+    The report is saved with the numbers of passed, warned and failed rules. Returns the twelve report
+    rows. When an error rule fails, the stage does not count as done, and with ``gate`` set it raises
+    :class:`QualityGateError`, so that no later stage starts."""
     store = store.built_from(key)
     sales = store.read("sales_clean", SALES_LINES)
     report = quality.quality_report(sales, quality.default_rules(settings.quality))
     path = store.write("quality_report", report.coalesce(1), version)
-    csv_path = store.write("quality_report_csv", as_report_csv(
-        store.read("quality_report", QUALITY_REPORT, path)), version, fmt="csv", **CSV_OPTIONS)
-    rows = store.read("quality_report", QUALITY_REPORT, path).collect()
+    saved = store.read("quality_report", QUALITY_REPORT, path)
+    csv_path = store.write_file("quality_report.csv", as_report_csv(saved), version, **CSV_OPTIONS)
+    verdict_path = store.write("quality_verdict", quality.gate_summary(saved).coalesce(1), version)
+    rows = saved.collect()
     # The report is published whatever the verdict; the stage counts as done only when
     # the gate passes, so a restart re-checks a failed gate.
     store.commit(version, "quality_report", key,
-                 {"quality_report": path, "quality_report_csv": csv_path}, rows=len(rows))
-    if gate and any(r["status"] == quality.FAIL for r in rows):
-        raise quality.QualityGateError(rows)
+                 {"quality_report": path, "quality_report_csv": csv_path, "quality_verdict": verdict_path}, rows=len(rows))
+    if any(r["status"] == quality.FAIL for r in rows):
+        if gate:
+            raise quality.QualityGateError(rows)
+        return rows
     store.commit(version, "validate", key, {}, rows=len(rows))
     return rows
 
@@ -302,8 +316,7 @@ def run_reports_stage(spark: SparkSession, store: SnapshotStore, version: str, k
     built = build_reports(tables["invoices"], tables["invoice_items"], tables["cancellation_items"],
                           tables["products"], settings)
     paths = concurrently({
-        name: (lambda name=name: store.write(f"reports/{name}.csv", as_report_csv(built[name]), version,
-                                             fmt="csv", **CSV_OPTIONS))
+        name: (lambda name=name: store.write_file(f"{name}.csv", as_report_csv(built[name]), version, **CSV_OPTIONS))
         for name in REPORTS})
     # Data rows of every written file, read back in one job.
     counted = [spark.read.options(header="true").csv(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
@@ -348,8 +361,7 @@ def run_sql_reports(spark: SparkSession, store: SnapshotStore, version: str, key
         with open(path, encoding="utf-8") as handle:
             built[stem] = spark.sql(handle.read())
     paths = concurrently({
-        stem: (lambda stem=stem, df=df: store.write(f"sql_reports/{stem}.csv", as_report_csv(df), version,
-                                                    fmt="csv", **CSV_OPTIONS))
+        stem: (lambda stem=stem, df=df: store.write_file(f"{stem}.csv", as_report_csv(df), version, **CSV_OPTIONS))
         for stem, df in built.items()})
     counts = [(stem, spark.read.options(header="true").csv(paths[stem]).count()) for stem in built]
     store.commit(version, "sql_reports", key, paths, rows=len(counts))

@@ -78,6 +78,20 @@ class SnapshotStore:
         writer.format(fmt).save(path)
         return path
 
+    def write_file(self, name: str, df: DataFrame, version: str, **options: str) -> str:
+        """Write ``df``, which has one partition, as one CSV file called ``name``.
+
+        Spark writes a folder with one part file; that file is then moved to its name."""
+        folder, target = self.table_path(f"files/{name}-parts", version), self.table_path("files", f"{version}/{name}")
+        df.write.mode("errorifexists").options(**options).csv(folder)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        part, = (f.getPath() for f in files.listStatus(path(folder)) if f.getPath().getName().startswith("part-"))
+        files.mkdirs(path(target).getParent())
+        if not files.rename(part, path(target)):
+            raise OSError(f"could not move {part.toString()} to {target}")
+        return target
+
     def commit(self, version: str, stage: str, input_key: str, tables: dict[str, str],
                rows: int | None = None) -> Commit:
         """Publish ``tables`` (name -> path) together in one commit record."""

@@ -4,7 +4,6 @@ on a small hand-built data folder."""
 from __future__ import annotations
 
 import csv
-import glob
 import os
 import tempfile
 
@@ -51,9 +50,9 @@ def test_refresh_runs_all_stages_and_writes_ordered_reports(spark, data_dir):
     st = store(spark)
     result = stage_rows(refresh.refresh(spark, read_feed(spark, data_dir), st, "k"))
     assert result == [("clean", "OK", 3), ("validate", "OK", 12), ("load", "OK", 3), ("report", "OK", 8)]
-    month_csv = glob.glob(st.current()["revenue_by_month"] + "/*.csv")
-    assert len(month_csv) == 1
-    with open(month_csv[0], newline="") as f:
+    for report in stages.REPORTS:
+        assert os.path.basename(st.current()[report]) == f"{report}.csv" and os.path.isfile(st.current()[report])
+    with open(st.current()["revenue_by_month"], newline="") as f:
         rows = list(csv.reader(f))
     assert rows == [["month", "revenue", "invoices", "avg_order_value"],
                     ["2024-01", "4.50", "1", "4.50"], ["2024-02", "3.00", "1", "3.00"]]
@@ -71,6 +70,17 @@ def test_failed_gate_keeps_the_previous_warehouse(spark, data_dir):
     assert tables_of(st) == before
 
 
+def test_validation_returns_all_rows_and_is_not_done_after_a_failure(spark):
+    folder = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", FEED + [line(invoice_no="10000005", quantity=0)])
+    st = store(spark)
+    stages.run_clean(spark, read_feed(spark, folder), st, new_version(), "k")
+    rows = stages.run_validate(spark, st, new_version(), "k", gate=False)
+    assert [r["rule_name"] for r in rows if r["status"] == "FAIL"] == ["quantity_positive"] and len(rows) == 12
+    assert st.last_commit("validate", "k") is None
+    verdict = spark.read.parquet(st.current()["quality_verdict"]).first()
+    assert (verdict["passed"] + verdict["warned"] + verdict["failed"], verdict["failed"], verdict["gate"]) == (12, 1, "FAIL")
+
+
 class Stop(Exception):
     pass
 
@@ -114,6 +124,9 @@ def test_resuming_one_delivery_after_another_loads_its_own_lines(spark, data_dir
     refresh.refresh(spark, read_feed(spark, data_dir), both, "first", reuse=True)
     refresh.refresh(spark, read_feed(spark, data_dir), alone, "first")
     assert tables_of(both.built_from("first")) == tables_of(alone)
+    # The resumed delivery's tables and reports are the current ones again.
+    assert tables_of(both) == tables_of(alone)
+    assert all(both.current()[report] == both.built_from("first").current()[report] for report in stages.REPORTS)
 
 
 def test_merge_replaces_redelivered_invoices_and_is_idempotent(spark, data_dir):
@@ -150,7 +163,8 @@ def test_stage_datasets_have_declared_schemas(spark, data_dir):
     st = store(spark)
     stages.run_clean(spark, read_feed(spark, data_dir), st, new_version(), "k")
     for name, schema in stages.STAGE_DATASETS.items():
-        assert st.read(name, schema).schema == schema
+        # Also what the files themselves hold, partition folders included.
+        assert spark.read.parquet(st.current()[name]).schema == schema
     assert os.path.isdir(st.root + "/_commits")
     assert read_table(spark, data_dir, "retail_lines").count() == len(FEED)
 
