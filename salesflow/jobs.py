@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import plans
-from salesflow.operators import arrivals, baskets, clean, integrity, model, profile, quality, refunds, reports
+from salesflow.operators import arrivals, baskets, clean, customers, integrity, model, prices, profile, quality, refunds, reports
 from salesflow.schemas import REJECTED_LINES, SALES_LINES
 from salesflow.sources import read_feed, read_table, read_tables, spread
 
@@ -334,3 +334,13 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of real products that share at least 1% of all baskets."""
     return baskets.products_bought_together(*read_tables(spark, data_dir, "wh_invoice_lines", "wh_products"))
+
+
+def rebooked_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancellation with the sales that made up for it within seven days."""
+    return refunds.rebooked_cancellations(*read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines", "wh_cancel_lines"))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 by recency, frequency and amount."""
+    return customers.rfm_scores(customer_value_summary(spark, data_dir), read_table(spark, data_dir, "wh_invoices"))

@@ -138,6 +138,18 @@ def route(typed: DataFrame, rules: Sequence[RejectRule] = REJECT_RULES) -> DataF
     return route_lines(count_copies(typed), rules)
 
 
+_COPIES_AT_ONCE = 10_000
+
+
+def each_copy(routed: DataFrame) -> DataFrame:
+    """One row per delivered copy of every distinct line, numbered from 0 as ``copy``.
+
+    Made in steps, so that no array grows with the copies of a hot line."""
+    last, step = F.col("copies") - 1, F.lit(_COPIES_AT_ONCE).cast("bigint")
+    in_steps = routed.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("bigint"), last, step)))
+    return in_steps.withColumn("copy", F.explode(F.sequence("_first", F.least(last, F.col("_first") + step - 1)))).drop("_first")
+
+
 SALES_COLUMNS = (*FEED_COLUMNS, "has_customer", "line_total", "invoice_month")
 REJECTED_COLUMNS = (*FEED_COLUMNS, "has_customer", "reject_reason")
 
@@ -176,14 +188,12 @@ def route_counts(raw_rows: DataFrame, routed: DataFrame) -> DataFrame:
     ])))
 
 
-def reconciled(raw: int, seen: dict[str, int]) -> dict[str, int]:
-    """Rows per route from the delivered rows and what was seen while writing: ``copies``, all
-    delivered copies of the distinct lines, and the distinct lines of each route.
+def reconciled(raw: int, written: dict[str, int]) -> dict[str, int]:
+    """Rows per route, in order, from the delivered rows and those written for each other route.
 
     Raises if raw = duplicate + cancellation + rejected + clean does not hold."""
-    kept = {route: seen[route] for route in (CANCELLATION, REJECTED, CLEAN)}
-    counts = {"raw": raw, "duplicate": seen["copies"] - sum(kept.values()), **kept}
-    if raw != seen["copies"]:
+    counts = {"raw": raw, **{route: written[route] for route in ROUTE_ORDER[1:]}}
+    if raw != sum(written.values()):
         raise RuntimeError(f"route counts do not reconcile: {counts}")
     return counts
 

@@ -3,7 +3,7 @@ warehouse, and the comparison of a feed with what is already stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
@@ -73,6 +73,31 @@ def _surplus(df: DataFrame, key: str, name: str) -> DataFrame:
                       ).select(F.lit(name).alias("constraint_name"), "violations")
 
 
+KEPT, CHECK_FAILED, MISSING_PARENT, DUPLICATE_KEY = "kept", "check_failed", "missing_parent", "duplicate_key"
+
+
+def judge_rows(table: DataFrame, key: tuple[str, ...] = (), first: tuple[Column, ...] = (), failed: Column | None = None,
+               parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``outcome`` to every row: ``kept``, or the first constraint that it breaks.
+
+    ``failed`` marks rows that fail a check. ``parents`` has, per referencing column, a table with the
+    kept keys in its only column; NULL refers to nothing. Of the rows left with one ``key``, the one that
+    comes ``first`` stays; rows with a NULL key all do."""
+    missing = F.lit(False)
+    for i, (column, parent) in enumerate((parents or {}).items()):
+        known = parent.select(F.col(parent.columns[0]).alias(f"_parent{i}")).where(f"_parent{i} is not null").distinct()
+        table = table.join(known, F.col(column) == F.col(f"_parent{i}"), "left")
+        missing = missing | (F.col(column).isNotNull() & F.col(f"_parent{i}").isNull())
+    failed = F.lit(False) if failed is None else F.coalesce(failed, F.lit(False))
+    judged = table.withColumn("outcome", F.when(failed, CHECK_FAILED).when(missing, MISSING_PARENT).otherwise(KEPT)).drop(
+        *(f"_parent{i}" for i in range(len(parents or {}))))
+    if not key:
+        return judged
+    turn = F.row_number().over(Window.partitionBy("outcome", *key).orderBy(*(first or key)))
+    return judged.withColumn("_turn", turn).withColumn("outcome", F.when(
+        (F.col("outcome") == KEPT) & (F.col("_turn") > 1) & F.col(key[0]).isNotNull(), DUPLICATE_KEY).otherwise(F.col("outcome"))).drop("_turn")
+
+
 def constraint_check(products: DataFrame, customers: DataFrame, invoices: DataFrame,
                      items: DataFrame) -> DataFrame:
     """Violations of the warehouse constraints: unique keys, a non-NULL product flag and

@@ -1,4 +1,4 @@
-"""Cancellations traced to the sales they reverse.
+"""Cancellations traced to the sales they reverse, and to later sales that make up for them.
 
 A customer's sales of one product form a stack: each cancellation returns units to the latest sale
 made by then that still has some, so that every refund can be counted against its invoice and month.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RETURNS = ("invoice_no string, customer_id long, stock_code string, sale_invoice_no string, sale_date timestamp_ntz, "
@@ -83,3 +83,45 @@ def match_cancellations(invoices: DataFrame, items: DataFrame, cancels: DataFram
     rest = returned.where(~traceable).select("invoice_no", *key, F.lit(None).cast("string").alias("sale_invoice_no"),
                                              F.lit(None).cast("timestamp_ntz").alias("sale_date"), "units", "amount")
     return matched.union(rest)
+
+
+def rebooked_cancellations(invoices: DataFrame, items: DataFrame, cancels: DataFrame, days: int = 7) -> DataFrame:
+    """Every cancellation with the sales of the same product to the same customer within ``days`` after it.
+
+    No cancellation is paired with its sales. Sales and both ends of each cancellation's time span are
+    put in one order per customer and code, and running totals at the ends are subtracted."""
+    key = ["customer_id", "stock_code"]
+    returned = cancelled_units(cancels)
+    known = returned.where("customer_id is not null and stock_code is not null and at is not null")
+    sales = sold_units(invoices, items).where("units > 0 and at is not null").join(known.select(*key).distinct(), key, "left_semi")
+    last = F.col("at") + F.make_dt_interval(F.lit(days))
+    nothing = F.lit(None)
+    # Of events at one time, a span begins before a sale and ends after it, so that both limits count.
+    events = known.select(*key, "invoice_no", "units", F.inline(F.array(
+        F.struct(F.col("at").alias("time"), F.lit(0).alias("turn")), F.struct(last.alias("time"), F.lit(2).alias("turn")))),
+        nothing.cast("long").alias("sold"), nothing.cast("timestamp_ntz").alias("sold_at")).union(
+        sales.select(*key, nothing.cast("string"), nothing.cast("long"), "at", F.lit(1), "units", "at"))
+    upward, downward = Window.partitionBy(*key).orderBy("time", "turn"), Window.partitionBy(*key).orderBy(F.desc("time"), F.desc("turn"))
+    totals = events.select("*", F.count("sold").over(upward).alias("sales"), F.coalesce(F.sum("sold").over(upward), F.lit(0)).alias("total"),
+                           F.min("sold_at").over(downward).alias("next_sale")).where("sold is null")
+    later, rebooked = F.max("sales") - F.min("sales"), F.max("total") - F.min("total")
+    counted = totals.groupBy("invoice_no", *key).agg(
+        F.min("time").alias("cancelled_at"), F.max("units").alias("units"), later.alias("later_sales"),
+        F.when(later > 0, F.min("next_sale")).alias("first_later_sale"), rebooked.alias("sold"))
+    rest = returned.where("customer_id is null or stock_code is null or at is null").select(
+        "invoice_no", *key, "at", "units", F.lit(0), nothing, F.lit(0))
+    return counted.union(rest).withColumn("rebooked_units", F.greatest(F.least("units", "sold"), F.lit(0))).drop("sold")
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+REBOOKED_CANCELLATIONS_SQL = """
+WITH c AS (SELECT invoice_no, customer_id, stock_code, min(invoice_date) AS t, CAST(coalesce(-sum(quantity), 0) AS BIGINT) AS units
+           FROM wh_cancel_lines GROUP BY ALL),
+h AS (SELECT invoice_no, invoice_date, customer_id FROM wh_invoices
+      QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY invoice_date NULLS LAST, customer_id NULLS LAST) = 1),
+s AS (SELECT invoice_no, stock_code, sum(quantity) AS units, any_value(invoice_date) AS t, any_value(customer_id) AS customer_id
+      FROM wh_invoice_lines JOIN h USING (invoice_no) GROUP BY ALL HAVING sum(quantity) > 0)
+SELECT c.invoice_no, c.customer_id, c.stock_code, c.t AS cancelled_at, c.units, count(s.t) AS later_sales,
+       min(s.t) AS first_later_sale, CAST(greatest(least(c.units, coalesce(sum(s.units), 0)), 0) AS BIGINT) AS rebooked_units
+FROM c LEFT JOIN s ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.t BETWEEN c.t AND c.t + INTERVAL 7 DAY
+GROUP BY c.invoice_no, c.customer_id, c.stock_code, c.t, c.units"""

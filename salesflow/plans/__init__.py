@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
-from salesflow.operators import quality
-from salesflow.plans import deliveries, merge, refresh, stages
+from salesflow.operators import prices, quality
+from salesflow.plans import constraints, deliveries, merge, refresh, stages
 from salesflow.schemas import QUALITY_REPORT, REJECTED_LINES, SALES_LINES, WAREHOUSE
 from salesflow.sources.csv import read_csv
 from salesflow.sources.snapshots import SnapshotStore, new_version
-from salesflow.sources.tables import read_feed, read_table, table_path
+from salesflow.sources.tables import read_feed, read_table, table_path, written_once
 
 __all__ = [
-    "cancellation_lines", "clean_raw_feed", "clean_sales_rows", "cleaned", "deliveries", "end_to_end_refresh",
-    "export_stage_csv", "load_new_deliveries", "load_warehouse",
-    "merge", "merge_feed_into_warehouse", "quality_report_history", "refresh", "rejected_lines", "resume_interrupted_refresh",
+    "cancellation_lines", "check_delivered_prices", "clean_raw_feed", "clean_sales_rows", "cleaned", "constraints",
+    "deliveries", "end_to_end_refresh", "enforce_warehouse_constraints", "export_stage_csv", "load_new_deliveries", "load_warehouse",
+    "merge", "merge_feed_into_warehouse", "product_price_history", "quality_report_history", "refresh", "rejected_lines", "resume_interrupted_refresh",
     "run_reports", "run_sql_reports", "stages", "validate_clean_sales",
 ]
 
@@ -173,3 +173,37 @@ def load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report of every export file, with each rule's pass rate against the file before."""
     return deliveries.quality_history(read_feed(spark, data_dir), stages.default_store(spark, "deliveries", data_dir))
+
+
+def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored tables under the names they have in the warehouse."""
+    return {name: read_table(spark, data_dir, table) for name, table in zip(
+        ("customers", "products", "invoices", "invoice_items", "cancellation_items"), WAREHOUSE)}
+
+
+def enforce_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ``wh_*`` tables anew without rows that break their keys and checks."""
+    key = stages.input_key(spark, [table_path(data_dir, t) for t in WAREHOUSE], DEFAULT)
+    store = stages.default_store(spark, "constrained", data_dir)
+    return constraints.enforce(spark, _stored(spark, data_dir), store, new_version(), key)
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product cost from when to when; stored as the table ``price_history``."""
+    key = stages.input_key(spark, [table_path(data_dir, t) for t in ("wh_invoices", "wh_invoice_lines")], DEFAULT)
+    tables, store, version = _stored(spark, data_dir), stages.default_store(spark, "prices", data_dir), new_version()
+    history = prices.price_history(tables["invoices"], tables["invoice_items"])
+    path = store.write("price_history", history, version)
+    store.commit(version, "price_history", key, {"price_history": path})
+    return store.read("price_history", history.schema, path)
+
+
+def check_delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered sales with unusual prices per product; the lines are stored as ``unusual_prices``."""
+    cleaned_feed, key = _ensure_clean(spark, data_dir)
+    sales = cleaned_feed.read("sales_clean", SALES_LINES)
+    store, version = stages.default_store(spark, "prices", data_dir), new_version()
+    usual = written_once(prices.usual_prices(_stored(spark, data_dir)["invoice_items"]))
+    store.commit(version, "unusual_prices", key, {
+        "unusual_prices": store.write("unusual_prices", prices.unusual_lines(sales, usual), version)})
+    return prices.check_delivered_prices(sales, usual)

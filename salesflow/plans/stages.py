@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,21 +120,21 @@ def run_clean(spark: SparkSession, raw: DataFrame, store: SnapshotStore, version
     """Type, deduplicate and route the raw feed; write sales_clean, cancellations and
     rejected in one pass; reconcile the route counts; publish.
 
-    The routed lines are written once, partitioned by dataset and reject reason, so the
-    deduplication shuffle runs once. Clean sales and cancellations stay where they are; only the
-    rejected lines are written again, with the columns they are handed out with. The reconciliation
-    compares an independent count of the input with the copies counted while writing."""
+    All delivered lines are written once, surplus copies included, partitioned by dataset and reject
+    reason, so the deduplication shuffle runs once. Clean sales and cancellations stay where they are;
+    only the rejected lines are written again, with the columns they are handed out with. The
+    reconciliation compares an independent count of the input with what was written."""
     typed = clean.type_feed(clean.map_na_tokens(spread(raw), settings.feed), settings.feed)
-    routed = clean.route(typed)
     dataset = F.create_map(*[F.lit(x) for kv in clean.DATASETS.items() for x in kv])[F.col("route")]
     reasons = [name for name, _ in clean.REJECT_RULES]
-    seen = Observation()
-    staged = routed.observe(
-        seen, F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
-        *[F.count_if(F.col("route") == route).alias(route) for route in clean.DATASETS])
-    staged_path = store.write("clean_stage", staged.select(
-        *clean.SALES_COLUMNS, F.concat_ws("-", dataset, "reject_reason").alias("dataset")), version, partition_by=("dataset",))
-    counts = clean.reconciled(raw.count(), seen.get)
+    placed = F.when(F.col("copy") > 0, "duplicates").otherwise(F.concat_ws("-", dataset, "reject_reason"))
+    staged_path = store.write("clean_stage", clean.each_copy(clean.route(typed)).select(*clean.SALES_COLUMNS, placed.alias("dataset")),
+                              version, partition_by=("dataset",))
+    written = spark.read.schema(T.StructType([*SALES_LINES.fields, T.StructField("dataset", T.StringType())])).parquet(staged_path)
+    rows = {r["dataset"]: r["count"] for r in written.groupBy("dataset").count().collect()}
+    counts = clean.reconciled(raw.count(), {
+        "duplicate": rows.get("duplicates", 0), clean.CANCELLATION: rows.get("cancellations", 0), clean.CLEAN: rows.get("sales_clean", 0),
+        clean.REJECTED: sum(rows.get(f"rejected-{reason}", 0) for reason in reasons)})
     tables = {name: f"{staged_path}/dataset={name}" for name in ("sales_clean", "cancellations")}
     # A reason that no line has leaves no folder, which reads as an empty frame.
     refused = [store.read("rejected", SALES_LINES, f"{staged_path}/dataset=rejected-{reason}").withColumn("reject_reason", F.lit(reason))

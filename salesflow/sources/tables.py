@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.schemas import TABLES
+from salesflow.session import shared_work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,3 +41,11 @@ def spread(df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line-item feed ``retail_lines`` as delivered (before NA mapping)."""
     return read_table(spark, data_dir, "retail_lines")
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that several steps use what was
+    computed once, also after an executor is lost."""
+    folder = f"{shared_work_dir(df.sparkSession)}/intermediate-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

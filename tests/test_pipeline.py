@@ -9,11 +9,12 @@ import tempfile
 
 import pytest
 
+from salesflow.operators import clean
 from salesflow.plans import merge, refresh, stages
 from salesflow.schemas import WAREHOUSE
 from salesflow.sources.snapshots import SnapshotStore, new_version
 from salesflow.sources.tables import read_feed, read_table
-from tests.builders import line, write_data_dir
+from tests.builders import feed, line, write_data_dir
 
 # A made-up feed: two invoices, a repeat, a cancellation, a reject and an anonymous sale.
 FEED = [
@@ -70,6 +71,13 @@ def test_failed_gate_keeps_the_previous_warehouse(spark, data_dir):
     assert tables_of(st) == before
 
 
+def test_every_copy_of_a_line_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(clean, "_COPIES_AT_ONCE", 3)
+    st = store(spark)
+    counts = stages.run_clean(spark, feed(spark, *[line()] * 10, *FEED), st, new_version(), "k").route_counts
+    assert counts == {"raw": 16, "duplicate": 11, "cancellation": 1, "rejected": 1, "clean": 3}
+
+
 def test_validation_returns_all_rows_and_is_not_done_after_a_failure(spark):
     folder = write_data_dir(spark, tempfile.mkdtemp(prefix="data-") + "/d", FEED + [line(invoice_no="10000005", quantity=0)])
     st = store(spark)
