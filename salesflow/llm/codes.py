@@ -25,7 +25,7 @@ ROUNDS = 4
 SCALE = 1024
 # Components of this size or more are refused: errors could outgrow 64 bits.
 LARGEST = 65_536
-_ROWS_AT_ONCE = 8_192
+_ROWS_AT_ONCE = 1_024
 
 
 class Codebook:
@@ -52,6 +52,16 @@ class Codebook:
             left &= self.before[d, high] ^ self.before[d, low]
         return np.nonzero(np.unpackbits(left.view(np.uint8), axis=1, count=len(self.entries), bitorder="little"))
 
+    def _squares(self, parts: np.ndarray, row: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Squared distances of the given pairs, exactly."""
+        most = max(int(np.abs(parts).max()), int(np.abs(self.entries).max()))
+        if 4 * len(row) > len(parts) * len(self.entries) and 4 * most * most * parts.shape[1] < 2 ** 53:
+            # Where masks leave many pairs, one product of whole numbers gives all of them faster.
+            own, others = parts.astype(np.float64), self.entries.astype(np.float64)
+            every = (own ** 2).sum(axis=1)[:, None] + (others ** 2).sum(axis=1) - 2 * own @ others.T
+            return every[row, entry].astype(np.int64)
+        return ((parts[row] - self.entries[entry]) ** 2).sum(axis=1)
+
     def _usual_distance(self, parts: np.ndarray) -> int:
         some = parts[:: max(1, len(parts) // 50)]
         nearest = ((some[:, None] - self.entries) ** 2).sum(axis=2).min(axis=1)
@@ -65,9 +75,11 @@ class Codebook:
             left, radius = np.arange(len(block)), self._usual_distance(block)
             while len(left):
                 row, entry = self.candidates(block[left], radius)
-                squares = ((block[left[row]] - self.entries[entry]) ** 2).sum(axis=1)
-                order = np.lexsort((entry, squares, row))
-                first = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
+                squares = self._squares(block[left], row, entry)
+                starts = np.flatnonzero(np.diff(row, prepend=-1))
+                least = np.minimum.reduceat(squares, starts) if len(starts) else squares
+                best = np.flatnonzero(squares == np.repeat(least, np.diff(np.r_[starts, len(row)])))
+                first = best[np.diff(row[best], prepend=-1) > 0]
                 sure = first[squares[first] <= radius * radius]
                 done = left[row[sure]]
                 index[at + done], away[at + done] = entry[sure], squares[sure]
