@@ -1,4 +1,4 @@
-"""Streaming jobs over the feed: cleaning, monthly revenue and per-file quality.
+"""Streaming jobs over the feed: cleaning, monthly revenue and dashboard, and per-file quality.
 
 Each ``(spark, data_dir)`` job streams ``retail_lines`` from ``data_dir`` to completion
 (``availableNow``), keeping its state and checkpoint at a lasting place, so that the next
@@ -14,9 +14,10 @@ from salesflow.config import DEFAULT
 from salesflow.sources.tables import table_path
 from salesflow.session import stored_at
 from salesflow.streaming.feed import FeedBatchWriter, StreamState, feed_stream, run_feed_stream
+from salesflow.streaming.kpis import run_kpi_stream
 
-__all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "stream_clean_feed",
-           "stream_file_quality", "stream_revenue_by_month"]
+__all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "run_kpi_stream", "stream_clean_feed",
+           "stream_file_quality", "stream_monthly_kpis", "stream_revenue_by_month"]
 
 
 def _run(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> FeedBatchWriter:
@@ -41,3 +42,12 @@ def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule counts per export file, maintained as files stream in."""
     return _run(spark, data_dir, "stream-files", file_quality=True).file_quality_report()
+
+
+def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gross, cancellations, net and cancellation rate, corrected as late lines arrive."""
+    source = f"{table_path(data_dir, 'retail_lines')}*"
+    state = StreamState(spark, stored_at(spark, "stream-kpis", data_dir), source)
+    result = run_kpi_stream(spark, source, state.path)
+    state.note()
+    return result

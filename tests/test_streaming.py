@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import clean, quality
 from salesflow.schemas import RAW_FEED
-from salesflow.streaming import FeedBatchWriter, run_feed_stream, stream_clean_feed
+from salesflow.streaming import FeedBatchWriter, run_feed_stream, run_kpi_stream, stream_clean_feed
 from tests.builders import line
 
 ARROW_SCHEMA = pa.schema([
@@ -132,3 +132,22 @@ def test_replayed_batch_is_skipped(spark):
     # A fresh writer on the same folder (a restarted query) also skips it.
     FeedBatchWriter(spark, state)(batch, 0)
     assert {r.route: r.rows for r in FeedBatchWriter(spark, state).route_counts().collect()} == counts
+
+
+def test_dashboard_follows_late_lines_across_batches_and_restarts(spark, tmp_path, monkeypatch):
+    late = [line(stock_code="10003", invoice_date="2023-12-31 23:59:00", source_file="f4"),  # moves an invoice to another month
+            line(invoice_no="C10000009", quantity=-1, source_file="f4"),
+            line(invoice_no="C10000009", quantity=-2, invoice_date=None, source_file="f4")]
+    monkeypatch.setattr(f"{__name__}.FILES", [*FILES, late])
+    steps, whole = tmp_path / "steps", tmp_path / "whole"
+    steps.mkdir()
+    whole.mkdir()
+    for index in range(4):
+        land(str(steps), index)
+        land(str(whole), index)
+        if index in (1, 3):  # two files a run, one per batch
+            got = run_kpi_stream(spark, str(steps), str(tmp_path / "state"), max_files_per_trigger=1).collect()
+    assert as_set(run_kpi_stream(spark, str(whole), str(tmp_path / "other"))) == {tuple(r) for r in got}
+    assert {r["month"]: tuple(r)[1:] for r in got} == {
+        "2023-12": (12.0, 0.0, 12.0, 2, 6.0, 0, 0.0), "2024-01": (0.0, -1.5, -1.5, 0, None, 1, 100.0),
+        "2024-03": (6.0, 0.0, 6.0, 1, 6.0, 0, 0.0), None: (0.0, -3.0, -3.0, 0, None, 1, 100.0)}
