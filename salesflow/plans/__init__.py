@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT
 from salesflow.operators import prices, quality
-from salesflow.plans import constraints, deliveries, merge, refresh, stages
+from salesflow.plans import constraints, deliveries, merge, publish, refresh, stages
 from salesflow.schemas import QUALITY_REPORT, REJECTED_LINES, SALES_LINES, WAREHOUSE
 from salesflow.sources.csv import read_csv
 from salesflow.sources.snapshots import SnapshotStore, new_version
@@ -22,7 +22,7 @@ from salesflow.sources.tables import read_feed, read_table, table_path, written_
 __all__ = [
     "cancellation_lines", "check_delivered_prices", "clean_raw_feed", "clean_sales_rows", "cleaned", "constraints",
     "deliveries", "end_to_end_refresh", "enforce_warehouse_constraints", "export_stage_csv", "load_new_deliveries", "load_warehouse",
-    "merge", "merge_feed_into_warehouse", "product_price_history", "quality_report_history", "refresh", "rejected_lines", "resume_interrupted_refresh",
+    "merge", "merge_feed_into_warehouse", "product_price_history", "publish", "publish_warehouse", "quality_report_history", "refresh", "rejected_lines", "resume_interrupted_refresh",
     "run_reports", "run_sql_reports", "stages", "validate_clean_sales",
 ]
 
@@ -207,3 +207,9 @@ def check_delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     store.commit(version, "unusual_prices", key, {
         "unusual_prices": store.write("unusual_prices", prices.unusual_lines(sales, usual), version)})
     return prices.check_delivered_prices(sales, usual)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored ``wh_*`` tables and the eight reports under fixed names in the catalog."""
+    key = stages.input_key(spark, [table_path(data_dir, t) for t in WAREHOUSE], DEFAULT)
+    return publish.publish(spark, _stored(spark, data_dir), stages.default_store(spark, "published", data_dir), new_version(), key)

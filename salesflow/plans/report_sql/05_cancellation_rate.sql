@@ -1,19 +1,18 @@
--- Monthly share of cancellation documents among all invoice documents.
--- The share uses integer division so it is rounded exactly once.
-WITH normal AS (
-  SELECT date_format(invoice_date, 'yyyy-MM') AS month, count(*) AS n FROM invoices GROUP BY 1
-), cancelled AS (
-  SELECT date_format(invoice_date, 'yyyy-MM') AS month, count(DISTINCT invoice_no) AS c
-  FROM cancellation_items GROUP BY 1
-), both_sides AS (
-  SELECT coalesce(n.month, c.month) AS month, coalesce(n.n, 0) AS n, coalesce(c.c, 0) AS c
-  FROM normal n FULL JOIN cancelled c ON n.month <=> c.month
+-- Share of cancellations among all documents of a month.
+-- Every stored header is a document; a cancellation is one however many lines it has.
+WITH documents AS (
+  SELECT invoice_date, true AS is_sale, invoice_no FROM invoices
+  UNION ALL
+  SELECT invoice_date, false, invoice_no FROM cancellation_items
+), per_month AS (
+  SELECT date_format(invoice_date, 'yyyy-MM') AS month,
+         count_if(is_sale) AS sales,
+         count(DISTINCT CASE WHEN NOT is_sale THEN invoice_no END) AS returns
+  FROM documents
+  GROUP BY ALL
 )
-SELECT month,
-       n AS normal_invoices,
-       c AS cancelled_invoices,
-       CAST(CASE WHEN n + c = 0 THEN NULL
-                 ELSE CAST((2 * c * 10000 + n + c) div (2 * (n + c)) AS DECIMAL(38,0)) / 100
-            END AS DOUBLE) AS cancellation_rate_pct
-FROM both_sides
+-- Hundredths of a percent in whole numbers, half a unit added before dividing, so one rounding is all.
+SELECT month, sales AS normal_invoices, returns AS cancelled_invoices,
+       (20000 * returns + sales + returns) div nullif(2 * (sales + returns), 0) / 100D AS cancellation_rate_pct
+FROM per_month
 ORDER BY month NULLS FIRST
