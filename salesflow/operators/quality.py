@@ -130,11 +130,6 @@ def _finish(report: DataFrame) -> DataFrame:
     )
 
 
-# Most duplicate candidates (hash pairs seen more than once) that are broadcast to the
-# rows; beyond that many the candidates are joined with a shuffle instead.
-BROADCAST_CANDIDATES = 2_000_000
-
-
 def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None,
                         distinct_of: Sequence[str] = ()) -> DataFrame:
     """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
@@ -142,23 +137,20 @@ def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = Non
 
     Rows are first grouped by two independent 64-bit hashes of ``cols``, so only 16 bytes
     per row cross the shuffle instead of whole rows. Only rows whose hash pair occurs more
-    than once can equal another row; those candidates are written, counted, and
-    broadcast back to the rows when there are at most ``BROADCAST_CANDIDATES`` of them
-    (otherwise joined with a shuffle), and grouped exactly on ``cols``. Writes the
-    candidates once (one job over the rows) and sizes them from what was written. Each column of ``distinct_of`` adds its number of distinct
-    values within the group."""
+    than once can equal another row; those candidates are written, joined back to the rows and
+    grouped exactly on ``cols``. Spark sizes the written candidates and broadcasts them only if
+    they are small. Each column of ``distinct_of`` adds its number of distinct values within
+    the group."""
     keys = [by] if by else []
     hashes = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second seed"), *cols).alias("_h2")]
     hashed = df.select(*keys, *cols, *distinct_of, *hashes)
     candidates = (hashed.groupBy(*keys, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                   .filter("_n > 1").select(*keys, "_h1", "_h2"))
-    # Written once to the shared folder: counting and joining then read the small result
-    # instead of recomputing the hash aggregation over all rows.
+    # Written once to the shared folder, so that the join knows their size before it is planned.
     spark = df.sparkSession
     folder = f"{shared_work_dir(spark)}/duplicate-candidates-{uuid.uuid4().hex}"
     candidates.write.parquet(folder)
-    candidates = spark.read.schema(candidates.schema).parquet(folder)
-    side = F.broadcast(candidates) if candidates.count() <= BROADCAST_CANDIDATES else candidates
+    side = spark.read.schema(candidates.schema).parquet(folder)
     cond = (hashed["_h1"] == side["_h1"]) & (hashed["_h2"] == side["_h2"])
     if by:
         cond = cond & hashed[by].eqNullSafe(side[by])  # a NULL group is a group too

@@ -20,9 +20,15 @@ __all__ = ["FeedBatchWriter", "feed_stream", "run_feed_stream", "run_kpi_stream"
            "stream_file_quality", "stream_monthly_kpis", "stream_revenue_by_month"]
 
 
+def _source(data_dir: str) -> str:
+    """The feed as a pattern that only its own name matches: a pattern may name one file, which a plain
+    path of a stream may not, or a folder of delivered files."""
+    path = table_path(data_dir, "retail_lines")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _run(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> FeedBatchWriter:
-    # A glob matches the table whether it is one file or a folder of delivered files.
-    source = f"{table_path(data_dir, 'retail_lines')}*"
+    source = _source(data_dir)
     state = StreamState(spark, stored_at(spark, purpose, data_dir), source)
     writer = run_feed_stream(spark, source, state.path, DEFAULT, **kwargs)
     state.note()
@@ -46,7 +52,7 @@ def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross, cancellations, net and cancellation rate, corrected as late lines arrive."""
-    source = f"{table_path(data_dir, 'retail_lines')}*"
+    source = _source(data_dir)
     state = StreamState(spark, stored_at(spark, "stream-kpis", data_dir), source)
     result = run_kpi_stream(spark, source, state.path)
     state.note()

@@ -18,8 +18,8 @@ from tests.builders import line, write_data_dir
 # token, a whole customer number written as a float and the short date layout.
 EXPORT = (
     "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
-    '536365,85123A,"7"" DISC, RED",6,12/1/2010 8:26,2.55,17850.0,United Kingdom\n'
-    "536366,71053,NA,6,2010-12-01 08:28:00,3.39,,France\n"
+    '70000001,90001X,"7"" DISC, RED",4,3/9/2024 7:05,1.95,40012.0,Norway\n'
+    "70000002,90002,NA,8,2024-03-09 07:30:00,2.05,,France\n"
 )
 
 
@@ -29,14 +29,14 @@ def test_raw_csv_keeps_quotes_and_maps_tokens(spark):
         handle.write(EXPORT)
     raw = read_feed_csv(spark, folder)
     rows = {r.invoice_no: r for r in raw.collect()}
-    assert rows["536365"].description == '7" DISC, RED'
-    assert rows["536366"].description is None
-    assert rows["536365"].customer_id == 17850.0 and rows["536366"].customer_id is None
-    assert rows["536365"].source_file == "export_1.csv"
+    assert rows["70000001"].description == '7" DISC, RED'
+    assert rows["70000002"].description is None
+    assert rows["70000001"].customer_id == 40012.0 and rows["70000002"].customer_id is None
+    assert rows["70000001"].source_file == "export_1.csv"
     typed = {r.invoice_no: r for r in clean.type_feed(raw).collect()}
-    assert str(typed["536365"].invoice_date) == "2010-12-01 08:26:00"
-    assert typed["536365"].customer_id == 17850
-    assert typed["536365"].unit_price == Decimal("2.5500")
+    assert str(typed["70000001"].invoice_date) == "2024-03-09 07:05:00"
+    assert typed["70000001"].customer_id == 40012
+    assert typed["70000001"].unit_price == Decimal("1.9500")
 
 
 def test_stage_csv_round_trip_is_lossless(spark):

@@ -133,9 +133,16 @@ def test_foreign_keys_and_constraints(spark):
                   "invoice_items.quantity positive": 2, "invoice_items.unit_price positive": 0}
 
 
-@pytest.mark.parametrize("limit", [0, 1_000])
-def test_duplicates_are_exact_with_and_without_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(quality, "BROADCAST_CANDIDATES", limit)
+@pytest.fixture(params=["-1", "10m"])
+def broadcast_limit(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_duplicates_are_exact_with_and_without_broadcast(spark, broadcast_limit):
     rows = clean_rows(spark, line(), line(stock_code="10002"), line(stock_code="10003", customer_id=None))
     doubled = rows.unionByName(rows.filter("stock_code <> '10003'")).unionByName(rows.filter("stock_code = '10001'"))
     assert failures(doubled)["no_duplicate_rows"] == 3
