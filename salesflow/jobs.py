@@ -120,6 +120,11 @@ def late_arrivals_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_arrivals_by_file(typed_feed(spark, data_dir))
 
 
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's net revenue moved as late lines landed."""
+    return arrivals.month_restatements(typed_feed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 def _rule_rows(name: str):
