@@ -36,20 +36,18 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], store: SnapshotSt
     """Publish ``tables`` and a view per report in one database; returns the rows read back by name."""
     paths = {name: store.write(name, df, version) for name, df in tables.items()}
     store.commit(version, "publish", key, paths)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/database'")
-    before = spark.catalog.currentDatabase()
-    # A view looks for its tables in the database that was current when it was made.
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        for name, path in paths.items():
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tables[name].schema.fields)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-        for name, query in report_queries().items():
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-    finally:
-        spark.catalog.setCurrentDatabase(before)
+    # A session of its own: the reports name their tables without the database, and temporary views of the
+    # caller that happen to have the same names must not stand in for them.
+    session = spark.newSession()
+    session.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/database'")
+    session.catalog.setCurrentDatabase(database)
+    for name, path in paths.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tables[name].schema.fields)
+        session.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+        session.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    for name, query in report_queries().items():
+        session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     kinds = dict.fromkeys(tables, "table") | dict.fromkeys(REPORTS, "view")
     counts = [spark.table(f"{database}.{name}").agg(F.count("*").alias("rows")).select(
         F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows") for name, kind in kinds.items()]

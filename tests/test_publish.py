@@ -18,8 +18,10 @@ NAMES = dict(zip(("customers", "products", "invoices", "invoice_items", "cancell
 @pytest.mark.parametrize("table", ["sf001", "odd", "sf001"])  # the last one replaces what the others published
 def test_published_names_give_tables_and_reports(spark, request, table):
     folder, before = request.getfixturevalue(table), spark.catalog.currentDatabase()
+    spark.createDataFrame([(1,)], "a long").createOrReplaceTempView("invoices")  # the caller's own, and not meant
     rows = {r["name"]: (r["kind"], r["rows"]) for r in plans.publish_warehouse(spark, folder).collect()}
-    assert spark.catalog.currentDatabase() == before
+    assert spark.catalog.currentDatabase() == before and spark.table("invoices").columns == ["a"]
+    spark.catalog.dropTempView("invoices")
     other = spark.newSession()  # opens them by name alone
     for name, stored in NAMES.items():
         published, source = other.table(f"{DATABASE}.{name}"), read_table(spark, folder, stored)
