@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import plans
-from salesflow.operators import arrivals, baskets, clean, customers, integrity, model, prices, profile, quality, refunds, reports
+from salesflow.operators import arrivals, baskets, clean, customers, demand, integrity, model, prices, profile, quality, refunds, reports
 from salesflow.schemas import REJECTED_LINES, SALES_LINES
 from salesflow.sources import read_feed, read_table, read_tables, spread
+from salesflow.sources.tables import written_once
 
 
 # ---------------------------------------------------------------- feed and typing
@@ -349,3 +350,9 @@ def rebooked_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer scored from 1 to 5 by recency, frequency and amount."""
     return customers.rfm_scores(customer_value_summary(spark, data_dir), read_table(spark, data_dir, "wh_invoices"))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units per product for the next four weeks, and for the last four to prove the forecast on."""
+    return demand.forecast_demand(written_once(demand.weekly_sales(
+        *read_tables(spark, data_dir, "wh_invoices", "wh_invoice_lines", "wh_products"))))
