@@ -1,10 +1,13 @@
-"""Language-model scores of texts, from a log-bilinear model over word classes.
+"""Language-model scores of texts, from a log-bilinear neural model with word vectors.
 
-The commonest words are classes of their own; the others are grouped by their first letters. The
-model gives the probability of a class after the one before it, exp(r * q + b) over its sum, with
-a vector r for the context, q for the class and a bias b. It is trained by noise-contrastive
-estimation on the class pairs of all training texts. Within a class, words have their smoothed
-frequencies, so that the probabilities of all words, unknown ones included, add up to one.
+Common words have vectors of their own, more of them the larger the corpus; the others share vectors by
+their first letters. The model (``log_bilinear``) gives the probability of such a symbol after the last few.
+Among the words that share a symbol, each has its smoothed frequency, so that the probabilities of all
+words, unknown ones included, add up to one.
+
+The model learns from all training texts: each task learns from its own, and the weights that the tasks
+arrive at are averaged. This happens twice, first for a small part of the texts, so that all tasks start the
+second time from vectors that agree.
 
 Words are counted by 64-bit hashes. Texts go over Spark as packed arrays: one row holds the words
 of many documents that belong to one bucket of hashes.
@@ -21,17 +24,22 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.log_bilinear import Learner, LogBilinear
 from salesflow.llm.shared import cut
 from salesflow.llm.words import is_word_byte, word_hashes
 
 END = np.uint64(1)
-# Words with a class of their own, and classes of the others.
-OWN_CLASSES = 400
+# Words with a vector of their own: so many times the cube root of the number of distinct words.
+OWN_WORDS = 20
+# Vectors that all other words share.
 KINDS = 112
 # Words whose counts every task holds, so that no bucket gathers a word of most documents.
 COMMON = 20_000
 _BUCKET_BYTES = 16 << 20
 _FLUSH = 2_000_000
+# One text in so many is learned first. Weights travel in rows of so many numbers.
+_FIRST = 8
+_ROW = 4096
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -79,7 +87,10 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 @dataclass
 class Vocabulary:
-    """What all training texts say about words: total, distinct, common words and class sizes."""
+    """What all training texts say about words: total, distinct, common words, class sizes
+    (smoothed) and occurrences.
+
+    A class is one word of ``own``, or all other words of one kind."""
 
     tokens: int
     distinct: int
@@ -87,11 +98,16 @@ class Vocabulary:
     counts: np.ndarray
     own: np.ndarray
     class_size: np.ndarray
+    mass: np.ndarray
 
     def classes(self, words: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
         return np.where(self.own[at] == words, at, len(self.own) + kinds)
 
+    @property
+    def end(self) -> int:
+        return int(self.classes(np.array([END]), np.array([0]))[0])
+
     def count(self, words: np.ndarray) -> np.ndarray:
         """Counts of common words, -1 for others."""
         at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
@@ -132,64 +148,59 @@ def count_words(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def learn_vocabulary(words: DataFrame) -> Vocabulary:
-    """Totals of counted words; only these and ``COMMON`` words come to the driver."""
+    """Totals of counted words; only these and the common words come to the driver."""
     summary = words.groupBy("kind").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toPandas()
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
-    own = top.iloc[:OWN_CLASSES]
-    size = np.zeros(KINDS)
-    size[summary["kind"]] = summary["tokens"] + summary["words"]
+    vectors = OWN_WORDS * int(np.ceil(np.cbrt(summary["words"].sum())))
+    top = words.orderBy(F.desc("n"), "word").limit(max(COMMON, vectors)).toPandas()
+    own = top.iloc[:vectors]
+    size, rest = np.zeros(KINDS), np.zeros(KINDS)
+    size[summary["kind"]], rest[summary["kind"]] = summary["tokens"] + summary["words"], summary["tokens"]
     np.subtract.at(size, own["kind"].to_numpy(np.int64), own["n"].to_numpy() + 1)
+    np.subtract.at(rest, own["kind"].to_numpy(np.int64), own["n"].to_numpy())
+    own = own.assign(word=own["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     top = top.assign(word=top["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     none = np.array([0], np.uint64)
     return Vocabulary(int(summary["tokens"].sum()), int(summary["words"].sum()),
                       top["word"].to_numpy(np.uint64) if len(top) else none, top["n"].to_numpy(np.int64) if len(top) else np.array([-1]),
-                      np.sort(own["word"].to_numpy(np.int64).view(np.uint64)) if len(own) else none, size + 1)
+                      own["word"].to_numpy(np.uint64) if len(own) else none, size + 1, np.r_[own["n"].to_numpy(float) if len(own) else 0.0, rest])
 
 
-def count_pairs(docs: DataFrame, words: Vocabulary) -> np.ndarray:
-    """How often each class follows each other one, over all texts."""
-    size = len(words.own) + KINDS
+def learn_once(docs: DataFrame, words: Vocabulary, model: LogBilinear) -> LogBilinear:
+    """The model after all texts of ``docs``: the average of what each task made of it."""
+    sizes = [p.size for p in model.parts]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size, np.int64)
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner = Learner(model, TaskContext.get().partitionId())
         for frame in frames:
             for part in _slices(frame):
-                own = words.classes(*_tokens(part["text"].tolist())[:2])
-                before = np.r_[words.classes(np.array([END]), np.array([0])), own[:-1]]
-                total += np.bincount(before * size + own, minlength=size * size)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": seen, "n": total[seen]})
-    found = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[found["pair"]] = found["n"]
-    return pairs.reshape(size, size)
-
-
-def train(pairs: np.ndarray, width: int = 24, noise: int = 10, steps: int = 400, seed: int = 5) -> np.ndarray:
-    """Natural log-probability of every class (columns) after every other (rows).
-
-    Noise-contrastive estimation: tell a true next class from ``noise`` draws of the overall
-    frequencies. Counts of all pairs are known, so the expectation over the noise is exact.
-    """
-    rng, size = np.random.default_rng(seed), len(pairs)
-    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
-    seen, level = pairs / max(pairs.sum(), 1), np.log(share)
-    rows = seen.sum(axis=1, keepdims=True)
-    parts = [rng.normal(0, 0.1, (size, width)), rng.normal(0, 0.1, (size, width)), level.copy()]
-    moments = [np.zeros((2, *p.shape)) for p in parts]
-    for turn in range(1, steps + 1):
-        context, target, bias = parts
-        true = 1 / (1 + np.exp(-np.clip(context @ target.T + bias - level - np.log(noise), -50, 50)))
-        slope = seen * (1 - true) - rows * noise * share * true
-        slopes = slope @ target - 1e-7 * context, slope.T @ context - 1e-7 * target, slope.sum(axis=0)
-        for part, s, m in zip(parts, slopes, moments):
-            m[0] += 0.1 * (s - m[0])
-            m[1] += 0.01 * (s * s - m[1])
-            part += 0.05 * (1 - turn / steps) * (m[0] / (1 - 0.9 ** turn)) / (np.sqrt(m[1] / (1 - 0.99 ** turn)) + 1e-9)
-    context, target, bias = parts
-    score = context @ target.T + bias
-    score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+                hashes, kinds, of = _tokens(part["text"].tolist())
+                learner.learn(words.classes(hashes, kinds), of, words.end)
+        if learner.seen:
+            weights = np.concatenate([p.ravel() for p in learner.model.parts])
+            rows = range(0, len(weights), _ROW)
+            yield pd.DataFrame({"place": rows, "seen": learner.seen, "weights": [weights[at:at + _ROW].tobytes() for at in rows]})
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, list] = {}
+        for frame in frames:
+            for place, seen, weights in zip(frame["place"], frame["seen"], frame["weights"]):
+                held = total.setdefault(place, [0, 0.0])
+                held[0] += seen
+                held[1] = held[1] + seen * np.frombuffer(weights, np.float32).astype(np.float64)
+        yield pd.DataFrame({"place": list(total), "weights": [(w / n).astype(np.float32).tobytes() for n, w in total.values()]})
+    learned = docs.select("text").mapInPandas(learn, "place long, seen long, weights binary")
+    rows = learned.repartition("place").mapInPandas(add, "place long, weights binary").collect()
+    if not rows:
+        return model
+    weights = np.frombuffer(b"".join(r["weights"] for r in sorted(rows, key=lambda r: r["place"])), np.float32)
+    parts = [w.reshape(p.shape) for w, p in zip(np.split(weights, np.cumsum(sizes)[:-1]), model.parts)]
+    return LogBilinear(model.place, model.shares, parts)
+
+
+def learn_model(docs: DataFrame, words: Vocabulary) -> LogBilinear:
+    """Word vectors from all texts of ``docs``."""
+    first = F.pmod(F.xxhash64("text"), F.lit(_FIRST)) == 0
+    return learn_once(docs.where(~first), words, learn_once(docs.where(first), words, LogBilinear.start(words.mass)))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -204,7 +215,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.where(training)
     counts = cut(count_words(learned, buckets))
     words = learn_vocabulary(counts)
-    follows = train(count_pairs(learned, words)) / np.log(10)
+    model = learn_model(learned, words)
     within = np.concatenate([np.zeros(len(words.own)), np.log10(words.class_size)])
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,8 +224,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             for part in _slices(frame):
                 hashes, kinds, of = _tokens(part["text"].tolist())
                 n, own, count = len(part), words.classes(hashes, kinds), words.count(hashes)
-                before = np.r_[own[-1:], own[:-1]]  # an end comes before the first text as well
-                local = follows[before, own] - within[own]
+                local = model.log_probabilities(own, of, words.end) / np.log(10) - within[own]
                 alone = own < len(words.own)  # the only word of its class
                 known = np.where(count > 0, np.log10(np.maximum(count, 0) + 1.0), 0.0)
                 rows = done + np.arange(n)

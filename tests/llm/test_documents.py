@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, leaks, mix, passages, personal, quality, simhash
+from salesflow.llm import language, leaks, log_bilinear, mix, passages, personal, quality, simhash
 
 SCHEMA = "doc_id long, text string, source string, score double"
 ODD = [(1, None, None, 0.5), (2, "", "a", None), (None, "no id here", "a", 1.0), (3, "one", "b", 1.0), (3, "one", "b", 1.0),
@@ -267,9 +267,33 @@ def test_text_scores(spark, odd_docs, no_docs):
     assert language.score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_class_probabilities_add_up():
-    pairs = np.random.default_rng(0).integers(0, 50, (30, 30)).astype(float)
-    assert np.exp(language.train(pairs, steps=50)).sum(axis=1) == pytest.approx(np.ones(30))
+def _direct(model: log_bilinear.LogBilinear, text: list[int], end: int) -> list[float]:
+    """Log-probabilities of the symbols of one text, worked out one by one."""
+    vectors, weights, groups, group_bias, targets, bias = [p.astype(float) for p in model.parts]
+    line, out = [end] * log_bilinear.CONTEXT + text, []
+    for t in range(log_bilinear.CONTEXT, len(line)):
+        r = sum(weights[k - 1] * vectors[line[t - k]] for k in range(1, log_bilinear.CONTEXT + 1))
+        group, slot = divmod(int(model.place[line[t]]), bias.shape[1])
+        first, second = np.exp(groups @ r + group_bias), np.exp(targets[group] @ r + bias[group])
+        out.append(math.log(first[group] / first.sum() * second[slot] / second.sum()))
+    return out
+
+
+def test_neural_model_learns_order_and_gives_probabilities():
+    rng, end = np.random.default_rng(3), 0
+    # Every symbol is followed by the next one of a ring of ten, or by the end.
+    texts = [[(first + k) % 10 + 1 for k in range(rng.integers(0, 30))] + [end] for first in rng.integers(0, 10, 3000)]
+    symbols, text = np.concatenate(texts).astype(int), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    start = log_bilinear.LogBilinear.start(np.bincount(symbols, minlength=13).astype(float))
+    learner = log_bilinear.Learner(start, 1)
+    learner.learn(symbols, text, end)
+    found = learner.model.log_probabilities(symbols, text, end)
+    assert found.mean() > start.log_probabilities(symbols, text, end).mean() + 1
+    own = np.flatnonzero(text < 20)
+    assert found[own] == pytest.approx(np.concatenate([_direct(learner.model, t, end) for t in texts[:20]]), abs=1e-3)
+    after = np.array([[4, 5, 6, k, end] for k in range(13)])  # all symbols after the same three
+    each = learner.model.log_probabilities(after.ravel(), np.repeat(np.arange(13), 5), end).reshape(13, 5)[:, 3]
+    assert np.exp(each).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_quality_holds_out(spark, sf01, odd_docs, no_docs):
