@@ -27,8 +27,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_DIGIT, _MARK, _WORD = re.compile(r"[0-9]"), re.compile(r"[0-9@]"), re.compile(r"\S+")
-# Characters around a digit or an @ that the model looks at, up to the next white space.
+_DIGIT, _MARK, _WORD, _REST = (re.compile(p) for p in (r"[0-9]", r"[0-9@]", r"\S+", r"\S*"))
+# Characters around a digit or an @ that the model looks at, and on to the end of the words there.
 _AROUND = 40
 
 
@@ -185,31 +185,28 @@ def trained_field() -> ChainField:
     return ChainField(labelled_lines())
 
 
-_RIGHT = {"email": lambda x: re.fullmatch(r"[^\s@]+\s?@\s?[^\s@]*[^\W\d_][^\s@]*", x), "card": is_card, "phone": is_phone,
+def _is_address(text: str) -> bool:
+    parts = re.fullmatch(r"[^\s@]+\s?@\s?([^\s@]*)", text)
+    return bool(parts and re.search(r"[^\W\d_]", parts[1]))
+
+
+_RIGHT = {"email": _is_address, "card": is_card, "phone": is_phone,
           "ip": lambda x: re.fullmatch(r"[0-9]+(\.[0-9]+){3}(:[0-9]+)?", x) and is_ip(x.split(":")[0])}
 
 
 def _surroundings(text: str) -> list[list[tuple[int, int]]]:
     """Words (start, end) near digits and @ signs, in runs; other words are not personal data."""
     runs: list[list[int]] = []
-    mark = _MARK.search(text)
-    while mark:
+    for mark in _MARK.finditer(text):
         low, high = max(0, mark.start() - _AROUND), min(len(text), mark.end() + _AROUND)
-        if runs and low <= runs[-1][1]:
-            runs[-1][1] = high
-        else:
+        if runs and high <= runs[-1][1]:
+            continue
+        if not runs or low > runs[-1][1]:
+            while low and not text[low - 1].isspace():
+                low -= 1
             runs.append([low, high])
-        mark = _MARK.search(text, mark.end())
-    out = []
-    for low, high in runs:
-        words = [(m.start(), m.end()) for m in _WORD.finditer(text, low, high)]
-        # A word that the window cuts is left out, unless it is all there is.
-        if words and low and not text[low - 1].isspace() and words[0][0] == low and len(words) > 1:
-            words = words[1:]
-        if words and high < len(text) and not text[high].isspace() and words[-1][1] == high and len(words) > 1:
-            words = words[:-1]
-        out.append(words)
-    return out
+        runs[-1][1] = _REST.match(text, high).end()
+    return [[(m.start(), m.end()) for m in _WORD.finditer(text, low, high)] for low, high in runs]
 
 
 def personal_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:

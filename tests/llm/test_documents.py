@@ -147,6 +147,15 @@ def test_model_adds_unusual_forms_only(odd_docs):
     assert masked.columns == odd_docs.columns and masked.where("text is null").count() == 1
 
 
+def test_model_sees_whole_words():
+    # Made-up addresses without a dot in the domain, and a long run of letters without any.
+    for size in (10, 30, 50, 500):
+        text = f"please write to {'n' * size}@intranet today"
+        assert personal.personal_spans([text])[0][1] == [(16, 25 + size, "email")]
+    long = "x" * 200_000
+    assert personal.personal_spans([f"{long}@{long}@{long} 7 {long}"])[0] == ([], [])
+
+
 def test_leaks_are_found_and_clean_documents_left(spark, odd_docs, no_docs):
     rng = random.Random(6)
     items = [(i, _words(rng, 30)) for i in range(20)] + [(90, None), (91, "")]
