@@ -7,7 +7,6 @@ cost one scan, not twelve. Rules are independent: one row may fail several.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,8 @@ from salesflow.config import DEFAULT, INVOICE_PATTERN, PRODUCT_CODE_PATTERN, Qua
 from salesflow.functions import full_match, line_total, percent, strip_whitespace
 from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS
-from salesflow.session import shared_work_dir
+from salesflow.session import SMALL_TASKS, defaults
+from salesflow.sources.tables import written_once
 
 ERROR, WARNING = "error", "warning"
 PASS, FAIL, WARN = "PASS", "FAIL", "WARN"
@@ -130,31 +130,28 @@ def _finish(report: DataFrame) -> DataFrame:
     )
 
 
+_SLOTS = 1 << 25
+
+
 def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None,
                         distinct_of: Sequence[str] = ()) -> DataFrame:
     """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
     their size ``_n`` (and ``by`` when given), exact.
 
-    Rows are first grouped by two independent 64-bit hashes of ``cols``, so only 16 bytes
-    per row cross the shuffle instead of whole rows. Only rows whose hash pair occurs more
-    than once can equal another row; those candidates are written, joined back to the rows and
-    grouped exactly on ``cols``. Spark sizes the written candidates and broadcasts them only if
-    they are small. Each column of ``distinct_of`` adds its number of distinct values within
-    the group."""
+    Most rows have no copy, so whole rows are grouped only where a 64-bit hash of them occurs more than
+    once. Such hashes are marked in a bitmap of fixed size, which every task gets: few rows without a
+    copy pass it by chance, and none with one is lost. Each column of ``distinct_of`` adds its number
+    of distinct values within the group."""
     keys = [by] if by else []
-    hashes = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second seed"), *cols).alias("_h2")]
-    hashed = df.select(*keys, *cols, *distinct_of, *hashes)
-    candidates = (hashed.groupBy(*keys, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter("_n > 1").select(*keys, "_h1", "_h2"))
-    # Written once to the shared folder, so that the join knows their size before it is planned.
     spark = df.sparkSession
-    folder = f"{shared_work_dir(spark)}/duplicate-candidates-{uuid.uuid4().hex}"
-    candidates.write.parquet(folder)
-    side = spark.read.schema(candidates.schema).parquet(folder)
-    cond = (hashed["_h1"] == side["_h1"]) & (hashed["_h2"] == side["_h2"])
-    if by:
-        cond = cond & hashed[by].eqNullSafe(side[by])  # a NULL group is a group too
-    rows = hashed.join(side, cond, "left_semi")
+    slot = F.col("_hash").bitwiseAND(F.lit(_SLOTS - 1))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+    repeated = df.select(F.xxhash64(*keys, *cols).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    with defaults(spark, SMALL_TASKS):
+        marks = written_once(marks)
+    hashed = df.select(*keys, *cols, *distinct_of, F.xxhash64(*keys, *cols).alias("_hash"))
+    rows = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word").where(F.getbit("_bits", bit) == 1)
     return rows.groupBy(*keys, *cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_distinct(c).alias(f"_distinct_{c}") for c in distinct_of]
     ).filter("_n > 1")
