@@ -53,7 +53,7 @@ def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross, cancellations, net and cancellation rate, corrected as late lines arrive."""
     source = _source(data_dir)
-    state = StreamState(spark, stored_at(spark, "stream-kpis", data_dir), source)
+    state = StreamState(spark, stored_at(spark, "stream-dashboard", data_dir), source)
     result = run_kpi_stream(spark, source, state.path)
     state.note()
     return result
