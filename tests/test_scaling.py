@@ -11,6 +11,7 @@ from salesflow.plans import deliveries, stages
 from salesflow.schemas import FEED_COLUMNS
 from salesflow.session import SMALL_TASKS, defaults
 from salesflow.sources.snapshots import SnapshotStore, new_version
+from salesflow.sources.tables import spread
 from salesflow.streaming import feed as feed_module
 from salesflow.streaming import run_feed_stream, run_kpi_stream
 from tests.builders import feed, line
@@ -25,6 +26,12 @@ def test_defaults_leave_the_session_as_it_was(spark):
     assert {key: spark.conf.get(key, None) for key in SMALL_TASKS} == before
 
 
+def test_only_a_scan_of_few_tasks_is_shuffled_to_spread_it(spark):
+    slots = spark.sparkContext.defaultParallelism
+    for partitions, after in ((1, slots), (slots // 2, slots // 2), (slots - 1, slots - 1), (slots + 1, slots + 1)):
+        assert spread(spark.range(0, 100, 1, partitions)).rdd.getNumPartitions() == after
+
+
 def test_feed_is_cleaned_in_small_tasks(spark, tmp_path, monkeypatch):
     store, seen, write = SnapshotStore(spark, str(tmp_path)), {}, SnapshotStore.write
 
