@@ -56,6 +56,17 @@ def test_lines_without_copies_are_not_shuffled_to_find_copies(spark):
         spark.conf.set(threshold, before)
 
 
+def test_lines_of_new_deliveries_are_cleaned_once_in_small_tasks(spark, tmp_path, monkeypatch):
+    seen, written = [], deliveries.written_once
+
+    def noted(lines):
+        seen.append((spark.conf.get(TASK_SIZE, None), lines.count()))
+        return written(lines)
+    monkeypatch.setattr(deliveries, "written_once", noted)
+    deliveries.quality_history(feed(spark, line(), line(), line(stock_code="10002")), SnapshotStore(spark, str(tmp_path)))
+    assert seen == [(SMALL_TASKS[TASK_SIZE], 2)]
+
+
 def test_each_span_is_one_file(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     typed = clean.type_feed(feed(spark, *[line(stock_code=str(n)) for n in range(10000, 10040)]))
