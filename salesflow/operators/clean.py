@@ -31,7 +31,7 @@ from salesflow.functions import (
     strip_whitespace,
 )
 from salesflow.operators import reference_sql as _sql
-from salesflow.operators.quality import duplicate_groups_of
+from salesflow.operators.quality import duplicate_groups_of, flag_copies
 from salesflow.schemas import DELIVERY_COLUMNS, FEED_COLUMNS, PRICE
 
 TEXT_WITH_NA = ("invoice_no", "stock_code", "description", "invoice_date", "country")
@@ -107,6 +107,16 @@ def count_copies(typed: DataFrame, with_files: bool = False) -> DataFrame:
     return typed.groupBy(*FEED_COLUMNS).agg(*aggs)
 
 
+def count_stored_copies(typed: DataFrame) -> DataFrame:
+    """What :func:`count_copies` gives, for stored lines, which are read more than once.
+
+    Most lines have no copy. Those are passed on without a shuffle, so the memory and the data moved depend on
+    the lines that may have copies."""
+    flagged = flag_copies(typed.select(*FEED_COLUMNS), FEED_COLUMNS)
+    alone = flagged.where(~F.col("_repeated")).select(*FEED_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+    return alone.unionByName(count_copies(flagged.where("_repeated")))
+
+
 def reject_reason(rules: Sequence[RejectRule] = REJECT_RULES) -> Column:
     """The first reject reason whose predicate holds, else NULL."""
     expr = None

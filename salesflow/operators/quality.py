@@ -133,25 +133,33 @@ def _finish(report: DataFrame) -> DataFrame:
 _SLOTS = 1 << 25
 
 
-def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None,
-                        distinct_of: Sequence[str] = ()) -> DataFrame:
-    """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
-    their size ``_n`` (and ``by`` when given), exact.
+def flag_copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``_repeated``: true for every row that another one equals on ``cols`` (NULL equal to NULL), and by
+    chance for a few others.
 
-    Most rows have no copy, so whole rows are grouped only where a 64-bit hash of them occurs more than
-    once. Such hashes are marked in a bitmap of fixed size, which every task gets: few rows without a
-    copy pass it by chance, and none with one is lost. Each column of ``distinct_of`` adds its number
-    of distinct values within the group."""
-    keys = [by] if by else []
+    Only a 64-bit hash of each row is shuffled. Hashes that occur more than once are marked in a bitmap of
+    fixed size, which every task gets."""
     spark = df.sparkSession
     slot = F.col("_hash").bitwiseAND(F.lit(_SLOTS - 1))
     word, bit = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
-    repeated = df.select(F.xxhash64(*keys, *cols).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    repeated = df.select(F.xxhash64(*cols).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
     with defaults(spark, SMALL_TASKS):
         marks = written_once(marks)
-    hashed = df.select(*keys, *cols, *distinct_of, F.xxhash64(*keys, *cols).alias("_hash"))
-    rows = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word").where(F.getbit("_bits", bit) == 1)
+    hashed = df.withColumn("_hash", F.xxhash64(*cols)).withColumn("_word", word)
+    marked = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return hashed.join(F.broadcast(marks), "_word", "left").withColumn("_repeated", marked).drop("_hash", "_word", "_bits")
+
+
+def duplicate_groups_of(df: DataFrame, cols: Sequence[str], by: str | None = None,
+                        distinct_of: Sequence[str] = ()) -> DataFrame:
+    """Groups of rows equal on ``cols`` (NULL equal to NULL) that occur more than once, with
+    their size ``_n`` (and ``by`` when given), exact.
+
+    Most rows have no copy, so whole rows are grouped only where :func:`flag_copies` finds that they may have
+    one. Each column of ``distinct_of`` adds its number of distinct values within the group."""
+    keys = [by] if by else []
+    rows = flag_copies(df.select(*keys, *cols, *distinct_of), [*keys, *cols]).where("_repeated")
     return rows.groupBy(*keys, *cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_distinct(c).alias(f"_distinct_{c}") for c in distinct_of]
     ).filter("_n > 1")

@@ -20,7 +20,6 @@ folders of an attempt that died before its commit are never read.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from salesflow.operators import reference_sql as _sql
 from salesflow.schemas import FEED_COLUMNS, RAW_FEED, REJECTED_LINES, SALES_LINES, TYPED_FEED
 from salesflow.session import SMALL_TASKS, defaults
 from salesflow.sources.snapshots import SnapshotStore, missing_path, new_version
-from salesflow.sources.tables import spread
+from salesflow.sources.tables import spread, written_once
 
 BATCH = "batch"
 LINES_KEY = (*FEED_COLUMNS, "invoice_month")
@@ -138,40 +137,43 @@ class FeedBatchWriter:
         version = new_version()
         typed = clean.type_feed(clean.map_na_tokens(spread(batch), self.settings.feed), self.settings.feed)
         tables: dict[str, str] = {}
+        # The lines are typed once and stored, because the steps below read them several times.
+        if self.file_quality:
+            tables["file_rows"] = self.store.write("file_rows", clean.with_derived(typed), version, partition_by=("source_file",))
+            typed = self.store.read("file_rows", FILE_ROWS, tables["file_rows"])
+        else:
+            typed = written_once(typed.select(*FEED_COLUMNS))
         tables.update(self._append_lines(typed, version))
         if self.monthly:
             tables.update(self._update_months(version, tables))
         if self.file_quality:
-            tables.update(self._update_files(typed, version))
+            tables.update(self._update_files(version, tables))
         self.store.commit(version, BATCH, str(batch_id), tables)
         if len(self._committed("lines")) > self.compact_every:
             self._compact()
 
     def _append_lines(self, typed: DataFrame, version: str) -> dict[str, str]:
-        per_line = clean.with_derived(clean.count_copies(typed)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        per_line = clean.with_derived(clean.count_stored_copies(typed))
+        stored = self.lines()
+        if stored is not None:
             # Equal lines have equal dates, so only the stored months this batch touches can
             # hold earlier copies; the month list is small (one entry per month).
-            months = [r[0] for r in per_line.select("invoice_month").distinct().collect()]
-            stored = self.lines()
-            if stored is not None:
-                seen = (stored.filter(_within("invoice_month", months)).select(*LINES_KEY)
-                        .withColumn("_seen", F.lit(True)))
-                tagged = per_line.join(seen, _null_safe(per_line, seen, LINES_KEY), "left").select(
-                    per_line["*"], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen"))
-                fresh_lines = tagged.filter(~F.col("_seen")).drop("_seen")
-            else:
-                fresh_lines = per_line
-            fresh = clean.route_lines(fresh_lines.drop(*clean.SALES_COLUMNS[8:]))
-            lines_path = self.store.write("lines", fresh.drop("copies"), version,
-                                          partition_by=("route", "invoice_month"))
-            raw = per_line.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
-        finally:
-            per_line.unpersist()
+            months = [r[0] for r in clean.with_derived(typed).select("invoice_month").distinct().collect()]
+            seen = (stored.filter(_within("invoice_month", months)).select(*LINES_KEY)
+                    .withColumn("_seen", F.lit(True)))
+            tagged = per_line.join(seen, _null_safe(per_line, seen, LINES_KEY), "left").select(
+                per_line["*"], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen"))
+            fresh_lines = tagged.filter(~F.col("_seen")).drop("_seen")
+        else:
+            fresh_lines = per_line
+        fresh = clean.route_lines(fresh_lines.drop(*clean.SALES_COLUMNS[8:]))
+        lines_path = self.store.write("lines", fresh.drop("copies"), version,
+                                      partition_by=("route", "invoice_month"))
+        raw = typed.count()
         written = self.spark.read.schema(STORED_LINES).parquet(lines_path).groupBy("route").count()
         routes = {r["route"]: r["count"] for r in written.collect()}
         new = sum(routes.values())
-        row = [(int(raw), int(raw) - new, routes.get(clean.CANCELLATION, 0), routes.get(clean.REJECTED, 0),
+        row = [(raw, raw - new, routes.get(clean.CANCELLATION, 0), routes.get(clean.REJECTED, 0),
                 routes.get(clean.CLEAN, 0))]
         counts_df = self.spark.createDataFrame(
             row, "raw long, duplicate long, cancellation long, rejected long, clean long")
@@ -190,12 +192,10 @@ class FeedBatchWriter:
             F.count_distinct("invoice_no").alias("invoices"))
         return {"months": self.store.write("months", monthly.withColumn("version", F.lit(version)), version)}
 
-    def _update_files(self, typed: DataFrame, version: str) -> dict[str, str]:
-        rows = clean.with_derived(typed)
-        rows_path = self.store.write("file_rows", rows, version, partition_by=("source_file",))
-        files = [r[0] for r in self.spark.read.schema(FILE_ROWS).parquet(rows_path)
+    def _update_files(self, version: str, tables: dict[str, str]) -> dict[str, str]:
+        files = [r[0] for r in self.spark.read.schema(FILE_ROWS).parquet(tables["file_rows"])
                  .select("source_file").distinct().collect()]
-        all_rows = self._read("file_rows", FILE_ROWS, [rows_path]).filter(
+        all_rows = self._read("file_rows", FILE_ROWS, [tables["file_rows"]]).filter(
             _within("source_file", files)).drop("ingest_ts")
         report = quality.quality_report_by(all_rows, "source_file",
                                            quality.default_rules(self.settings.quality),

@@ -56,6 +56,25 @@ def test_lines_without_copies_are_not_shuffled_to_find_copies(spark):
         spark.conf.set(threshold, before)
 
 
+def _noted_groupings(monkeypatch) -> list[int]:
+    """Gets the number of lines of every call that groups whole lines."""
+    grouped, count_copies = [], clean.count_copies
+
+    def noted(lines):
+        grouped.append(lines.count())
+        return count_copies(lines)
+    monkeypatch.setattr(clean, "count_copies", noted)
+    return grouped
+
+
+def test_stream_groups_only_lines_that_may_have_copies(spark, tmp_path, monkeypatch):
+    grouped = _noted_groupings(monkeypatch)
+    feed(spark, line(), line(), line(stock_code="10002"), line(stock_code="10003")).write.parquet(str(tmp_path / "landing"))
+    counts = run_feed_stream(spark, str(tmp_path / "landing"), str(tmp_path / "state")).route_counts()
+    assert {r["route"]: r["rows"] for r in counts.collect()} == {"raw": 4, "duplicate": 1, "cancellation": 0, "rejected": 0, "clean": 3}
+    assert grouped == [2]
+
+
 def test_lines_of_new_deliveries_are_cleaned_once_in_small_tasks(spark, tmp_path, monkeypatch):
     seen, written = [], deliveries.written_once
 

@@ -121,6 +121,19 @@ def test_replaced_file_is_read_again(spark, tmp_path):
     assert as_set(stream_clean_feed(spark, str(tmp_path))) == as_set(clean.route_counts(*batch_views(spark, str(landing))))
 
 
+def test_quality_counts_all_lines_of_a_file_split_over_batches(spark, tmp_path, monkeypatch):
+    rest = [line(source_file="f1"), line(stock_code="10005", source_file="f1")]
+    monkeypatch.setattr(f"{__name__}.FILES", [FILES[0], rest])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land(str(landing), 0)
+    land(str(landing), 1)
+    writer = run_feed_stream(spark, str(landing), str(tmp_path / "state"), file_quality=True, max_files_per_trigger=1)
+    typed, _ = batch_views(spark, str(landing))
+    by_file = quality.quality_report_by(clean.with_derived(typed), "source_file", key_columns=quality.SALES_KEY)
+    assert as_set(writer.file_quality_report()) == as_set(by_file)
+
+
 def test_replayed_batch_is_skipped(spark):
     state = tempfile.mkdtemp(prefix="stream-")
     writer = FeedBatchWriter(spark, state)
