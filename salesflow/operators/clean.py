@@ -1,10 +1,10 @@
 """Cleaning: NA tokens, typing, deduplication and routing of every delivered line.
 
 Every delivered line ends in exactly one place: removed as a duplicate, or kept once as a
-cancellation, a rejected line (with the first reason that applies) or a clean sale. The
-whole stage is one lazy plan: scan -> project -> aggregate (the deduplication shuffle, with
-map-side partial aggregation) -> project. The routed frame carries the number of copies of
-each distinct line, so the route counts and their reconciliation need no second shuffle.
+cancellation, a rejected line (with the first reason that applies) or a clean sale. Stored
+lines are grouped only where a hash says that they may have copies; other lines are grouped
+in one lazy plan with map-side partial aggregation. The routed frame carries the number of copies
+of each distinct line, so the route counts and their reconciliation need no second shuffle.
 """
 
 from __future__ import annotations

@@ -75,6 +75,14 @@ def test_stream_groups_only_lines_that_may_have_copies(spark, tmp_path, monkeypa
     assert grouped == [2]
 
 
+def test_clean_stage_groups_only_lines_that_may_have_copies(spark, tmp_path, monkeypatch):
+    grouped = _noted_groupings(monkeypatch)
+    lines = feed(spark, line(), line(), line(stock_code="10002"), line(stock_code="10003"))
+    outcome = stages.run_clean(spark, lines, SnapshotStore(spark, str(tmp_path)), new_version(), "key")
+    assert outcome.route_counts == {"raw": 4, "duplicate": 1, "cancellation": 0, "rejected": 0, "clean": 3}
+    assert grouped == [2]
+
+
 def test_lines_of_new_deliveries_are_cleaned_once_in_small_tasks(spark, tmp_path, monkeypatch):
     seen, written = [], deliveries.written_once
 
